@@ -75,7 +75,9 @@ class DetectorModel:
     def with_raw_score(self, df: DataFrame, message: str = "message", latency: str = "request_time_ms", out: str = "raw_score") -> DataFrame:
         """Add the raw isolation score (null for rows lacking an input)."""
         scorer = self.scorer(df.sparkSession)
-        return df.withColumn(out, scorer.raw_score(self.features(message, latency).cast("array<float>")))
+        valid = F.col(message).isNotNull() & F.col(latency).isNotNull()
+        feats = feature_array(self.text, self.scaler, message, latency).cast("array<float>")
+        return df.withColumn(out, scorer.raw_score(F.when(valid, feats), valid))
 
     def score(
         self,

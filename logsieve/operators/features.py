@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.records import message_length
@@ -32,6 +32,39 @@ def term_counts(df: DataFrame, text: str = "message") -> DataFrame:
     return df.select(F.explode(tokenize(F.col(text))).alias("term")).groupBy("term").count()
 
 
+def vocabulary(df: DataFrame, k: int = 100, text: str = "message") -> DataFrame:
+    """(term_index, term, count): the ``k`` most frequent terms, ties by ascending term.
+
+    ``term_index`` numbers the kept terms in ascending term order, the order
+    of their feature positions. The top-k is planned as a per-partition
+    ``TakeOrderedAndProject``, so at most ``k`` rows per task are shuffled.
+    """
+    top = term_counts(df, text).orderBy(F.desc("count"), F.asc("term")).limit(k)
+    index = F.row_number().over(Window.orderBy("term")) - 1
+    return top.select(index.cast("int").alias("term_index"), "term", F.col("count").cast("long").alias("count"))
+
+
+def idf_table(df: DataFrame, vocab: DataFrame, text: str = "message", n: int | None = None) -> DataFrame:
+    """(term, df, idf) for the terms of ``vocab`` over the rows of ``df``.
+
+    ``n`` (counted when not given) includes rows without terms. The
+    vocabulary is at most ``k`` rows, so it is broadcast to the exploded terms.
+    """
+    n = df.count() if n is None else n
+    seen = (
+        df.select(F.explode(F.array_distinct(tokenize(F.col(text)))).alias("term"))
+        .join(F.broadcast(vocab.select("term")), "term")
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("df"))
+    )
+    dfreq = F.coalesce(F.col("df"), F.lit(0)).cast("long")
+    return vocab.select("term").join(seen, "term", "left").select(
+        "term",
+        dfreq.alias("df"),
+        (F.log((F.lit(1.0 + n)) / (F.lit(1.0) + dfreq)) + F.lit(1.0)).alias("idf"),
+    )
+
+
 def top_terms(df: DataFrame, k: int = 100, text: str = "message") -> list[tuple[str, int]]:
     """The ``k`` terms with the highest total count, ties by ascending term.
 
@@ -85,12 +118,21 @@ class TextModel:
         index = F.create_map(*[x for i, t in enumerate(self.terms) for x in (F.lit(t), F.lit(i))])
         idf = F.array(*[F.lit(float(v)) for v in self.idf])
         known = F.filter(F.transform(tokenize(text), lambda t: F.element_at(index, t)), lambda i: i.isNotNull())
-        raw = F.transform(
-            F.sequence(F.lit(0), F.lit(size - 1)),
-            lambda i: F.size(F.filter(known, lambda j: j == i)).cast("double") * F.element_at(idf, i + 1),
+        # Lambda bodies only read their own variables: an outer expression
+        # inside a lambda is evaluated again for every element, and a nested
+        # lambda reading an outer lambda's variable keeps Spark from
+        # extracting a Python UDF that consumes the result. The known-term
+        # indices are therefore computed once and handed to each position as
+        # an argument; occurrences of term i = size(known) - size(known without i).
+        positions = F.sequence(F.lit(0), F.lit(size - 1))
+        counts = F.zip_with(
+            positions,
+            F.array_repeat(known, size),
+            lambda i, k: (F.size(k) - F.size(F.array_remove(k, i))).cast("double"),
         )
+        raw = F.zip_with(counts, idf, lambda c, w: c * w)
         norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
-        return F.when(norm > 0, F.transform(raw, lambda x: x / norm)).otherwise(raw)
+        return F.zip_with(raw, F.array_repeat(norm, size), lambda x, n: F.when(n > 0, x / n).otherwise(x))
 
 
 def fit_text(df: DataFrame, max_features: int = 100, text: str = "message", n_docs: int | None = None) -> TextModel:

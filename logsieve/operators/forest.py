@@ -103,10 +103,11 @@ def draw_samples(refs: DataFrame, n: int, num_trees: int = 100, max_samples: int
 
     def candidates(p: float) -> DataFrame:
         trees = F.sequence(F.lit(0), F.lit(num_trees - 1))
-        r = F.col(ref)
+        r = F.col("row_ref")
         chosen = trees if p >= 1.0 else F.filter(trees, lambda t: unit_hash(F.lit(seed), F.lit("sample"), t, r) < F.lit(p))
         return (
-            refs.select(r.alias("row_ref"), F.explode(chosen).alias("tree_id"))
+            refs.select(r.alias("row_ref"))
+            .select("row_ref", F.explode(chosen).alias("tree_id"))
             .withColumn("u", unit_hash(F.lit(seed), F.lit("sample"), F.col("tree_id"), F.col("row_ref")))
             .withColumn("_k", F.row_number().over(Window.partitionBy("tree_id").orderBy("u", "row_ref")))
             .filter(F.col("_k") <= psi)
@@ -230,7 +231,7 @@ def _walk(x, feat, thr, leaf, limit):
 def _scorer(bc, width: int, per_tree: bool):
     """Arrow UDF body: float32 feature lists in, raw scores (or path lengths) out."""
 
-    def score(features):
+    def score(features, valid):
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
@@ -252,10 +253,11 @@ def _scorer(bc, width: int, per_tree: bool):
                 v = x[rows, np.where(inner, f, 0)].astype(np.float64)
                 node = np.where(inner, 2 * node + (v > tt[node]), node)
             h[:, t] = leaf[t][node]
+        mask = ~valid.fill_null(False).to_numpy(zero_copy_only=False)
         if per_tree:
             offsets = np.arange(0, (m + 1) * feat.shape[0], feat.shape[0], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(h.reshape(-1)))
-        return pa.array(-np.power(2.0, -h.mean(axis=1) / c_psi))
+            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(h.reshape(-1)), mask=pa.array(mask))
+        return pa.array(-np.power(2.0, -h.mean(axis=1) / c_psi), mask=mask)
 
     return score
 
@@ -268,8 +270,9 @@ class ForestScorer:
         self.width = width
         c_psi = average_path(forest.psi)
         self._bc = spark.sparkContext.broadcast((forest.feature, forest.threshold, forest.leaf_value, forest.limit, c_psi))
-        # Marked nondeterministic so the optimizer never copies the call into
-        # several expressions or into an aggregate; each row is scored once.
+        # Marked nondeterministic so that the optimizer never merges the call
+        # into a conditional or copies it into several expressions: every row
+        # goes through exactly one Arrow evaluation.
         self._raw = F.arrow_udf(_scorer(self._bc, width, False), T.DoubleType()).asNondeterministic()
         self._paths = F.arrow_udf(_scorer(self._bc, width, True), T.ArrayType(T.DoubleType())).asNondeterministic()
 
@@ -277,10 +280,14 @@ class ForestScorer:
         zeros = F.array_repeat(F.lit(0.0).cast("float"), self.width)
         return F.coalesce(features.cast("array<float>"), zeros)
 
-    def raw_score(self, features: Column) -> Column:
-        """-2^(-mean path / c(psi)); null features give null."""
-        return F.when(features.isNotNull(), self._raw(self._input(features)))
+    def raw_score(self, features: Column, valid: Column) -> Column:
+        """-2^(-mean path / c(psi)) of each row, null where ``valid`` is not true.
 
-    def path_lengths(self, features: Column) -> Column:
-        """array<double> of one path length per tree; null features give null."""
-        return F.when(features.isNotNull(), self._paths(self._input(features)))
+        Use it as a top-level projection, not inside a conditional, so that
+        Spark runs it as one Arrow evaluation node.
+        """
+        return self._raw(self._input(features), valid)
+
+    def path_lengths(self, features: Column, valid: Column) -> Column:
+        """array<double> of one path length per tree, null where ``valid`` is not true."""
+        return self._paths(self._input(features), valid)
