@@ -34,7 +34,7 @@ from logsieve.functions.records import (
 from logsieve.functions.text import tokenize
 from logsieve.operators import reports, wire
 from logsieve.operators.detector import DetectorModel, fit_detector, fit_detector_state
-from logsieve.operators.features import fitted_rows, idf_table, vocabulary
+from logsieve.operators.features import fit_scaler_and_count, fitted_rows, idf_table, vocabulary
 from logsieve.operators.forest import average_path
 from logsieve.operators.quantile import approx_quantile, exact_quantile
 from logsieve.sources import io
@@ -62,16 +62,22 @@ def _table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def log_records(spark: SparkSession, folder: str) -> DataFrame:
-    return io.read_table(spark, _table(folder, "log_records"), LOG_TABLE_SCHEMA)
+def _read(spark: SparkSession, path: str, schema: T.StructType, spread: bool) -> DataFrame:
+    df = io.read_table(spark, path, schema)
+    return io.spread(df) if spread else df
 
 
-def log_wire(spark: SparkSession, folder: str) -> DataFrame:
-    return io.read_table(spark, _table(folder, "log_wire"), WIRE_SCHEMA)
+def log_records(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """The log table; ``spread`` for jobs whose per-row work outweighs a scan."""
+    return _read(spark, _table(folder, "log_records"), LOG_TABLE_SCHEMA, spread)
 
 
-def training_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return io.read_table(spark, _table(folder, "training_logs"), TRAINING_SCHEMA)
+def log_wire(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    return _read(spark, _table(folder, "log_wire"), WIRE_SCHEMA, spread)
+
+
+def training_logs(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    return _read(spark, _table(folder, "training_logs"), TRAINING_SCHEMA, spread)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +111,7 @@ def detector_for(spark: SparkSession, table: DataFrame, key: str, **params) -> D
 
 
 def training_detector(spark: SparkSession, folder: str, **params) -> DetectorModel:
-    return detector_for(spark, training_logs(spark, folder), _table(folder, "training_logs"), **params)
+    return detector_for(spark, training_logs(spark, folder, spread=True), _table(folder, "training_logs"), **params)
 
 
 def saved_training_detector(spark: SparkSession, folder: str, **params) -> DetectorModel:
@@ -209,7 +215,7 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Unit-length TF-IDF weights of each log message over the training vocabulary."""
     fitted = fitted_training(spark, folder)
-    return _tfidf_rows(log_records(spark, folder), "log_id", "message", fitted, "message", fitted.count())
+    return _tfidf_rows(log_records(spark, folder, spread=True), "log_id", "message", fitted, "message", fitted.count())
 
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +256,7 @@ def scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """z-scores of latency and length with the frozen training statistics."""
-    scaler = training_detector(spark, folder).scaler
+    scaler, _ = fit_scaler_and_count(fitted_training(spark, folder))
     return log_records(spark, folder).select(
         "log_id",
         scaler.zscore("request_time_ms", F.col("request_time_ms")).alias("z_request_time"),
@@ -288,7 +294,7 @@ def tree_path_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """(log_id, tree_id, path_length) for every log row with both inputs."""
     model = training_detector(spark, folder)
     scorer = model.scorer(spark)
-    rows = fitted_rows(log_records(spark, folder))
+    rows = fitted_rows(log_records(spark, folder, spread=True))
     feats = model.features().cast("array<float>")
     valid = F.col("message").isNotNull() & F.col("request_time_ms").isNotNull()
     return (
@@ -301,7 +307,7 @@ def tree_path_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def isolation_raw_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Raw isolation score of every log row with both inputs."""
     model = training_detector(spark, folder)
-    return model.with_raw_score(fitted_rows(log_records(spark, folder)).select("log_id", "message", "request_time_ms")).select(
+    return model.with_raw_score(fitted_rows(log_records(spark, folder, spread=True)).select("log_id", "message", "request_time_ms")).select(
         "log_id", "raw_score"
     )
 
@@ -357,7 +363,7 @@ def recalibrate_contamination(spark: SparkSession, folder: str) -> DataFrame:
         training_flagged = raw.filter(F.col("raw") < F.lit(offset)).count()
     finally:
         raw.unpersist()
-    logs = model.with_raw_score(fitted_rows(log_records(spark, folder)).select("message", "request_time_ms"), out="raw")
+    logs = model.with_raw_score(fitted_rows(log_records(spark, folder, spread=True)).select("message", "request_time_ms"), out="raw")
     log_flagged = logs.agg(F.sum(F.when(F.col("raw") < F.lit(offset), 1).otherwise(0)).cast("long").alias("n"))
     return log_flagged.select(
         F.lit(0.05).alias("contamination"),
@@ -372,7 +378,7 @@ def recalibrate_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_score_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored log row with its anomaly flag (1 = anomaly) and score."""
-    return training_detector(spark, folder).score(log_records(spark, folder))
+    return training_detector(spark, folder).score(log_records(spark, folder, spread=True))
 
 
 def anomaly_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,7 +394,7 @@ def score_fail_open(spark: SparkSession, folder: str) -> DataFrame:
 def fit_numeric_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows scored by a detector on latency and length alone."""
     model = training_detector(spark, folder, text=False)
-    return model.score(log_records(spark, folder)).select("log_id", "is_anomaly", "anomaly_score")
+    return model.score(log_records(spark, folder, spread=True)).select("log_id", "is_anomaly", "anomaly_score")
 
 
 def _report(df: DataFrame, model: DetectorModel, keep: list[str]) -> DataFrame:
@@ -412,7 +418,7 @@ def train_detector_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_detector_on_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the whole stored log table, save it, and report each of its rows."""
-    table = log_records(spark, folder)
+    table = log_records(spark, folder, spread=True)
     model = detector_for(spark, table.drop("log_id"), _table(folder, "log_records"))
     model.save(spark, run_dir(spark, "detector"))
     return _report(table, model, ["log_id"])
@@ -434,7 +440,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "detector")
     fitted.save(spark, path)
     loaded = DetectorModel.load(spark, path)
-    logs = log_records(spark, folder).select("log_id", "message", "request_time_ms")
+    logs = log_records(spark, folder, spread=True).select("log_id", "message", "request_time_ms")
     a = loaded.score(logs).select("log_id", "is_anomaly", "anomaly_score")
     b = fitted.score(logs).select("log_id", F.col("is_anomaly").alias("f_flag"), F.col("anomaly_score").alias("f_score"))
     same = (F.col("is_anomaly") == F.col("f_flag")) & (F.col("anomaly_score") == F.col("f_score"))
@@ -477,13 +483,13 @@ def anomaly_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def batch_score_wire_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic message, from the earliest, parsed and scored with the saved detector."""
     model = saved_training_detector(spark, folder)
-    return detection.score_messages(log_wire(spark, folder), model, POSITION_COLS)
+    return detection.score_messages(log_wire(spark, folder, spread=True), model, POSITION_COLS)
 
 
 def score_deduped_wire(spark: SparkSession, folder: str) -> DataFrame:
     """Re-sent messages dropped, the rest parsed and scored once."""
     model = training_detector(spark, folder)
-    kept = wire.first_of_each_payload(log_wire(spark, folder))
+    kept = io.spread(wire.first_of_each_payload(log_wire(spark, folder)))
     return detection.score_messages(kept, model, POSITION_COLS)
 
 

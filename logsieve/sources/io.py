@@ -31,6 +31,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, format: str
     return spark.read.schema(schema).format(format).options(**options).load(path).select(*schema.fieldNames())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large file with one row group is read by a single
+    task; a round-robin repartition lets every core work on the expensive
+    steps that follow. A scan that is already split at least that finely
+    (any table of many files) is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_stream(spark: SparkSession, path: str | None, schema: T.StructType | None, format: str = "parquet", **options) -> DataFrame:
     """Unbounded source: a topic (``kafka``) or new files of a folder.
 
