@@ -222,12 +222,14 @@ def fit_detector_state(
         text_model = fit_text(refs, max_features, message, n_docs=n)
         if not text_model.terms:
             raise ValueError("empty vocabulary: no training message has a term")
-    feats = F.when(F.lit(True), feature_array(text_model, scaler, message, latency)).cast("array<float>")
-    features = refs.select("row_ref", feats.alias("features"))
+    feats = feature_array(text_model, scaler, message, latency).cast("array<float>")
     sample = draw_samples(refs, n, num_trees, max_samples, seed)
     psi = min(max_samples, n)
-    # The sample holds at most num_trees * psi rows, so broadcasting it is bounded.
-    node_table = grow_trees(features.join(F.broadcast(sample), "row_ref").select("tree_id", "features"), psi, seed)
+    # The sample holds at most num_trees * psi rows whatever the table size,
+    # so broadcasting it is bounded; features are computed after the join,
+    # for the sampled rows only.
+    sampled = refs.join(F.broadcast(sample), "row_ref").select("tree_id", feats.alias("features"))
+    node_table = grow_trees(sampled, psi, seed)
     grown = node_table.collect()
     nodes = sorted(tuple(r) for r in grown)
     forest = Forest.from_nodes([r.asDict() for r in grown], psi)

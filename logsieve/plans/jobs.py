@@ -419,7 +419,8 @@ def train_detector_report(spark: SparkSession, folder: str) -> DataFrame:
 def train_detector_on_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the whole stored log table, save it, and report each of its rows."""
     table = log_records(spark, folder, spread=True)
-    model = detector_for(spark, table.drop("log_id"), _table(folder, "log_records"))
+    # log_id is unique, so it identifies rows for sampling without ranking equal rows.
+    model = detector_for(spark, table, _table(folder, "log_records"), id_col="log_id")
     model.save(spark, run_dir(spark, "detector"))
     return _report(table, model, ["log_id"])
 
