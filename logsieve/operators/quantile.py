@@ -16,17 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _kth(values: DataFrame, k: int, max_collect: int, bins: int) -> float:
-    """The k-th smallest (0-based) value of ``values`` (columns x, n)."""
+def _order_stats(values: DataFrame, ks: list[int], max_collect: int, bins: int) -> list[float]:
+    """The k-th smallest (0-based) values of ``values`` (columns x, n) for adjacent ranks ``ks``."""
+    lo_k, hi_k = min(ks), max(ks)
     below = 0
     sub = values
     while True:
         stats = sub.agg(F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()[0]
         if stats["d"] <= max_collect or stats["lo"] == stats["hi"]:
+            found: dict[int, float] = {}
             for r in sub.orderBy("x").collect():
-                below += int(r["n"])
-                if below > k:
-                    return float(r["x"])
+                upto = below + int(r["n"])
+                for k in ks:
+                    if k not in found and below <= k < upto:
+                        found[k] = float(r["x"])
+                below = upto
+                if len(found) == len(ks):
+                    return [found[k] for k in ks]
             raise ValueError("rank beyond the number of values")
         lo, hi = float(stats["lo"]), float(stats["hi"])
         scaled = (F.col("x") - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(bins))
@@ -37,13 +43,20 @@ def _kth(values: DataFrame, k: int, max_collect: int, bins: int) -> float:
             .orderBy("b")
             .collect()
         )
+        # Keep the buckets that hold the wanted ranks; count the rows below them.
+        first = last = None
+        seen = below
         for r in hist:
-            if below + int(r["n"]) > k:
-                sub = values.filter((F.col("x") >= F.lit(r["lo"])) & (F.col("x") <= F.lit(r["hi"])))
+            upto = seen + int(r["n"])
+            if first is None and upto > lo_k:
+                first, below = r, seen
+            if upto > hi_k:
+                last = r
                 break
-            below += int(r["n"])
-        else:
+            seen = upto
+        if first is None or last is None:
             raise ValueError("rank beyond the number of values")
+        sub = values.filter((F.col("x") >= F.lit(first["lo"])) & (F.col("x") <= F.lit(last["hi"])))
 
 
 def exact_quantile(df: DataFrame, column: str, q: float, n: int | None = None, max_collect: int = 200_000, bins: int = 4096) -> float:
@@ -67,10 +80,9 @@ def exact_quantile(df: DataFrame, column: str, q: float, n: int | None = None, m
         pos = q * (n - 1)
         k = int(math.floor(pos))
         frac = pos - k
-        lo = _kth(values, k, max_collect, bins)
         if frac == 0 or k + 1 >= n:
-            return lo
-        hi = _kth(values, k + 1, max_collect, bins)
+            return _order_stats(values, [k], max_collect, bins)[0]
+        lo, hi = _order_stats(values, [k, k + 1], max_collect, bins)
         return lo + frac * (hi - lo)
     finally:
         values.unpersist()

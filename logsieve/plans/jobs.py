@@ -549,7 +549,8 @@ def stream_detect_to_index(spark: SparkSession, folder: str) -> DataFrame:
     """The topic streamed through the saved detector into an append sink; read back."""
     model = saved_training_detector(spark, folder)
     sink, cp = _stream_paths(spark, "detect")
-    detection.run(detection.start_detection(wire_stream(spark, folder), model, sink, cp))
+    cores = spark.sparkContext.defaultParallelism
+    detection.run(detection.start_detection(wire_stream(spark, folder), model, sink, cp, spread=cores))
     return io.read_table(spark, sink, SCORED_RECORD_SCHEMA)
 
 

@@ -42,15 +42,22 @@ def start_detection(
     keep: list[str] | None = None,
     trigger: dict | None = None,
     skip_backlog: bool = False,
+    spread: int | None = None,
     **sink_options,
 ):
     """Score a stream of topic messages and append every record to a sink.
 
+    ``spread`` round-robins each micro-batch over that many tasks before
+    scoring, for sources that deliver few, large splits (a Kafka source can
+    use its ``minPartitions`` option instead).
+
     ``skip_backlog`` starts at the latest position: the first micro-batch of
     a new checkpoint (everything present at start) is committed without
     output, so only messages that arrive afterwards are scored. A Kafka
     source does the same with ``startingOffsets=latest``.
     """
+    if spread:
+        source = source.repartition(spread)
     scored = score_messages(source, model, keep)
     if not skip_backlog:
         return append_stream(scored, sink_path, checkpoint, sink_format, trigger, **sink_options)
