@@ -436,16 +436,19 @@ def model_save(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores from a saved and reloaded detector, checked against the fitted one."""
+    """Scores from a saved and reloaded detector, checked against the fitted one.
+
+    Both detectors score each row in the same projection, so the check needs
+    no join and no second pass over the table.
+    """
     fitted = training_detector(spark, folder)
     path = run_dir(spark, "detector")
     fitted.save(spark, path)
     loaded = DetectorModel.load(spark, path)
     logs = log_records(spark, folder, spread=True).select("log_id", "message", "request_time_ms")
-    a = loaded.score(logs).select("log_id", "is_anomaly", "anomaly_score")
-    b = fitted.score(logs).select("log_id", F.col("is_anomaly").alias("f_flag"), F.col("anomaly_score").alias("f_score"))
-    same = (F.col("is_anomaly") == F.col("f_flag")) & (F.col("anomaly_score") == F.col("f_score"))
-    return a.join(b, "log_id").select("log_id", "is_anomaly", "anomaly_score", same.alias("same_as_fitted"))
+    both = fitted.score(loaded.score(logs).withColumnsRenamed({"is_anomaly": "flag", "anomaly_score": "score"}))
+    same = (F.col("flag") == F.col("is_anomaly")) & (F.col("score") == F.col("anomaly_score"))
+    return both.select("log_id", F.col("flag").alias("is_anomaly"), F.col("score").alias("anomaly_score"), same.alias("same_as_fitted"))
 
 
 def training_input_validation(spark: SparkSession, folder: str) -> DataFrame:
