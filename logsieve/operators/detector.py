@@ -29,7 +29,9 @@ from logsieve.operators.features import (
     fit_text,
     fitted_rows,
 )
-from logsieve.operators.forest import Forest, ForestScorer, draw_samples, grow_trees, with_row_refs
+from logsieve.functions.records import message_length
+from logsieve.functions.text import tokenize
+from logsieve.operators.forest import Forest, ForestScorer, InputEncoder, draw_samples, grow_trees, with_row_refs
 from logsieve.operators.quantile import approx_quantile, exact_quantile
 from logsieve.sources.storage import shared_dir
 
@@ -61,12 +63,21 @@ class DetectorModel:
     def width(self) -> int:
         return (len(self.text.terms) if self.text else 0) + len(self.scaler.names)
 
+    def encoder(self, spark: SparkSession) -> InputEncoder:
+        """The model input builder, broadcast once per Spark context."""
+        return _encoder(self._scorers, spark, self.text, self.scaler)
+
     def scorer(self, spark: SparkSession) -> ForestScorer:
-        key = id(spark.sparkContext)
+        """The forest scorer, broadcast once per Spark context."""
+        key = ("scorer", id(spark.sparkContext))
         if key not in self._scorers:
-            self._scorers[key] = ForestScorer(spark, self.forest, self.width)
+            self._scorers[key] = ForestScorer(spark, self.forest, self.encoder(spark))
         return self._scorers[key]
 
+    def inputs(self, message: str = "message", latency: str = "request_time_ms") -> tuple[Column, Column, Column]:
+        """(terms, latency, length) columns the Arrow UDFs build the model input from."""
+        return _inputs(self.text, message, latency)
+
     def features(self, message: str = "message", latency: str = "request_time_ms") -> Column:
         """array<double> model input; null when the message or the latency is null."""
         valid = F.col(message).isNotNull() & F.col(latency).isNotNull()
@@ -76,8 +87,7 @@ class DetectorModel:
         """Add the raw isolation score (null for rows lacking an input)."""
         scorer = self.scorer(df.sparkSession)
         valid = F.col(message).isNotNull() & F.col(latency).isNotNull()
-        feats = feature_array(self.text, self.scaler, message, latency).cast("array<float>")
-        return df.withColumn(out, scorer.raw_score(F.when(valid, feats), valid))
+        return df.withColumn(out, scorer.raw_score(*self.inputs(message, latency), valid))
 
     def score(
         self,
@@ -175,6 +185,20 @@ class DetectorModel:
         )
 
 
+def _inputs(text: TextModel | None, message: str, latency: str) -> tuple[Column, Column, Column]:
+    terms = tokenize(F.col(message)) if text else F.array().cast("array<string>")
+    return terms, F.col(latency), message_length(F.col(message))
+
+
+def _encoder(cache: dict, spark: SparkSession, text: TextModel | None, scaler: ScalerModel) -> InputEncoder:
+    key = ("encoder", id(spark.sparkContext))
+    if key not in cache:
+        terms = text.terms if text else []
+        idf = text.idf if text else []
+        cache[key] = InputEncoder(spark, terms, idf, scaler.means, scaler.scales)
+    return cache[key]
+
+
 @dataclass
 class FitState:
     """Intermediate tables of a fit, kept for reports over the fitted rows."""
@@ -222,7 +246,9 @@ def fit_detector_state(
         text_model = fit_text(refs, max_features, message, n_docs=n)
         if not text_model.terms:
             raise ValueError("empty vocabulary: no training message has a term")
-    feats = feature_array(text_model, scaler, message, latency).cast("array<float>")
+    cache: dict = {}
+    encoder = _encoder(cache, spark, text_model, scaler)
+    feats = encoder.features(*_inputs(text_model, message, latency))
     sample = draw_samples(refs, n, num_trees, max_samples, seed)
     psi = min(max_samples, n)
     # The sample holds at most num_trees * psi rows whatever the table size,
@@ -233,7 +259,7 @@ def fit_detector_state(
     grown = node_table.collect()
     nodes = sorted(tuple(r) for r in grown)
     forest = Forest.from_nodes([r.asDict() for r in grown], psi)
-    model = DetectorModel(text_model, scaler, forest, nodes, 0.0, contamination, seed, n)
+    model = DetectorModel(text_model, scaler, forest, nodes, 0.0, contamination, seed, n, cache)
     raw = model.with_raw_score(refs, message, latency, "raw")
     if relative_error is None:
         model.offset = exact_quantile(raw, "raw", contamination, n=n)

@@ -211,39 +211,17 @@ class Forest:
         return _walk(x, self.feature, self.threshold, self.leaf_value, self.limit)
 
 
-def _walk(x, feat, thr, leaf, limit):
-    rows = np.arange(x.shape[0])
-    out = np.empty((x.shape[0], feat.shape[0]), dtype=np.float64)
-    for t in range(feat.shape[0]):
-        node = np.ones(x.shape[0], dtype=np.int64)
-        ft, tt = feat[t], thr[t]
-        for _ in range(limit):
-            f = ft[node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            v = x[rows, np.where(inner, f, 0)].astype(np.float64)
-            node = np.where(inner, 2 * node + (v > tt[node]), node)
-        out[:, t] = leaf[t][node]
-    return out
-
-
-def _scorer(bc, width: int, per_tree: bool):
-    """Arrow UDF body: float32 feature lists in, raw scores (or path lengths) out."""
-
-    def score(features, valid):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
+def _kernels():
+    """The NumPy kernels of the Arrow UDFs, built inside a function so that
+    they travel to Python workers by value, with no import of this package."""
 
-        feat, thr, leaf, limit, c_psi = bc.value
-        m = len(features)
-        flat = pc.list_flatten(features).to_numpy(zero_copy_only=False)
-        x = flat.reshape(m, width) if m else np.zeros((0, width), dtype=np.float32)
-        rows = np.arange(m)
-        h = np.empty((m, feat.shape[0]), dtype=np.float64)
+    import numpy as np
+
+    def _walk(x, feat, thr, leaf, limit):
+        rows = np.arange(x.shape[0])
+        out = np.empty((x.shape[0], feat.shape[0]), dtype=np.float64)
         for t in range(feat.shape[0]):
-            node = np.ones(m, dtype=np.int64)
+            node = np.ones(x.shape[0], dtype=np.int64)
             ft, tt = feat[t], thr[t]
             for _ in range(limit):
                 f = ft[node]
@@ -252,42 +230,124 @@ def _scorer(bc, width: int, per_tree: bool):
                     break
                 v = x[rows, np.where(inner, f, 0)].astype(np.float64)
                 node = np.where(inner, 2 * node + (v > tt[node]), node)
-            h[:, t] = leaf[t][node]
+            out[:, t] = leaf[t][node]
+        return out
+
+
+    def _encode(spec, tokens, latency, length):
+        """Model input rows (float32) from Arrow arrays of terms, latency and length.
+
+        The same arithmetic as the column expressions of ``features``: counts of
+        vocabulary terms times idf, divided by the row's L2 norm, then the two
+        z-scores. The vocabulary lookup is one hash lookup per term over the
+        whole batch (``index_in``) and the counting one ``bincount``.
+        """
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        vocab, idf, means, scales = spec
+        m = len(latency)
+        size = len(vocab)
+        parts = []
+        if size:
+            flat = pc.list_flatten(tokens)
+            idx = pc.fill_null(pc.index_in(flat, value_set=pa.array(vocab, pa.string())), -1).to_numpy(zero_copy_only=False)
+            counts_per_row = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(m), counts_per_row)
+            known = idx >= 0
+            counts = np.bincount(row[known] * size + idx[known], minlength=m * size).reshape(m, size).astype(np.float64)
+            weights = counts * idf
+            norm = np.sqrt((weights * weights).sum(axis=1))
+            weights = np.where(norm[:, None] > 0, weights / np.where(norm > 0, norm, 1.0)[:, None], weights)
+            parts.append(weights)
+        for i, col in enumerate((latency, length)):
+            x = pc.fill_null(pc.cast(col, pa.float64()), 0.0).to_numpy(zero_copy_only=False)
+            parts.append(((x - means[i]) / scales[i])[:, None])
+        return np.hstack(parts).astype(np.float32)
+
+    return _walk, _encode
+
+
+_walk, _encode = _kernels()
+
+
+def _input_udf(bc_spec):
+    """Arrow UDF body: model input arrays from terms, latency and length."""
+
+    _, encode = _kernels()
+
+    def features(tokens, latency, length):
+        import numpy as np
+        import pyarrow as pa
+
+        x = encode(bc_spec.value, tokens, latency, length)
+        m, width = x.shape
+        offsets = np.arange(0, (m + 1) * width, width, dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(x.reshape(-1)))
+
+    return features
+
+
+def _scorer(bc, bc_spec, per_tree: bool):
+    """Arrow UDF body: terms, latency and length in, raw scores (or path lengths) out."""
+
+    walk, encode = _kernels()
+
+    def score(tokens, latency, length, valid):
+        import numpy as np
+        import pyarrow as pa
+
+        feat, thr, leaf, limit, c_psi = bc.value
+        x = encode(bc_spec.value, tokens, latency, length)
+        h = walk(x, feat, thr, leaf, limit)
+        m = x.shape[0]
         mask = ~valid.fill_null(False).to_numpy(zero_copy_only=False)
         if per_tree:
-            offsets = np.arange(0, (m + 1) * feat.shape[0], feat.shape[0], dtype=np.int32)
+            trees = h.shape[1]
+            offsets = np.arange(0, (m + 1) * trees, trees, dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(h.reshape(-1)), mask=pa.array(mask))
         return pa.array(-np.power(2.0, -h.mean(axis=1) / c_psi), mask=mask)
 
     return score
 
 
+class InputEncoder:
+    """Builds the model input inside Arrow UDFs from a broadcast vocabulary and scaling."""
+
+    def __init__(self, spark, terms: list[str], idf: list[float], means: list[float], scales: list[float]):
+        self.width = len(terms) + len(means)
+        spec = (list(terms), np.asarray(idf, dtype=np.float64), [float(v) for v in means], [float(v) for v in scales])
+        self.bc = spark.sparkContext.broadcast(spec)
+        self._features = F.arrow_udf(_input_udf(self.bc), T.ArrayType(T.FloatType())).asNondeterministic()
+
+    def features(self, tokens: Column, latency: Column, length: Column) -> Column:
+        """array<float> model input of each row (nulls in the inputs are read as 0)."""
+        return self._features(tokens, latency.cast("double"), length.cast("double"))
+
+
 class ForestScorer:
-    """Column functions scoring feature arrays with a broadcast forest."""
+    """Column functions scoring log inputs with a broadcast forest and encoder."""
 
-    def __init__(self, spark, forest: Forest, width: int):
+    def __init__(self, spark, forest: Forest, encoder: InputEncoder):
         self.forest = forest
-        self.width = width
+        self.encoder = encoder
         c_psi = average_path(forest.psi)
         self._bc = spark.sparkContext.broadcast((forest.feature, forest.threshold, forest.leaf_value, forest.limit, c_psi))
         # Marked nondeterministic so that the optimizer never merges the call
         # into a conditional or copies it into several expressions: every row
         # goes through exactly one Arrow evaluation.
-        self._raw = F.arrow_udf(_scorer(self._bc, width, False), T.DoubleType()).asNondeterministic()
-        self._paths = F.arrow_udf(_scorer(self._bc, width, True), T.ArrayType(T.DoubleType())).asNondeterministic()
-
-    def _input(self, features: Column) -> Column:
-        zeros = F.array_repeat(F.lit(0.0).cast("float"), self.width)
-        return F.coalesce(features.cast("array<float>"), zeros)
+        self._raw = F.arrow_udf(_scorer(self._bc, encoder.bc, False), T.DoubleType()).asNondeterministic()
+        self._paths = F.arrow_udf(_scorer(self._bc, encoder.bc, True), T.ArrayType(T.DoubleType())).asNondeterministic()
 
-    def raw_score(self, features: Column, valid: Column) -> Column:
+    def raw_score(self, tokens: Column, latency: Column, length: Column, valid: Column) -> Column:
         """-2^(-mean path / c(psi)) of each row, null where ``valid`` is not true.
 
         Use it as a top-level projection, not inside a conditional, so that
         Spark runs it as one Arrow evaluation node.
         """
-        return self._raw(self._input(features), valid)
+        return self._raw(tokens, latency.cast("double"), length.cast("double"), valid)
 
-    def path_lengths(self, features: Column, valid: Column) -> Column:
+    def path_lengths(self, tokens: Column, latency: Column, length: Column, valid: Column) -> Column:
         """array<double> of one path length per tree, null where ``valid`` is not true."""
-        return self._paths(self._input(features), valid)
+        return self._paths(tokens, latency.cast("double"), length.cast("double"), valid)

@@ -295,10 +295,9 @@ def tree_path_lengths(spark: SparkSession, folder: str) -> DataFrame:
     model = training_detector(spark, folder)
     scorer = model.scorer(spark)
     rows = fitted_rows(log_records(spark, folder, spread=True))
-    feats = model.features().cast("array<float>")
     valid = F.col("message").isNotNull() & F.col("request_time_ms").isNotNull()
     return (
-        rows.select("log_id", scorer.path_lengths(feats, valid).alias("h"))
+        rows.select("log_id", scorer.path_lengths(*model.inputs(), valid).alias("h"))
         .select("log_id", F.posexplode("h").alias("tree_id", "path_length"))
         .select("log_id", F.col("tree_id").cast("int").alias("tree_id"), "path_length")
     )

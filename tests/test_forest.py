@@ -50,10 +50,12 @@ def test_tree_shape(state):
 def test_udf_path_lengths_match_local_walk(spark, small, state):
     model = state.model
     rows = jobs.fitted_rows(jobs.log_records(spark, small)).limit(300)
-    feats = model.features().cast("array<float>")
-    valid = F.lit(True)
-    got = rows.select(feats.alias("x"), model.scorer(spark).path_lengths(feats, valid).alias("h")).collect()
-    x = np.array([r["x"] for r in got], dtype=np.float32)
+    inputs = model.inputs()
+    got = rows.select(
+        model.features().alias("x"), model.scorer(spark).path_lengths(*inputs, F.lit(True)).alias("h")
+    ).collect()
+    # The JVM feature expressions and the Arrow encoder agree up to float32 rounding.
+    x = np.array([r["x"] for r in got], dtype=np.float64).astype(np.float32)
     want = model.forest.path_lengths(x)
     assert np.allclose(np.array([r["h"] for r in got]), want)
     bound = depth_limit(model.forest.psi) + average_path(model.forest.psi)
