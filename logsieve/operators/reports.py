@@ -22,6 +22,35 @@ def anomaly_counts(scored: DataFrame, key: str) -> DataFrame:
     )
 
 
+def rate_drift(reference: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``: anomaly share in ``reference`` and ``current`` and how far it moved.
+
+    Both inputs carry a 0/1 ``is_anomaly`` flag. Each side is counted on its own
+    first, so only one row per key value reaches the join; keys are matched
+    null-safely and a value missing on one side keeps zero counts there.
+    """
+    def counted(df: DataFrame, prefix: str) -> DataFrame:
+        return anomaly_counts(df, key).select(
+            F.col(key).alias(f"{prefix}_{key}"),
+            F.col("rows").alias(f"{prefix}_rows"),
+            F.col("anomalies").alias(f"{prefix}_anomalies"),
+        )
+
+    ref, cur = counted(reference, "reference"), counted(current, "current")
+    joined = ref.join(cur, ref[f"reference_{key}"].eqNullSafe(cur[f"current_{key}"]), "full_outer")
+    both = F.coalesce(F.col(f"reference_{key}"), F.col(f"current_{key}"))
+    cols = {c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ["reference_rows", "reference_anomalies", "current_rows", "current_anomalies"]}
+    ref_rate = F.when(cols["reference_rows"] > 0, cols["reference_anomalies"] / cols["reference_rows"])
+    cur_rate = F.when(cols["current_rows"] > 0, cols["current_anomalies"] / cols["current_rows"])
+    return joined.select(
+        both.alias(key),
+        *[c.alias(n) for n, c in cols.items()],
+        ref_rate.alias("reference_rate"),
+        cur_rate.alias("current_rate"),
+        (cur_rate - ref_rate).alias("rate_change"),
+    )
+
+
 def hourly_counts(scored: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Rows and anomalies per hour of event time (local time); unreadable times form one null hour."""
     hour = F.date_trunc("hour", event_time(F.col(ts))).cast("timestamp_ntz")

@@ -475,6 +475,18 @@ def top_anomalies_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("source", F.col("rank").cast("int").alias("rank"), "log_id", "message", "request_time_ms", "anomaly_score")
 
 
+def detector_drift_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomaly share per log level on the training table against the log table.
+
+    The training table carries no service column, so level is the finest key both
+    tables share. A level whose share moved far from its training share is where
+    the fitted detector no longer describes the traffic.
+    """
+    model = training_detector(spark, folder)
+    training = model.score(training_logs(spark, folder, spread=True))
+    return reports.rate_drift(training, batch_score_log_table(spark, folder), "level")
+
+
 def anomaly_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     scored = fitted_rows(batch_score_log_table(spark, folder))
     return reports.score_histogram(scored, 0.05)

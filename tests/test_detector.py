@@ -82,3 +82,34 @@ def test_thresholds(spark, small):
     assert abs(at_or_below - 0.2 * len(raw)) <= 0.001 * len(raw) + 1
     recut = jobs.recalibrate_contamination(spark, small).first()
     assert recut["training_flagged"] <= math.ceil(0.05 * (len(raw) - 1))
+
+
+def test_rate_drift_matches_counting_by_hand(spark):
+    from logsieve.operators.reports import rate_drift
+
+    # Made-up flags: a null level, a level only in the reference and one only in the current rows.
+    ref_rows = [("INFO", 0), ("INFO", 1), ("INFO", 0), (None, 1), ("DEBUG", 0)]
+    cur_rows = [("INFO", 1), ("INFO", 1), (None, 0), (None, 1), ("ERROR", 1)]
+    schema = "level string, is_anomaly int"
+    got = {r["level"]: r for r in rate_drift(spark.createDataFrame(ref_rows, schema), spark.createDataFrame(cur_rows, schema), "level").collect()}
+    assert set(got) == {"INFO", None, "DEBUG", "ERROR"}
+    for level in got:
+        ref = [f for lv, f in ref_rows if lv == level]
+        cur = [f for lv, f in cur_rows if lv == level]
+        r = got[level]
+        assert (r["reference_rows"], r["reference_anomalies"]) == (len(ref), sum(ref))
+        assert (r["current_rows"], r["current_anomalies"]) == (len(cur), sum(cur))
+        ref_rate = sum(ref) / len(ref) if ref else None
+        cur_rate = sum(cur) / len(cur) if cur else None
+        assert r["reference_rate"] == ref_rate and r["current_rate"] == cur_rate
+        if ref and cur:
+            assert math.isclose(r["rate_change"], cur_rate - ref_rate)
+        else:
+            assert r["rate_change"] is None
+
+
+def test_drift_report_covers_both_tables(spark, small):
+    drift = jobs.detector_drift_by_level(spark, small)
+    sums = drift.agg(F.sum("reference_rows"), F.sum("current_rows")).first()
+    assert sums[0] == jobs.training_logs(spark, small).count()
+    assert sums[1] == jobs.log_records(spark, small).count()
