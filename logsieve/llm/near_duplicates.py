@@ -1,22 +1,22 @@
 """Groups of documents whose sets of word shingles are alike (n-gram Jaccard join).
 
 Two documents are linked if their sets' Jaccard likeness reaches a threshold;
-what is wanted is each document's connected component, not all links.
-
-Documents with equal sets count as one. The others are partitioned into groups
-of similar documents, and a token-group matrix keeps the union of each group's
-tokens. A document's overlap with the union bounds its overlap with every member,
-so most groups are ruled out whole and only the rest are opened:
+what is wanted is each document's connected component, not all links. Documents
+with equal sets count as one.
 
 1. MinHash bands put documents that may be alike into buckets. At the threshold
    itself a pair misses all buckets once in a billion times, above it less often.
-2. In each bucket, every document is compared with the first one. What is linked
-   so far forms the groups, and large sets of copies have become one by then.
-3. Buckets that still hold several groups are looked at again: a document is held
-   against the unions of the other groups, then against the members of those that
-   qualify. So every pair that could join two groups is decided exactly.
-
-The matrix has hashed columns: each row is a bitmap in which a token sets one bit.
+   Documents that buckets connect form a cluster.
+2. A cluster is searched with a token-group matrix. Its documents are partitioned
+   into groups of linked ones, and the matrix keeps the union of each group's
+   tokens. A document's overlap with the union bounds its overlap with every
+   member, so most groups are ruled out whole, and only the others are opened. One
+   link to a group is enough to join it, so its other members are not compared.
+3. Large clusters are searched in parts, each with the cluster's first document
+   among its own. Then the documents that are not yet linked with the largest group
+   are held against all parts. So every link that joins two groups is found.
+
+The matrix has hashed columns: a row is a bitmap in which each token sets one bit.
 A bit of the document that the group lacks proves a token that the group lacks, so
 the bound holds whatever tokens share a bit.
 """
@@ -28,15 +28,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logsieve.llm.stages import stored
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 40, 4
-BITS = 2048
+BITS = 4096
+#: Documents of a cluster that are searched together, about.
+PART = 2_000
 REMEMBERED = 200_000
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE + 1 + BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,14 +77,56 @@ def band_keys(tokens: np.ndarray) -> list[int]:
     return [xxhash.xxh64_intdigest(r.tobytes(), seed=k) - (1 << 63) for k, r in enumerate(rows)]
 
 
-def bitmap(tokens: np.ndarray) -> list[int]:
+def bitmap(tokens: np.ndarray) -> np.ndarray:
     bits = np.zeros(BITS, bool)
     bits[(tokens >> np.uint64(20)) % np.uint64(BITS)] = True
-    return np.packbits(bits).view(np.int64).tolist()
+    return np.packbits(bits).view(np.uint64)
+
+
+def lacking(bits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each row, the bits that ``bits`` has and the row lacks: at least so many tokens are missing."""
+    return np.bitwise_count(bits & ~rows).sum(axis=1, dtype=np.int64)
+
+
+def joining_links(part: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links ``a, b`` that connect a part's documents just as all its links would.
+
+    ``part`` has ``doc_id`` and packed ``tokens``. If it has marked documents
+    (``open``), links between two unmarked ones are known already and left out.
+    """
+    part = part.sort_values(["open", "doc_id"])
+    ids, sets = part["doc_id"].to_numpy(), [np.frombuffer(t, np.uint64) for t in part["tokens"]]
+    known = part["component"].to_numpy()
+    sizes, bits = np.array([len(s) for s in sets]), np.stack([bitmap(s) for s in sets])
+    unions, members, links = np.zeros((len(sets), BITS // 64), np.uint64), [], []
+    group_of: dict[int, int] = {}
+    for k, tokens in enumerate(sets):
+        joined = group_of.get(known[k])
+        if part["open"].iat[k] or joined is None:
+            for g in np.flatnonzero(100 * (sizes[k] - lacking(bits[k], unions[: len(members)])) >= percent * sizes[k]):
+                if g == joined or not part["open"].iat[k]:
+                    continue
+                inside = np.array(members[g])
+                missing = lacking(bits[k], bits[inside])
+                most = np.minimum(sizes[k] - missing, sizes[inside] - np.bitwise_count(bits[inside] & ~bits[k]).sum(axis=1, dtype=np.int64))
+                near = np.flatnonzero((100 + percent) * most >= percent * (sizes[k] + sizes[inside]))
+                for m in inside[near[np.argsort(missing[near], kind="stable")]]:
+                    shared = len(np.intersect1d(tokens, sets[m], assume_unique=True))
+                    if (100 + percent) * shared >= percent * (sizes[k] + sizes[m]):
+                        links.append((ids[k], ids[m]))
+                        joined = g if joined is None else joined
+                        break
+        if joined is None:
+            joined = len(members)
+            members.append([])
+        group_of.setdefault(known[k], joined)
+        members[joined].append(k)
+        unions[joined] |= bits[k]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def describe(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, keys, bits``: what candidates are found and bounded by."""
+    """``doc_id, n_shingles, digest, keys``: what candidates are found by."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -91,10 +134,10 @@ def describe(documents: DataFrame) -> DataFrame:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 s = shingle_set(text, hashes)
-                out.append((doc_id, len(s), xxhash.xxh128_digest(s.tobytes()), band_keys(s) if len(s) else [], bitmap(s) if len(s) else []))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "keys", "bits"])
+                out.append((doc_id, len(s), xxhash.xxh128_digest(s.tobytes()), band_keys(s) if len(s) else []))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "keys"])
 
-    return documents.select("doc_id", "text").mapInPandas(rows, "doc_id long, n_shingles long, digest binary, keys array<long>, bits array<long>")
+    return documents.select("doc_id", "text").mapInPandas(rows, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
 def sets_of(documents: DataFrame) -> DataFrame:
@@ -108,29 +151,6 @@ def sets_of(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", tokens("text").alias("tokens"))
 
 
-@F.pandas_udf(T.LongType())
-def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    """How many tokens two packed sets share."""
-    unpack = lambda s: np.frombuffer(s, np.uint64)
-    return pd.Series([len(np.intersect1d(unpack(x), unpack(y), assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype="int64")
-
-
-def lacking(bits: Column, union: Column) -> Column:
-    """Bits that ``bits`` has and ``union`` lacks: at least so many tokens are missing."""
-    return F.aggregate(F.zip_with(bits, union, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, k: n + k)
-
-
-def linked(pairs: DataFrame, described: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` that reach the threshold. Bitmaps rule most others out before the sets are fetched."""
-    side = lambda s: described.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    alike = lambda shared: shared * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    most = F.least(F.col("n_a") - lacking(F.col("bits_a"), F.col("bits_b")), F.col("n_b") - lacking(F.col("bits_b"), F.col("bits_a")))
-    near = both.where(alike(F.least("n_a", "n_b"))).where(alike(most)).select("a", "b", "n_a", "n_b")
-    tokens = lambda s: sets.select(F.col("doc_id").alias(s), F.col("tokens").alias(f"tokens_{s}"))
-    return near.join(tokens("a"), "a").join(tokens("b"), "b").where(alike(overlap("tokens_a", "tokens_b"))).select("a", "b")
-
-
 def components(links: DataFrame) -> DataFrame:
     """``doc_id, component``: the smallest id that each linked document reaches.
 
@@ -149,24 +169,27 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
-def in_groups(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component`` to the documents of buckets that hold more than one, linked or not."""
-    labelled = buckets.join(components(links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_ = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("key")
-    return labelled.join(open_, "key")
-
-
-def candidate_pairs(buckets: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different groups whose groups' token unions allow a link."""
-    bits = described.select("doc_id", "n_shingles", "bits")
-    rows = buckets.join(bits, "doc_id")
-    union = rows.groupBy("key", "component").agg(F.array(*[F.bit_or(F.get("bits", F.lit(k))) for k in range(BITS // 64)]).alias("union"))
-    other = union.withColumnRenamed("component", "group")
-    # Each pair of groups is looked at from the side with the larger component id.
-    opened = rows.join(other, "key").where(F.col("component") > F.col("group"))
-    opened = opened.where((F.col("n_shingles") - lacking(F.col("bits"), F.col("union"))) * 100 >= F.col("n_shingles") * percent).select("key", F.col("doc_id").alias("a"), "group")
-    members = buckets.select("key", F.col("component").alias("group"), F.col("doc_id").alias("b"))
-    return opened.join(members, ["key", "group"]).select("a", "b").distinct()
+def links_in_clusters(clusters: DataFrame, percent: int) -> DataFrame:
+    """Links that join the documents of each cluster; rows have ``cluster, doc_id, tokens``."""
+    search = lambda rows: rows.groupBy("cluster", "part", "other").applyInPandas(lambda part: joining_links(part, percent), "a long, b long")
+    parts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    rows = clusters.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    everywhere = F.when(F.col("doc_id") == F.col("cluster"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    alone = rows.withColumns({"part": F.explode(everywhere), "other": F.lit(0), "open": F.lit(True), "component": F.col("doc_id")})
+    links = stored(search(alone), "links")
+
+    # Only clusters of several parts can still have links between documents that no part held together.
+    found = components(links).withColumnRenamed("doc_id", "linked")
+    large = rows.where("parts > 1").join(found, F.col("doc_id") == F.col("linked"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("linked")
+    largest = large.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+    rest = large.join(largest, "cluster").withColumn("open", F.col("component") != F.col("largest"))
+    others = rest.where("open").groupBy("cluster").agg(F.ceil(F.count("*") / PART).cast("int").alias("others"))
+    rest = rest.join(others, "cluster")
+    own = F.pmod(F.xxhash64("doc_id", F.lit("other")), "others").cast("int")
+    held = rest.select("*", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other")).where(~F.col("open") | (F.col("other") != own))
+    asking = rest.where("open").withColumn("other", own).select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to")).withColumn("part", F.col("to")).drop("to")
+    columns = ["cluster", "part", "other", "doc_id", "tokens", "component", "open"]
+    return links.union(search(held.select(columns).union(asking.select(columns))))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -178,18 +201,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     described = stored(describe(documents), "shingles")
     classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    firsts = described.join(classes, "digest").where("doc_id = first_id").dropDuplicates(["doc_id"]).drop("digest", "first_id")
+    firsts = described.join(classes, "digest").where("doc_id = first_id").dropDuplicates(["doc_id"])
     keys = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
-    buckets = stored(keys.join(shared, "key"), "buckets")
-    wanted = buckets.select("doc_id").distinct()
-    firsts = stored(firsts.drop("keys").join(wanted, "doc_id"), "matrix")
-    sets = stored(sets_of(documents.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
-
-    first_pairs = buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a != b").distinct()
-    links = stored(linked(first_pairs, firsts, sets, percent), "links")
-    more = linked(candidate_pairs(stored(in_groups(buckets, links), "groups"), firsts, percent), firsts, sets, percent)
-    found = components(links.union(more)).withColumnRenamed("doc_id", "first_id")
+    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    alike = keys.join(buckets, "key").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    clusters = components(alike).withColumnRenamed("component", "cluster")
+    sets = stored(sets_of(documents.join(clusters, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).join(clusters, "doc_id"), "clusters")
+    found = components(links_in_clusters(sets, percent)).withColumnRenamed("doc_id", "first_id")
     of_class = classes.join(found, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
     return described.join(of_class, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

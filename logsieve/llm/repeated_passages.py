@@ -5,7 +5,7 @@ starts earlier in the corpus.
 
 Windows of equal words must meet in one place without moving the whole corpus:
 
-1. Each window is named by the smallest hash of its five-word shingles. Neighbours
+1. Each window is named by the smallest hash of its eight-word shingles. Neighbours
    mostly share it, so a document falls into passages of windows with one name.
 2. Only passages whose name occurs again can hold repeated windows. Of equal
    passages the first stays, and the others go whole.
@@ -32,7 +32,7 @@ from logsieve.llm.near_duplicates import WordHashes
 from logsieve.llm.stages import stored
 
 WINDOW = 20
-SHINGLE = 5
+SHINGLE = 8
 #: Passages that one shard indexes, about.
 SHARD_PASSAGES = 10_000
 PASSAGES = "name long, passage long, doc_id long, start int, end int, inner boolean"
@@ -40,6 +40,7 @@ PASSAGES = "name long, passage long, doc_id long, start int, end int, inner bool
 _RNG = np.random.default_rng(11)
 _FOR_WORDS = _RNG.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -51,8 +52,15 @@ def hashes_of(words: list[bytes], hashes: WordHashes) -> np.ndarray:
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
-def split_passages(words: np.ndarray, window: int) -> pd.DataFrame:
-    """Passages of one document's hashed words: name, hash of the words, first and last word, and whether a shingle occurs twice within."""
+def split_passages(words: np.ndarray, lengths: np.ndarray, window: int) -> pd.DataFrame:
+    """Passages of several documents, whose hashed words follow each other in ``words``.
+
+    A row has the document's place in ``lengths``, the passage's name, a hash of
+    its words, its first word and the one after its last, and whether a shingle
+    occurs twice in it.
+    """
+    begins = np.cumsum(lengths) - lengths
+    document = np.repeat(np.arange(len(lengths)), lengths)
     n = len(words) - SHINGLE + 1
     shingles = sum((words[k : k + n] * _FOR_WORDS[k] for k in range(SHINGLE)), np.zeros(n, np.uint64))
     shingles = (shingles ^ (shingles >> np.uint64(31))) * _MIX
@@ -62,11 +70,15 @@ def split_passages(words: np.ndarray, window: int) -> pd.DataFrame:
         step = min(width, wanted - width)
         names = np.minimum(names[: len(names) - step], names[step:])
         width += step
-    starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-    ends = np.concatenate([starts[1:], [len(names)]]) + window - 1
+    # Windows that run into the next document do not count, and end a passage.
+    whole = document[: len(names)] == document[window - 1 :]
+    new = np.concatenate([[True], (names[1:] != names[:-1]) | (whole[1:] != whole[:-1])])
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(names)) + window - 1
+    starts, ends = starts[whole[starts]], ends[whole[starts]]
     # A polynomial hash of any stretch comes from two prefix sums; odd factors can be divided out.
     powers = np.cumprod(np.full(len(words), _MIX, np.uint64))
-    inverse = np.cumprod(np.full(len(words), pow(int(_MIX), -1, 1 << 64), np.uint64))
+    inverse = np.cumprod(np.full(len(words), _UNMIX, np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
     content = (sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)
     order = np.argsort(shingles, kind="stable")
@@ -74,22 +86,25 @@ def split_passages(words: np.ndarray, window: int) -> pd.DataFrame:
     same = shingles[order[1:]] == shingles[order[:-1]]
     last_place[order[1:][same]] = order[:-1][same]
     ranges = np.stack([starts, ends - SHINGLE + 1], axis=1).reshape(-1)
-    inner = np.maximum.reduceat(last_place, ranges)[::2] >= starts
-    return pd.DataFrame({"name": names[starts].view(np.int64), "passage": content.view(np.int64), "start": starts, "end": ends, "inner": inner})
+    inner = np.maximum.reduceat(last_place, ranges)[::2] >= starts if len(starts) else np.zeros(0, bool)
+    own = document[starts]
+    return pd.DataFrame({"document": own, "name": names[starts].view(np.int64), "passage": content.view(np.int64), "start": starts - begins[own], "end": ends - begins[own], "inner": inner})
+
+
+def in_portions(batch: pd.DataFrame, words: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Rows of a batch, so many at a time that their texts have about ``words`` words."""
+    portion = batch["text"].str.len().fillna(0).cumsum() // (6 * words)
+    yield from (rows for _, rows in batch.groupby(portion, sort=True))
 
 
 def passages_of(documents: DataFrame, window: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
-            for k in range(0, len(batch), 200):
-                found = []
-                for doc_id, text in batch[["doc_id", "text"]].iloc[k : k + 200].itertuples(index=False):
-                    words = words_of(text)
-                    if len(words) >= window:
-                        found.append(split_passages(hashes_of(words, hashes), window).assign(doc_id=doc_id))
-                if found:
-                    yield pd.concat(found)
+        for portion in (p for batch in batches for p in in_portions(batch)):
+            words = [hashes_of(words_of(t), hashes) for t in portion["text"]]
+            if max(map(len, words)) >= window:
+                found = split_passages(np.concatenate(words), np.array([len(w) for w in words]), window)
+                yield found.assign(doc_id=portion["doc_id"].to_numpy()[found.pop("document")])
 
     return documents.mapInPandas(rows, PASSAGES)
 
@@ -124,7 +139,7 @@ def repeated_windows(shard: pd.DataFrame, window: int) -> pd.DataFrame:
         # A pattern found only in its own place, or nowhere, will not be found elsewhere when longer.
         more = high - low > indexed[asked]
         asked, low, high = asked[more], low[more], high[more]
-    if not len(asked):
+    if len(asked) == 0:
         return pd.DataFrame({"doc_id": [], "start": [], "end": []})
     order = np.empty(len(symbols), np.int64)
     by_place = np.lexsort((place, doc))
@@ -160,11 +175,12 @@ def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        columns = ["doc_id", "name", "passage", "n", "start", "words"]
-        for batch in batches:
-            for doc_id, text, passages in batch[["doc_id", "text", "wanted"]].itertuples(index=False):
+        for portion in (p for batch in batches for p in in_portions(batch)):
+            rows = []
+            for doc_id, text, passages in portion[["doc_id", "text", "wanted"]].itertuples(index=False):
                 words = hashes_of(words_of(text), hashes)
-                yield pd.DataFrame([(doc_id, p["name"], p["passage"], p["n"], p["start"], words[p["start"] : p["end"]].tobytes()) for p in passages], columns=columns)
+                rows += [(doc_id, p["name"], p["passage"], p["n"], p["start"], words[p["start"] : p["end"]].tobytes()) for p in passages]
+            yield pd.DataFrame(rows, columns=["doc_id", "name", "passage", "n", "start", "words"])
 
     read = texts.join(by_document, "doc_id").mapInPandas(cut, "doc_id long, name long, passage long, n long, start int, words binary")
     parts = F.ceil(F.col("n") / SHARD_PASSAGES).cast("int")

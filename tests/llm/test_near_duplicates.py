@@ -5,6 +5,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from logsieve.llm import near_duplicates
 from logsieve.llm.near_duplicates import near_duplicate_groups
 
 
@@ -45,8 +48,10 @@ def test_documents(spark):
     assert found(documents) == expected([(r.doc_id, r.text) for r in documents.collect()])
 
 
-def test_chains_and_copies(spark):
+@pytest.mark.parametrize("part", [2000, 7])
+def test_chains_and_copies(spark, monkeypatch, part):
     """Made-up chains, in which neighbours are alike but ends are not, and edited copies of one text."""
+    monkeypatch.setattr(near_duplicates, "PART", part)
     rng, texts = random.Random(4), []
     for _ in range(4):
         words = [str(rng.random()) for _ in range(80)]

@@ -57,7 +57,7 @@ def test_few_words_and_split_shards(spark, monkeypatch):
     line = [rng.choice("abcdefgh") for _ in range(30)]
     rows = [(k, " ".join(rng.choice("ab") for _ in range(rng.randrange(60)))) for k in range(40)]
     rows += [(100 + k, " ".join([*rng.choices("abcdefgh", k=9), *line, *rng.choices("abcdefgh", k=9)])) for k in range(40)]
-    assert found(spark.createDataFrame(rows, "doc_id long, text string"), 8) == expected(rows, 8)
+    assert found(spark.createDataFrame(rows, "doc_id long, text string"), 9) == expected(rows, 9)
 
 
 def test_odd_rows(spark):
