@@ -66,13 +66,23 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing but blanks around it.
+
+    Spark's JSON functions stop reading after the first value. In brackets, the
+    text must be a list of one object to be valid as a whole.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
+
+
 def parse_record(text: Column) -> Column:
     """Struct of the five log fields parsed from JSON text (PERMISSIVE).
 
-    Unparsable text, JSON null, arrays and empty strings give a struct of
-    nulls; a field of the wrong JSON type nulls only that field.
+    Text that is not exactly one JSON object gives null; a field of the wrong
+    JSON type nulls only that field.
     """
-    return F.from_json(text, LOG_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(is_one_object(text), F.from_json(text, LOG_SCHEMA, {"mode": "PERMISSIVE"}))
 
 
 def parse_logs(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -112,7 +122,7 @@ def payload_status(value: Column) -> Column:
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(value), F.lit("invalid_utf8"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
+        .when(~is_one_object(text), F.lit("not_object"))
         .when(rec.getField("message").isNull(), F.lit("missing_message"))
         .when(rec.getField("request_time_ms").isNull(), F.lit("bad_latency"))
         .otherwise(F.lit("ok"))
@@ -126,7 +136,7 @@ def event_time(ts: Column) -> Column:
     optional fraction of 1 to 6 digits and an optional ``+00:00`` that is
     ignored.
     """
-    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(\+00:00)?$"
+    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(\+00:00)?\z"
     ok = ts.rlike(pattern)
     norm = F.concat(
         F.regexp_extract(ts, pattern, 1),
@@ -134,4 +144,9 @@ def event_time(ts: Column) -> Column:
         F.regexp_extract(ts, pattern, 2),
         F.rpad(F.coalesce(F.nullif(F.regexp_extract(ts, pattern, 3), F.lit("")), F.lit(".")), 7, "0"),
     )
-    return F.when(ok, F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")).cast("timestamp_ntz"))
+    return F.when(ok, norm.try_cast("timestamp_ntz"))
+
+
+def event_hour(ts: Column) -> Column:
+    """The hour that ``event_time`` lies in. Made from text, as Spark truncates times only in the session's zone."""
+    return F.concat(F.substring(event_time(ts).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")

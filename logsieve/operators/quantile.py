@@ -16,51 +16,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _order_stats(values: DataFrame, ks: list[int], max_collect: int, bins: int) -> list[float]:
-    """The k-th smallest (0-based) values of ``values`` (columns x, n) for adjacent ranks ``ks``."""
-    lo_k, hi_k = min(ks), max(ks)
-    below = 0
-    sub = values
+def _order_stat(values: DataFrame, k: int, max_collect: int, bins: int) -> tuple[float, int]:
+    """The k-th smallest (0-based) of ``values`` (columns x, n), and how many rows are no larger.
+
+    The smallest and largest value left fall into different buckets, so each
+    pass narrows the range.
+    """
+    below, left = 0, values
     while True:
-        stats = sub.agg(F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()[0]
-        if stats["d"] <= max_collect or stats["lo"] == stats["hi"]:
-            found: dict[int, float] = {}
-            for r in sub.orderBy("x").collect():
-                upto = below + int(r["n"])
-                for k in ks:
-                    if k not in found and below <= k < upto:
-                        found[k] = float(r["x"])
-                below = upto
-                if len(found) == len(ks):
-                    return [found[k] for k in ks]
+        stats = left.agg(F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+        if stats["d"] <= max_collect:
+            for r in left.orderBy("x").collect():
+                below += int(r["n"])
+                if k < below:
+                    return float(r["x"]), below
             raise ValueError("rank beyond the number of values")
         lo, hi = float(stats["lo"]), float(stats["hi"])
-        scaled = (F.col("x") - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(bins))
-        bucket = F.least(F.floor(scaled), F.lit(bins - 1))
-        hist = (
-            sub.groupBy(bucket.alias("b"))
-            .agg(F.sum("n").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-            .orderBy("b")
-            .collect()
-        )
-        # Keep the buckets that hold the wanted ranks; count the rows below them.
-        first = last = None
-        seen = below
-        for r in hist:
-            upto = seen + int(r["n"])
-            if first is None and upto > lo_k:
-                first, below = r, seen
-            if upto > hi_k:
-                last = r
+        # Halved first: the range of two finite numbers may itself not be one.
+        share = (F.col("x") / 2 - F.lit(lo / 2)) / F.lit(hi / 2 - lo / 2)
+        bucket = F.least(F.floor(share * F.lit(float(bins))), F.lit(bins - 1))
+        for r in left.groupBy(bucket.alias("b")).agg(F.sum("n").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).orderBy("b").collect():
+            if k < below + int(r["n"]):
+                left = values.filter(F.col("x").between(r["lo"], r["hi"]))
                 break
-            seen = upto
-        if first is None or last is None:
+            below += int(r["n"])
+        else:
             raise ValueError("rank beyond the number of values")
-        sub = values.filter((F.col("x") >= F.lit(first["lo"])) & (F.col("x") <= F.lit(last["hi"])))
 
 
 def exact_quantile(df: DataFrame, column: str, q: float, n: int | None = None, max_collect: int = 200_000, bins: int = 4096) -> float:
-    """Linearly interpolated ``q`` quantile of the non-null values of ``column``.
+    """Linearly interpolated ``q`` quantile of the non-null, finite values of ``column``.
 
     Uses the order statistics at 0-based position ``q * (n - 1)``, the same
     definition as NumPy's default and DuckDB's ``quantile_cont``.
@@ -80,9 +65,10 @@ def exact_quantile(df: DataFrame, column: str, q: float, n: int | None = None, m
         pos = q * (n - 1)
         k = int(math.floor(pos))
         frac = pos - k
-        if frac == 0 or k + 1 >= n:
-            return _order_stats(values, [k], max_collect, bins)[0]
-        lo, hi = _order_stats(values, [k, k + 1], max_collect, bins)
+        lo, up_to = _order_stat(values, k, max_collect, bins)
+        if frac == 0 or k + 1 < up_to or up_to == n:
+            return lo
+        hi = float(values.filter(F.col("x") > lo).agg(F.min("x")).first()[0])
         return lo + frac * (hi - lo)
     finally:
         values.unpersist()
