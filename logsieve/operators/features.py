@@ -169,18 +169,22 @@ def numeric_inputs(message: str = "message", latency: str = "request_time_ms") -
 
 
 def fit_scaler_and_count(df: DataFrame, message: str = "message", latency: str = "request_time_ms") -> tuple[ScalerModel, int]:
-    """Scaling statistics of latency and message length, plus the row count, in one pass."""
+    """Scaling statistics of latency and message length, plus the row count, in one pass.
+
+    Both inputs are whole numbers, so their sums are exact and do not depend on
+    how the rows are partitioned.
+    """
     inputs = numeric_inputs(message, latency)
     aggs = [F.count(F.lit(1)).alias("n")]
     for name in NUMERIC_FEATURES:
-        x = inputs[name].cast("double")
-        aggs += [F.avg(x).alias(name + "_mean"), F.stddev_pop(x).alias(name + "_sd")]
-    row = df.agg(*aggs).collect()[0]
+        x = inputs[name].cast("decimal(19,0)")
+        aggs += [F.count(x).alias(f"{name}_n"), F.sum(x).alias(f"{name}_sum"), F.sum((x * x).cast("decimal(38,0)")).alias(f"{name}_squares")]
+    row = df.agg(*aggs).first()
     means, scales = [], []
     for name in NUMERIC_FEATURES:
-        means.append(float(row[name + "_mean"]) if row[name + "_mean"] is not None else 0.0)
-        sd = row[name + "_sd"]
-        scales.append(float(sd) if sd is not None and sd > 0 else 1.0)
+        n, total, squares = (int(row[f"{name}_{part}"] or 0) for part in ("n", "sum", "squares"))
+        means.append(total / n if n else 0.0)
+        scales.append(math.sqrt((n * squares - total * total) / (n * n)) if n * squares > total * total else 1.0)
     return ScalerModel(list(NUMERIC_FEATURES), means, scales), int(row["n"])
 
 

@@ -319,7 +319,7 @@ class InputEncoder:
         self.width = len(terms) + len(means)
         spec = (list(terms), np.asarray(idf, dtype=np.float64), [float(v) for v in means], [float(v) for v in scales])
         self.bc = spark.sparkContext.broadcast(spec)
-        self._features = F.arrow_udf(_input_udf(self.bc), T.ArrayType(T.FloatType())).asNondeterministic()
+        self._features = F.arrow_udf(_input_udf(self.bc), T.ArrayType(T.FloatType()))
 
     def features(self, tokens: Column, latency: Column, length: Column) -> Column:
         """array<float> model input of each row (nulls in the inputs are read as 0)."""
@@ -334,11 +334,8 @@ class ForestScorer:
         self.encoder = encoder
         c_psi = average_path(forest.psi)
         self._bc = spark.sparkContext.broadcast((forest.feature, forest.threshold, forest.leaf_value, forest.limit, c_psi))
-        # Marked nondeterministic so that the optimizer never merges the call
-        # into a conditional or copies it into several expressions: every row
-        # goes through exactly one Arrow evaluation.
-        self._raw = F.arrow_udf(_scorer(self._bc, encoder.bc, False), T.DoubleType()).asNondeterministic()
-        self._paths = F.arrow_udf(_scorer(self._bc, encoder.bc, True), T.ArrayType(T.DoubleType())).asNondeterministic()
+        self._raw = F.arrow_udf(_scorer(self._bc, encoder.bc, False), T.DoubleType())
+        self._paths = F.arrow_udf(_scorer(self._bc, encoder.bc, True), T.ArrayType(T.DoubleType()))
 
     def raw_score(self, tokens: Column, latency: Column, length: Column, valid: Column) -> Column:
         """-2^(-mean path / c(psi)) of each row, null where ``valid`` is not true.

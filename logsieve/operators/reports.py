@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.records import event_time
+from logsieve.functions.records import event_hour
+from logsieve.operators.detector import DetectorModel
 
 
 def anomaly_counts(scored: DataFrame, key: str) -> DataFrame:
@@ -53,8 +54,7 @@ def rate_drift(reference: DataFrame, current: DataFrame, key: str) -> DataFrame:
 
 def hourly_counts(scored: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Rows and anomalies per hour of event time (local time); unreadable times form one null hour."""
-    hour = F.date_trunc("hour", event_time(F.col(ts))).cast("timestamp_ntz")
-    return scored.groupBy(hour.alias("hour")).agg(
+    return scored.groupBy(event_hour(F.col(ts)).alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("is_anomaly") == 1, 1).otherwise(0)).cast("long").alias("anomalies"),
     )
@@ -91,3 +91,41 @@ def fit_reasons(df: DataFrame, message: str = "message", latency: str = "request
         .otherwise(F.lit("fitted"))
     )
     return df.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+#: What ``explained`` adds, in the order that ties go to.
+EFFECTS = ["latency_effect", "length_effect", "words_effect"]
+
+
+def explained(scored: DataFrame, model: DetectorModel, message: str = "message", latency: str = "request_time_ms") -> DataFrame:
+    """Add what latency, length and words each contribute to the anomaly of scored rows.
+
+    An effect is how much the score rises when that part alone is made ordinary:
+    latency or length at the training mean, or no known words. ``main_cause``
+    names the part with the largest.
+    """
+    scorer, valid = model.scorer(scored.sparkSession), F.col(message).isNotNull() & F.col(latency).isNotNull()
+    means = dict(zip(model.scaler.names, model.scaler.means, strict=True))
+    words, ms, length = model.inputs(message, latency)
+    no_words = F.array().cast("array<string>")
+    scores = {
+        "own": (words, ms, length),
+        "latency_effect": (words, F.lit(means["request_time_ms"]), length),
+        "length_effect": (words, ms, F.lit(means["message_length"])),
+        "words_effect": (no_words, ms, length),
+    }
+    ordinary = scored.select("*", *[scorer.raw_score(*inputs, valid).alias(f"_{name}") for name, inputs in scores.items()])
+    effects = ordinary.withColumns({e: F.col(f"_{e}") - F.col("_own") for e in EFFECTS}).drop(*[f"_{name}" for name in scores])
+    largest = F.greatest(*EFFECTS)
+    cause = F.coalesce(*[F.when(F.col(e) == largest, F.lit(e.removesuffix("_effect"))) for e in EFFECTS])
+    return effects.withColumn("main_cause", cause)
+
+
+def compared_flags(df: DataFrame, old: DetectorModel, new: DetectorModel, key: str) -> DataFrame:
+    """Per ``key``: rows, those that each of two detectors flags, and those that both flag."""
+    flagged = new.score(old.score(df.select(key, "message", "request_time_ms")).withColumnRenamed("is_anomaly", "old").drop("anomaly_score"))
+    count = lambda condition: F.count_if(condition).cast("long")
+    by_old, by_new = F.col("old") == 1, F.col("is_anomaly") == 1
+    return flagged.groupBy(key).agg(
+        F.count(F.lit(1)).alias("records"), count(by_old).alias("old_anomalies"), count(by_new).alias("new_anomalies"), count(by_old & by_new).alias("both_anomalies")
+    )

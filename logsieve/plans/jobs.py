@@ -13,8 +13,6 @@ fits it once per training table and reuses it (``detector_for``).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +26,7 @@ from logsieve.functions.records import (
     decode_payload,
     encode_logs,
     encode_record,
+    event_time,
     message_length,
     parse_logs,
 )
@@ -41,6 +40,8 @@ from logsieve.sources import io
 from logsieve.sources.storage import run_dir
 from logsieve.streaming import detection
 
+#: Local event time up to which the log table counts as recent history when a detector is refitted.
+RETRAINED_UNTIL = "2026-05-08 00:00:00"
 DOCUMENT_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType(), False), T.StructField("text", T.StringType(), True)])
 SCORED_TABLE_SCHEMA = T.StructType(
     list(LOG_TABLE_SCHEMA.fields) + [T.StructField("is_anomaly", T.IntegerType()), T.StructField("anomaly_score", T.FloatType())]
@@ -53,6 +54,14 @@ SCORED_WIRE_SCHEMA = T.StructType(
 SCORED_RECORD_SCHEMA = T.StructType(
     list(LOG_SCHEMA.fields) + [T.StructField("is_anomaly", T.IntegerType()), T.StructField("anomaly_score", T.FloatType())]
 )
+WINDOW_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("anomalies", T.LongType()),
+    ]
+)
 
 
 # --- tables -----------------------------------------------------------------
@@ -86,7 +95,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def wire_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """``log_wire`` read as a stream of files (the same columns a Kafka source gives)."""
-    return io.read_stream(spark, folder, WIRE_SCHEMA, "parquet", pathGlobFilter="log_wire.parquet", **options)
+    return io.read_table_stream(spark, _table(folder, "log_wire"), WIRE_SCHEMA, **options)
 
 
 # --- the shared detector ------------------------------------------------------
@@ -94,17 +103,9 @@ def wire_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
 _DETECTORS: dict = {}
 
 
-def _table_version(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return ()
-
-
 def detector_for(spark: SparkSession, table: DataFrame, key: str, **params) -> DetectorModel:
-    """The detector fitted on ``table``, fitted once per session, table and parameters."""
-    memo = (id(spark.sparkContext), key, _table_version(key), tuple(sorted(params.items())))
+    """The detector fitted on ``table``, fitted once per session, version of the table and parameters."""
+    memo = (id(spark.sparkContext), key, io.table_version(spark, key), tuple(sorted(params.items())))
     if memo not in _DETECTORS:
         _DETECTORS[memo] = fit_detector(table, **params)
     return _DETECTORS[memo]
@@ -396,6 +397,26 @@ def fit_numeric_detector(spark: SparkSession, folder: str) -> DataFrame:
     return model.score(log_records(spark, folder, spread=True)).select("log_id", "is_anomaly", "anomaly_score")
 
 
+def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flagged log record with what its latency, its length and its words add to its anomaly."""
+    model = training_detector(spark, folder)
+    flagged = model.score(log_records(spark, folder, spread=True)).where("is_anomaly = 1")
+    return reports.explained(flagged, model).select("log_id", "message", "request_time_ms", "anomaly_score", *reports.EFFECTS, "main_cause")
+
+
+def compare_retrained_detector(spark: SparkSession, folder: str) -> DataFrame:
+    """Flags of the detector in use and of one refitted on recent logs, on the records after those, per service.
+
+    The new detector is saved to a folder of its own, to switch to if it does better.
+    """
+    logs, switch = log_records(spark, folder, spread=True), F.lit(RETRAINED_UNTIL).cast("timestamp_ntz")
+    recent = logs.where(event_time(F.col("timestamp")) < switch)
+    retrained = fit_detector(recent, id_col="log_id")
+    retrained.save(spark, run_dir(spark, "detector-retrained"))
+    later = logs.where(event_time(F.col("timestamp")) >= switch)
+    return reports.compared_flags(later, training_detector(spark, folder), retrained, "source")
+
+
 def _report(df: DataFrame, model: DetectorModel, keep: list[str]) -> DataFrame:
     scored = model.score(df, report=True)
     return scored.select(
@@ -504,8 +525,7 @@ def batch_score_wire_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def score_deduped_wire(spark: SparkSession, folder: str) -> DataFrame:
     """Re-sent messages dropped, the rest parsed and scored once."""
     model = training_detector(spark, folder)
-    kept = io.spread(wire.first_of_each_payload(log_wire(spark, folder)))
-    return detection.score_messages(kept, model, POSITION_COLS)
+    return detection.score_messages(wire.first_of_each_payload(log_wire(spark, folder)), model, POSITION_COLS)
 
 
 def batch_index_upsert_by_log_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -572,7 +592,7 @@ def stream_score_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log table read as a stream of files and scored; the sink read back."""
     model = saved_training_detector(spark, folder)
     sink, cp = _stream_paths(spark, "score")
-    source = io.read_stream(spark, folder, LOG_TABLE_SCHEMA, "parquet", pathGlobFilter="log_records.parquet")
+    source = io.read_table_stream(spark, _table(folder, "log_records"), LOG_TABLE_SCHEMA)
     detection.run(io.append_stream(model.score(source), sink, cp, "parquet"))
     return io.read_table(spark, sink, SCORED_TABLE_SCHEMA)
 
@@ -580,7 +600,7 @@ def stream_score_log_table(spark: SparkSession, folder: str) -> DataFrame:
 def stream_publish_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log table, as a stream, published as keyless JSON lines; read back."""
     sink, cp = _stream_paths(spark, "publish")
-    source = io.read_stream(spark, folder, LOG_TABLE_SCHEMA, "parquet", pathGlobFilter="log_records.parquet")
+    source = io.read_table_stream(spark, _table(folder, "log_records"), LOG_TABLE_SCHEMA)
     messages = encode_logs(source).select(F.col("value").cast("string").alias("value"))
     detection.run(io.append_stream(messages, sink, cp, "text"))
     return spark.read.text(sink).select("value")
@@ -590,8 +610,7 @@ def stream_dedupe_replays(spark: SparkSession, folder: str) -> DataFrame:
     """Re-sent messages dropped from the stream; the passed-on messages read back."""
     sink, cp = _stream_paths(spark, "dedupe")
     detection.run(detection.start_dedupe(wire_stream(spark, folder), sink, cp))
-    schema = T.StructType([WIRE_SCHEMA[c] for c in ["topic", "partition", "offset", "timestamp", "value"]])
-    return io.read_table(spark, sink, schema)
+    return io.read_index(spark, sink, T.StructType([WIRE_SCHEMA[c] for c in wire.WIRE_KEEP]))
 
 
 def stream_anomaly_counts_windowed(spark: SparkSession, folder: str) -> DataFrame:
@@ -602,13 +621,7 @@ def stream_anomaly_counts_windowed(spark: SparkSession, folder: str) -> DataFram
     parsed = parse_logs(source.withColumnRenamed("timestamp", "broker_time"), keep=["broker_time"])
     scored = model.score(parsed)
     detection.run(detection.start_windowed_counts(scored, sink, cp, "10 minutes", "source", "broker_time"))
-    return _latest_batch(spark, sink)
-
-
-def _latest_batch(spark: SparkSession, sink: str) -> DataFrame:
-    df = spark.read.parquet(sink)
-    last = df.agg(F.max("batch")).collect()[0][0]
-    return df.filter(F.col("batch") == last).drop("batch")
+    return io.read_index(spark, sink, WINDOW_COUNTS_SCHEMA)
 
 
 def stream_quarantine_detect(spark: SparkSession, folder: str) -> DataFrame:

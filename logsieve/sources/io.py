@@ -10,23 +10,27 @@ call reaches a Kafka topic, an Elasticsearch index or a folder of files:
 * any file format (``parquet``, ``json``, ``text``) with a folder path.
 
 Keyed writes ("upserts") use the index's own document id when the target is
-an index. A folder has no document ids, so there a keyed write produces a new
-snapshot of the folder in which the written keys replace the old rows.
+an index. A folder has no document ids, so there a keyed write rewrites the
+parts of the folder that its keys fall into.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ES_FORMATS = {"es", "org.elasticsearch.spark.sql"}
 DOC_ID = "_doc_id"
+#: Parts that a folder index is cut into. An existing index keeps the number that it was written with.
+BUCKET, BUCKETS = "_bucket", 32
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", **options) -> DataFrame:
+def read_table(spark: SparkSession, path: str | list[str], schema: T.StructType, format: str = "parquet", **options) -> DataFrame:
     """Bounded scan with a declared schema: no inference, columns in schema order."""
     return spark.read.schema(schema).format(format).options(**options).load(path).select(*schema.fieldNames())
 
@@ -78,24 +82,68 @@ def _with_doc_id(df: DataFrame, id_cols: list[str]) -> DataFrame:
     return df.withColumn(DOC_ID, F.concat_ws(":", *[F.col(c).cast("string") for c in id_cols]))
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith("snapshot="))
-    return f"{path.rstrip('/')}/{names[-1]}" if names else None
+def _hadoop(spark: SparkSession, path: str):
+    """The path and the file system that it is in, which may be any that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number, bytes and latest change of a table's files; another version gives other values."""
+    root, fs = _hadoop(spark, path)
+    files, count, size, changed = fs.listFiles(root, True), 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        count, size, changed = count + 1, size + status.getLen(), max(changed, status.getModificationTime())
+    return count, size, changed
+
+
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", **options) -> DataFrame:
+    """A stored table as a stream of its files, whether it is a folder or a single file."""
+    table, fs = _hadoop(spark, path)
+    if fs.getFileStatus(table).isDirectory():
+        return read_stream(spark, path, schema, format, **options)
+    return read_stream(spark, table.getParent().toString(), schema, format, pathGlobFilter=table.getName(), **options)
+
+
+def arriving_after_start(files: DataFrame, checkpoint: str) -> DataFrame:
+    """Of a stream of files, those that came after the stream with this checkpoint first started.
+
+    The start is the time of a marker in the checkpoint folder. A restarted
+    stream finds the marker and leaves nothing out that came while it was down.
+    A topic needs no marker: there ``startingOffsets=latest`` does the same.
+    """
+    marker, fs = _hadoop(files.sparkSession, f"{checkpoint.rstrip('/')}/started")
+    if not fs.exists(marker):
+        fs.create(marker, False).close()
+    started = fs.getFileStatus(marker).getModificationTime()
+    return files.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(started)))
+
+
+def _buckets(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """How many writes a folder index has seen, and for each bucket the folder of the last finished one."""
+    root, fs = _hadoop(spark, path)
+    if not fs.exists(root):
+        return 0, {}
+    writes = sorted((s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("write=")), key=lambda p: p.getName())
+    found = {}
+    for write in writes:
+        inside = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(write)}
+        if "_SUCCESS" in inside:
+            found |= {name: folder for name, folder in inside.items() if name.startswith(f"{BUCKET}=")}
+    return len(writes), found
 
 
 def upsert(df: DataFrame, path: str, id_cols: list[str], format: str = "parquet", **options) -> None:
     """Keyed write: a row replaces the document with the same id, never adds a copy.
 
     For an index, the id is ``id_cols`` joined with ``:`` and passed as
-    ``es.mapping.id`` with the ``upsert`` write operation. For a folder the
-    new snapshot is the old one without the written ids plus the written
-    rows (a shuffle join on the ids); readers use the latest snapshot.
-    Within one call the ids must be unique.
+    ``es.mapping.id`` with the ``upsert`` write operation. A folder is cut into
+    buckets by a hash of the id, and a write replaces only the buckets that its
+    rows fall into. Readers take each bucket from the last write that finished,
+    so a write that fails halfway changes nothing. Older files stay until the
+    folder's owner removes them. Within one call the ids must be unique; null is
+    an id like any other.
     """
     if format in ES_FORMATS:
         keyed = _with_doc_id(df, id_cols)
@@ -103,42 +151,41 @@ def upsert(df: DataFrame, path: str, id_cols: list[str], format: str = "parquet"
         write_table(keyed, path, format, "append", **opts)
         return
     spark = df.sparkSession
-    current = _latest_snapshot(spark, path)
-    if current is None:
-        merged = df
-    else:
-        old = spark.read.format(format).schema(df.schema).load(current)
-        merged = old.join(df.select(*id_cols), id_cols, "left_anti").unionByName(df)
-    stamp = f"snapshot={len(_snapshots(spark, path)):08d}-{uuid.uuid4().hex[:8]}"
-    write_table(merged, f"{path.rstrip('/')}/{stamp}", format, "overwrite", **options)
-
-
-def _snapshots(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("snapshot=")]
+    bucket = F.pmod(F.xxhash64(*id_cols), F.lit(BUCKETS)).cast("int")
+    rows = df.withColumn(BUCKET, bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        writes, held = _buckets(spark, path)
+        touched = [f"{BUCKET}={r[0]}" for r in rows.select(BUCKET).distinct().collect()] if held else []
+        old_folders = [held[b] for b in touched if b in held]
+        merged = rows
+        if old_folders:
+            old, ids = spark.read.format(format).schema(df.schema).load(old_folders), rows.select(*[F.col(c).alias(f"_new_{c}") for c in id_cols])
+            same = [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in id_cols]
+            merged = old.join(ids, same, "left_anti").withColumn(BUCKET, bucket).unionByName(rows)
+        target = f"{path.rstrip('/')}/write={writes:08d}-{uuid.uuid4().hex[:8]}"
+        merged.hint("rebalance", F.col(BUCKET)).write.format(format).options(**options).partitionBy(BUCKET).save(target)
+    finally:
+        rows.unpersist()
 
 
 def read_index(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", **options) -> DataFrame:
     """Current contents of a keyed target written with ``upsert``."""
     if format in ES_FORMATS:
         return spark.read.format(format).options(**options).load(path).select(*schema.fieldNames())
-    current = _latest_snapshot(spark, path)
-    if current is None:
+    folders = list(_buckets(spark, path)[1].values())
+    if not folders:
         return spark.createDataFrame([], schema)
-    return read_table(spark, current, schema, format, **options)
+    return read_table(spark, folders, schema, format, **options)
 
 
-def append_stream(df: DataFrame, path: str | None, checkpoint: str, format: str = "parquet", trigger: dict | None = None, **options):
-    """Start an append-mode streaming write; every input row becomes one sink row."""
-    writer = (
-        df.writeStream.format(format)
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .options(**options)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
+def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+    """Start a streaming write. ``trigger`` None ends it with what is there now; ``{}`` lets it run until it is stopped."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if trigger is None else trigger
+    writer = writer.trigger(**trigger) if trigger else writer
     return writer.start(path) if path is not None else writer.start()
+
+
+def append_stream(df: DataFrame, path: str | None, checkpoint: str, format: str = "parquet", trigger: dict | None = None, **options) -> StreamingQuery:
+    """Start an append-mode streaming write; every input row becomes one sink row."""
+    return start(df.writeStream.format(format).outputMode("append").options(**options), checkpoint, trigger, path)

@@ -9,13 +9,13 @@ checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logsieve.functions.records import LOG_FIELDS, POSITION_COLS, parse_logs, payload_status
 from logsieve.operators.detector import DetectorModel
-from logsieve.sources.io import append_stream, read_stream, write_table
+from logsieve.operators.wire import WIRE_KEEP
+from logsieve.sources.io import append_stream, start, upsert, write_table
 
 SCORED_FIELDS = LOG_FIELDS + ["is_anomaly", "anomaly_score"]
 
@@ -41,7 +41,6 @@ def start_detection(
     sink_format: str = "parquet",
     keep: list[str] | None = None,
     trigger: dict | None = None,
-    skip_backlog: bool = False,
     spread: int | None = None,
     **sink_options,
 ):
@@ -50,29 +49,23 @@ def start_detection(
     ``spread`` round-robins each micro-batch over that many tasks before
     scoring, for sources that deliver few, large splits (a Kafka source can
     use its ``minPartitions`` option instead).
-
-    ``skip_backlog`` starts at the latest position: the first micro-batch of
-    a new checkpoint (everything present at start) is committed without
-    output, so only messages that arrive afterwards are scored. A Kafka
-    source does the same with ``startingOffsets=latest``.
     """
     if spread:
         source = source.repartition(spread)
-    scored = score_messages(source, model, keep)
-    if not skip_backlog:
-        return append_stream(scored, sink_path, checkpoint, sink_format, trigger, **sink_options)
+    return append_stream(score_messages(source, model, keep), sink_path, checkpoint, sink_format, trigger, **sink_options)
+
+
+def start_indexing(source: DataFrame, model: DetectorModel, index: str, checkpoint: str, index_format: str = "parquet", trigger: dict | None = None, **index_options):
+    """Score a stream of topic messages into an index with one document for each topic position.
+
+    A message that is read again, be it after a failure or from the topic's
+    start because the checkpoint is lost, replaces its document.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            return
-        write_table(batch, sink_path, sink_format, "append", **sink_options)
-
-    return (
-        scored.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+        upsert(score_messages(batch, model, POSITION_COLS), index, POSITION_COLS, index_format, **index_options)
+
+    return start(source.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def start_quarantined_detection(
@@ -103,70 +96,44 @@ def start_quarantined_detection(
         finally:
             tagged.unpersist()
 
-    return (
-        source.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return start(source.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def start_dedupe(source: DataFrame, sink_path: str, checkpoint: str, sink_format: str = "parquet", trigger: dict | None = None):
-    """Pass on only the first message of each distinct non-null payload.
+def start_dedupe(source: DataFrame, index: str, checkpoint: str, index_format: str = "parquet", trigger: dict | None = None, **index_options):
+    """Keep the first message of each distinct non-null payload in an index, and all with a null one.
 
-    Each micro-batch keeps the earliest message (broker time, partition,
-    offset) per payload, then drops payloads already passed on by earlier
-    batches. The payload digests passed on so far are the job's state; they
-    live beside the sink, one folder per batch, so a replayed batch rewrites
-    only its own output. Null payloads all pass.
+    First is by broker time, then partition, then offset. The first message of
+    each payload so far is streaming state. When an earlier one arrives later
+    on, it replaces the one that was passed on, so micro-batches make no
+    difference. The index is keyed by ``payload_key``.
     """
-    from logsieve.operators.wire import first_of_each_payload
-
-    spark = source.sparkSession
-    seen_path = f"{sink_path.rstrip('/')}_seen"
-    digest = F.sha2(F.col("value"), 256)
+    position = F.concat_ws(":", *POSITION_COLS)
+    key = F.coalesce(F.sha2("value", 256), position).alias("payload_key")
+    firsts = source.groupBy(key).agg(F.min(F.struct("timestamp", "partition", "offset", "topic", "value")).alias("first"))
+    kept = firsts.select("payload_key", *[F.col(f"first.{c}").alias(c) for c in WIRE_KEEP])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_of_each_payload(batch).withColumn("_d", digest)
-        if batch_id > 0:
-            seen = (
-                spark.read.parquet(seen_path)
-                .filter(F.col("batch") < batch_id)
-                .select("_d")
-            )
-            firsts = firsts.join(seen, "_d", "left_anti")
-        firsts = firsts.persist()
-        try:
-            write_table(firsts.filter(F.col("_d").isNotNull()).select("_d"), f"{seen_path}/batch={batch_id}", "parquet", "overwrite")
-            write_table(firsts.drop("_d"), f"{sink_path}/batch={batch_id}", sink_format, "overwrite")
-        finally:
-            firsts.unpersist()
-
-    return (
-        source.select("topic", "partition", "offset", "timestamp", "value")
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+        upsert(batch, index, ["payload_key"], index_format, **index_options)
+
+    return start(kept.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def start_windowed_counts(
     scored: DataFrame,
-    sink_path: str,
+    index: str,
     checkpoint: str,
     window: str = "10 minutes",
     key: str = "source",
     time_col: str = "timestamp",
-    sink_format: str = "parquet",
+    index_format: str = "parquet",
     trigger: dict | None = None,
+    **index_options,
 ):
-    """Messages and anomalies per (broker-time window, key), kept as streaming state.
+    """Messages and anomalies per (broker-time window, key), kept in an index.
 
-    Runs in complete mode: every micro-batch rewrites the whole result, so
-    no late message is dropped and the sink always holds the counts so far.
-    The state holds one row per (window, key) pair, which grows with time
-    and the number of services, not with the message volume.
+    Each micro-batch writes only the counts that it changed. No message is
+    dropped as late. The state holds one row per (window, key) pair, which grows
+    with time and the number of services, not with the message volume.
     """
     counts = scored.groupBy(F.window(F.col(time_col), window).start.alias("window_start"), F.col(key)).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -174,17 +141,6 @@ def start_windowed_counts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{sink_path}/batch={batch_id}", sink_format, "overwrite")
-
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
+        upsert(batch, index, ["window_start", key], index_format, **index_options)
 
-def read_wire_stream(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", **options) -> DataFrame:
-    """Topic messages as a stream (a Kafka topic, or wire records in files)."""
-    return read_stream(spark, path, schema, format, **options)
+    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
