@@ -155,10 +155,10 @@ def repeated_windows(shard: pd.DataFrame, window: int) -> pd.DataFrame:
 def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
     """``doc_id, start, end``: stretches of words to remove; they may overlap."""
     texts = documents.select("doc_id", "text")
-    passages = passages_of(texts, window)
+    passages = stored(passages_of(texts, window), "all-passages")
     again = passages.groupBy("name").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner")).where("n > 1 or inner").select("name")
     shared = stored(passages.join(again, "name"), "passages")
-    distinct = stored(shared.groupBy("name", "passage").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.min("end").alias("any_end"), F.bool_or("inner").alias("inner")), "distinct")
+    distinct = stored(shared.groupBy("name", "passage").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.bool_or("inner").alias("inner")), "distinct")
     copies = (
         shared.join(distinct.select("name", "passage", "first"), ["name", "passage"])
         .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
@@ -166,10 +166,7 @@ def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
     )
 
     different = distinct.groupBy("name").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner")).where("n > 1 or inner").select("name", "n")
-    first = F.struct(F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start"))
-    wanted = distinct.join(different, "name").select(first["doc_id"].alias("doc_id"), first["start"].alias("start"), "name", "passage", "n")
-    ends = shared.select("name", "passage", "doc_id", "start", "end")
-    wanted = wanted.join(ends, ["name", "passage", "doc_id", "start"]).dropDuplicates(["name", "passage"])
+    wanted = distinct.join(different, "name").select("first.*", "name", "passage", "n")
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("name", "passage", "n", "start", "end")).alias("wanted"))
     shards = max(1, -(-wanted.count() // SHARD_PASSAGES))
 
