@@ -15,6 +15,8 @@ nothing but the misses is kept between steps.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,26 +34,33 @@ CLOSE = 1e-4
 TARGETS = {"good": 0.85, "poor": 0.1, "toxic": 0.05}
 
 
-def tokens_of(text: Column) -> Column:
-    """Words between blanks, which token counts are in proportion to."""
-    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")).cast("long")
+def words_of(text: Column) -> Column:
+    """Words between blanks, in lower case. Blanks at the text's ends leave an empty word there."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
 
 
-def measures(text: Column) -> Column:
-    """What the classifier looks at: length, and shares taken by kinds of characters and by different words, and insults."""
+def tokens_of(words: Column) -> Column:
+    """Words that are not empty, which token counts are in proportion to."""
+    return F.size(F.array_remove(words, "")).cast("long")
+
+
+def measures(text: Column, words: Column) -> Column:
+    """What the classifier looks at: length, shares taken by kinds of characters, by blanks and by different words, and insults."""
     text = F.coalesce(text, F.lit(""))
     n = F.length(text) + 1.0
+    # Whole words are only looked for in texts that have the letters of one.
+    lower = F.lower(text)
+    insulting = reduce(or_, [F.contains(lower, F.lit(term)) for term in KNOWN_TERMS])
     share = lambda pattern: (n - F.length(F.regexp_replace(text, pattern, ""))) / n
-    words = F.split(text, r"\s+")
     return F.array(
         F.log(n),
         share("[A-Z]+"),
         share(r"[0-9]+"),
         share(r"[!-/:-@\[-`{-~]+"),
-        share(r"\s+"),
-        share(r"[^\x00-\x7F]+"),
+        F.size(words) / n,
+        (F.octet_length(text) - F.length(text)) / n,
         F.size(F.array_distinct(words)) / F.size(words),
-        F.regexp_count(F.lower(text), F.lit(rf"(?U)\b(?:{'|'.join(KNOWN_TERMS)})\b")).cast("double"),
+        F.when(insulting, F.regexp_count(lower, F.lit(rf"(?U)\b(?:{'|'.join(KNOWN_TERMS)})\b"))).otherwise(0).cast("double"),
     )
 
 
@@ -133,7 +142,8 @@ def mixed(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = T
     """
     shared_dir(documents.sparkSession)
     domains = list(targets)
-    measured = documents.select("doc_id", tokens_of(F.col("text")).alias("tokens"), measures(F.col("text")).alias("measures")).checkpoint()
+    split = documents.select("doc_id", "text", words_of(F.col("text")).alias("words"))
+    measured = split.select("doc_id", tokens_of(F.col("words")).alias("tokens"), measures(F.col("text"), F.col("words")).alias("measures")).checkpoint()
     classified = measured.select("doc_id", "tokens", learn_posterior(measured, domain_of(labels), domains).alias("posterior")).checkpoint()
     return classified.withColumn("rate", fit_rates(classified, [targets[d] for d in domains], least, most, budget))
 
