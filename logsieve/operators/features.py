@@ -134,6 +134,20 @@ class TextModel:
         norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
         return F.zip_with(raw, F.array_repeat(norm, size), lambda x, n: F.when(n > 0, x / n).otherwise(x))
 
+    def held_weights(self, df: DataFrame, key: str, text: str = "message") -> DataFrame:
+        """(key, term, weight): the weights that are not 0, a row for each vocabulary term that a text holds.
+
+        The work for a text grows with the vocabulary terms in it, not with the vocabulary.
+        """
+        idf = F.create_map(*[F.lit(x) for pair in zip(self.terms, map(float, self.idf)) for x in pair]).cast("map<string,double>")
+        known = df.select(key, F.filter(tokenize(F.col(text)), lambda t: t.isin(self.terms)).alias("known"))
+        held = known.select(key, "known", F.sort_array(F.array_distinct("known")).alias("held"))
+        count = lambda t, k: (F.size(k) - F.size(F.array_remove(k, t))).cast("double")
+        raw = held.select(key, "held", F.zip_with("held", F.array_repeat("known", F.size("held")), lambda t, k: count(t, k) * F.element_at(idf, t)).alias("raw"))
+        norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda total, x: total + x * x))
+        each = raw.select(key, norm.alias("norm"), F.explode(F.arrays_zip("held", "raw")).alias("one"))
+        return each.select(key, F.col("one.held").alias("term"), (F.col("one.raw") / F.col("norm")).alias("weight"))
+
 
 def fit_text(df: DataFrame, max_features: int = 100, text: str = "message", n_docs: int | None = None) -> TextModel:
     """Fit the vocabulary and smoothed idf over the rows of ``df``."""

@@ -95,7 +95,7 @@ def draw_samples(refs: DataFrame, n: int, num_trees: int = 100, max_samples: int
     a uniform draw without replacement, independent between trees. Rows
     whose hash is above a cut that leaves a wide margin over psi are dropped
     before anything is exploded; if any tree still has fewer than psi
-    candidates the draw is repeated without the cut, so it is always exact.
+    candidates the draw is repeated with twice the cut, so it is always exact.
     """
     psi = min(max_samples, n)
     margin = psi + 12.0 * math.sqrt(psi) + 32.0
@@ -114,13 +114,12 @@ def draw_samples(refs: DataFrame, n: int, num_trees: int = 100, max_samples: int
             .select(F.col("tree_id").cast("int").alias("tree_id"), "row_ref")
         )
 
-    sample = candidates(cut).persist(StorageLevel.MEMORY_AND_DISK)
-    if cut < 1.0:
-        sizes = sample.groupBy("tree_id").count().collect()
-        if len(sizes) < num_trees or any(r["count"] < psi for r in sizes):
-            sample.unpersist()
-            sample = candidates(1.0).persist(StorageLevel.MEMORY_AND_DISK)
-    return sample
+    while True:
+        sample = candidates(cut).persist(StorageLevel.MEMORY_AND_DISK)
+        if cut >= 1.0 or sample.groupBy("tree_id").count().where(F.col("count") >= psi).count() == num_trees:
+            return sample
+        sample.unpersist()
+        cut = min(1.0, 2 * cut)
 
 
 def _tree_grower(seed: int, limit: int):

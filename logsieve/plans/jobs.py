@@ -32,12 +32,12 @@ from logsieve.functions.records import (
 )
 from logsieve.functions.text import tokenize
 from logsieve.operators import reports, wire
-from logsieve.operators.detector import DetectorModel, fit_detector, fit_detector_state
+from logsieve.operators.detector import DetectorModel, fit_detector
 from logsieve.operators.features import fit_scaler_and_count, fitted_rows, idf_table, vocabulary
-from logsieve.operators.forest import average_path
-from logsieve.operators.quantile import approx_quantile, exact_quantile
+from logsieve.operators.forest import average_path, draw_samples, with_row_refs
+from logsieve.operators.quantile import exact_quantile
 from logsieve.sources import io
-from logsieve.sources.storage import run_dir
+from logsieve.sources.storage import run_dir, shared_dir
 from logsieve.streaming import detection
 
 #: Local event time up to which the log table counts as recent history when a detector is refitted.
@@ -188,13 +188,7 @@ def _tokens(df: DataFrame, key: str, text: str) -> DataFrame:
 def _tfidf_rows(df: DataFrame, key: str, text: str, fitted: DataFrame, fitted_text: str, n: int, k: int = 100) -> DataFrame:
     from logsieve.operators.features import fit_text
 
-    model = fit_text(fitted, k, fitted_text, n_docs=n)
-    terms = F.array(*[F.lit(t) for t in model.terms])
-    return (
-        df.select(key, F.posexplode(model.weights(F.col(text))).alias("i", "weight"))
-        .filter(F.col("weight") != 0)
-        .select(key, F.element_at(terms, F.col("i") + 1).alias("term"), "weight")
-    )
+    return fit_text(fitted, k, fitted_text, n_docs=n).held_weights(df, key, text)
 
 
 def tokenize_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,13 +268,12 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 # --- the forest --------------------------------------------------------------------
 
 
-def _fit_state(spark: SparkSession, folder: str, **params):
-    return fit_detector_state(training_logs(spark, folder), **params)
-
-
 def tree_samples(spark: SparkSession, folder: str) -> DataFrame:
     """(tree_id, row_ref): 256 fitted training rows per tree, for 100 trees."""
-    return _fit_state(spark, folder).sample
+    shared_dir(spark)
+    fitted = fitted_training(spark, folder)
+    refs = with_row_refs(fitted, fitted.columns).select("row_ref").checkpoint()
+    return draw_samples(refs, refs.count())
 
 
 def forest_fit_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,14 +337,8 @@ def score_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The cut as an approximate quantile, rank error well within 0.1% of n."""
-    raw, _ = _training_raw(spark, folder)
-    raw = raw.persist()
-    try:
-        n = raw.count()
-        offset = approx_quantile(raw, "raw", 0.2, relative_error=1e-4)
-    finally:
-        raw.unpersist()
-    return spark.range(1).select(F.lit(offset).alias("offset"), F.lit(n).cast("long").alias("n_rows"))
+    model = training_detector(spark, folder, relative_error=1e-4)
+    return spark.range(1).select(F.lit(model.offset).alias("offset"), F.lit(model.n_fitted).cast("long").alias("n_rows"))
 
 
 def recalibrate_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A cluster names a shared folder in ``spark.checkpoint.dir``; everything a job
 writes for itself goes under it. Only when the setting is missing (a local
 session, as in tests) is a fresh local folder taken and recorded in the
-session, so later calls agree on it.
+session, so later calls agree on it. On a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
         return conf
     if current is not None:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError(f"a cluster needs {CHECKPOINT_CONF}, a folder that all executors share")
     local = tempfile.mkdtemp(prefix="logsieve-")
     sc.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_CONF, local)
