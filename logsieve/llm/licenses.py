@@ -3,6 +3,8 @@
 Names are phrases whose words stand side by side. Notices are found by an exact
 set-similarity join between blocks of text and a few templates: a block matches
 if it holds at least four fifths of a template's different words, in any order.
+Creative Commons notices differ in one word only (nc, sa). That word must be held,
+and as part of a licence name: CC BY-NC, but not the initials of a place or firm.
 
 Template words are ordered by how often the corpus has them, rarest first. A
 matching block must hold one of the first words of that order (the prefix), must
@@ -14,6 +16,8 @@ into blocks, and no matching block is lost.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,11 @@ NOTICES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
 CONTAINED = 0.8
+#: Words for conditions of Creative Commons licences that tell one notice from another.
+CONDITIONS = ("nc", "sa")
+_OTHERS = "(?:| (?:nc|nd|sa)| (?:nc|nd|sa) (?:nc|nd|sa))"
+#: A condition in a licence name: after "cc by" or the like, or between "by" and a version.
+_NAMED = rf"(?<= )(nc|sa)(?= )(?:(?<= (?:cc|cc by|commons by|under by){_OTHERS} ..)|(?<= by{_OTHERS} ..)(?={_OTHERS} [0-9]))"
 #: Blocks have this many words and begin every half block, so a notice of up to half a block lies whole in one.
 BLOCK = 96
 
@@ -63,29 +72,41 @@ def name_columns(words: Column, phrases: dict[str, str]) -> dict[str, Column]:
     }
 
 
+def with_named_conditions(words: Column) -> Column:
+    """Spaced words with a plus sign before each condition that is part of a licence name."""
+    has_one = reduce(or_, [F.contains(words, F.lit(f" {c} ")) for c in CONDITIONS])
+    return F.when(has_one, F.regexp_replace(words, _NAMED, r"+$1")).otherwise(words)
+
+
 def notice_matches(texts: DataFrame, notices: dict[str, str], contained: float = CONTAINED) -> DataFrame:
     """``doc_id, label, containment`` of each notice found; ``texts`` has ``doc_id`` and spaced ``words``.
 
     A document has a row for each label, with the largest share of the notice's
-    words that one block holds.
+    words that one block holds. A notice with a condition is found only where the
+    block names that condition; CC BY-NC-SA has those of two notices and gets both labels.
     """
     spark = texts.sparkSession
-    templates = {label: set(text.split()) for label, text in notices.items()}
+    templates = {label: {f"+{w}" if w in CONDITIONS else w for w in text.split()} for label, text in notices.items()}
     vocabulary = sorted(set().union(*templates.values()))
     known = F.broadcast(spark.createDataFrame([(w,) for w in vocabulary], "word string"))
-    split = F.split(F.trim("words"), " ")
+    split = F.split(F.trim(with_named_conditions(F.col("words"))), " ")
     counted = texts.select(F.explode(split).alias("word")).join(known, "word").groupBy("word").count().collect()
     uses = {r.word: r["count"] for r in counted}
-    rank = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (uses.get(w, 0), w)))}
+    rank = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (w[0] != "+", uses.get(w, 0), w)))}
 
     needed = {label: math.ceil(contained * len(words) - 1e-9) for label, words in templates.items()}
     in_order = {label: sorted(rank[w] for w in words) for label, words in templates.items()}
-    prefix = {label: ranks[: len(ranks) - needed[label] + 1] for label, ranks in in_order.items()}
+    conditions = {label: sorted(rank[w] for w in words if w[0] == "+") for label, words in templates.items()}
+    # Conditions come first in the order, so the first of them is all the prefix that their notices need.
+    prefix = {label: ranks[: 1 if conditions[label] else len(ranks) - needed[label] + 1] for label, ranks in in_order.items()}
     first_words = sorted({w for w, k in rank.items() if any(k in p for p in prefix.values())})
 
     ranks = F.broadcast(spark.createDataFrame(sorted(rank.items()), "word string, rank int"))
     prefixes = F.broadcast(
-        spark.createDataFrame([(label, k, needed[label], in_order[label]) for label, p in prefix.items() for k in p], "label string, rank int, needed int, template array<int>")
+        spark.createDataFrame(
+            [(label, k, needed[label], in_order[label], conditions[label]) for label, p in prefix.items() for k in p],
+            "label string, rank int, needed int, template array<int>, conditions array<int>",
+        )
     )
     words = texts.select("doc_id", split.alias("word")).where(F.arrays_overlap("word", F.lit(first_words))).select("doc_id", F.posexplode("word").alias("at", "word"))
     step = F.floor(F.col("at") / (BLOCK // 2))
@@ -98,7 +119,8 @@ def notice_matches(texts: DataFrame, notices: dict[str, str], contained: float =
     )
     candidates = blocks.select("doc_id", "held", F.posexplode("held").alias("before", "rank")).join(prefixes, "rank").where(F.size("held") - F.col("before") >= F.col("needed"))
     shared = F.size(F.array_intersect("held", "template"))
-    return candidates.where(shared >= F.col("needed")).groupBy("doc_id", "label").agg(F.max(shared / F.size("template")).alias("containment"))
+    named = F.size(F.array_except("conditions", "held")) == 0
+    return candidates.where((shared >= F.col("needed")) & named).groupBy("doc_id", "label").agg(F.max(shared / F.size("template")).alias("containment"))
 
 
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
