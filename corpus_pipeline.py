@@ -1,7 +1,8 @@
 """From raw documents to token ids for training a language model.
 
 Each stage takes the documents that the one before it kept. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. Ids may be null or repeated: stages that join
+give each row a number of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from logsieve.llm.byte_pair import BytePairColumns, default_vocabulary
 from logsieve.llm.mixing import copies, mixed
 from logsieve.llm.near_duplicates import near_duplicate_groups
 from logsieve.llm.repeated_passages import without_repeats
-from logsieve.llm.stages import stored
+from logsieve.llm.stages import stored, with_row_ids
 from logsieve.llm.toxicity import learn_model, with_toxicity
 
 
@@ -24,24 +25,32 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    """Keep the document with the smallest id of each group of near duplicates, one without an id only if none has one."""
+    rows = with_row_ids(documents)
+    groups = near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min_by("row_id", by_id).alias("row_id"))
+    return rows.join(first, "row_id", "left_semi").select(documents.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out that an earlier document has too. Documents without any keep their text as it is."""
-    cut = without_repeats(documents).where("n_removed > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
+    rows = with_row_ids(documents, F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc())
+    found = without_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    cut = found.where("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept")
     text = F.coalesce("kept", "text")
-    joined = documents.join(cut, "doc_id", "left").withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")))
+    joined = rows.join(cut, "row_id", "left").withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")))
     return joined.withColumn("text", text).select(documents.columns)
 
 
 def mix_domains(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of domains that fall short of their share of tokens. None is dropped."""
-    found = mixed(documents, spark.read.parquet(f"{data_dir}/labels.parquet"), least=1.0, most=4.0, budget=1.2)
-    wanted = found.groupBy("doc_id").agg(F.max("rate").alias("rate")).select("doc_id", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
-    return documents.join(wanted, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(documents.columns)
+    rows = with_row_ids(documents)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").join(rows.select("doc_id", "row_id"), "doc_id").drop("doc_id").withColumnRenamed("row_id", "doc_id")
+    found = mixed(rows.select(F.col("row_id").alias("doc_id"), "text"), labels, least=1.0, most=4.0, budget=1.2)
+    wanted = found.select(F.col("doc_id").alias("row_id"), "rate")
+    n_copies = copies(F.col("rate"), F.coalesce("doc_id", "row_id"))
+    return rows.join(wanted, "row_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), n_copies))).select(documents.columns)
 
 
 def encode(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

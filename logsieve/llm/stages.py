@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from logsieve.sources.storage import run_dir
 
@@ -17,3 +18,13 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = run_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_row_ids(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add ``row_id``, a number that no other row has and that is never null; it grows with ``order``, if given.
+
+    The rows are written, as numbers given anew at each reading could differ.
+    """
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "numbered")

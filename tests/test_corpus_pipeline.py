@@ -1,0 +1,42 @@
+"""Stages on documents whose ids are null or repeated. All texts are made up."""
+
+import pytest
+
+from corpus_pipeline import keep_one_of_near_duplicates, mix_domains, remove_repeated_passages
+
+
+def words(name, n=30):
+    return " ".join(f"{name}{k}" for k in range(n))
+
+
+@pytest.fixture()
+def run(spark, scratch):
+    spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+
+    def run(stage, rows):
+        documents = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+        found = stage(spark, documents, scratch).collect()
+        assert all(r.n_chars == len(r.text) for r in found)
+        return sorted(((r.doc_id, r.text) for r in found), key=str)
+
+    return run
+
+
+def test_one_row_of_each_group_of_near_duplicates(run):
+    rows = [(None, words("a")), (None, words("b")), (None, words("c")), (7, words("c")), (3, words("c")), (1, words("d")), (1, words("d")), (2, words("e")), (2, words("f"))]
+    kept = [(None, words("a")), (None, words("b")), (3, words("c")), (1, words("d")), (2, words("e")), (2, words("f"))]
+    assert run(keep_one_of_near_duplicates, rows) == sorted(kept, key=str)
+
+
+def test_passages_are_cut_from_their_own_row_only(run):
+    shared = words("s")
+    rows = [(2, f"x {shared}"), (2, words("e")), (1, shared), (None, f"{shared} y"), (None, words("f")), (4, words("g")), (4, words("g"))]
+    kept = [(2, "x"), (2, words("e")), (1, shared), (None, "y"), (None, words("f")), (4, words("g")), (4, "")]
+    assert [(i, t.strip()) for i, t in run(remove_repeated_passages, rows)] == sorted(kept, key=str)
+
+
+def test_mixing_drops_no_row(run):
+    rows = [(None, words("a")), (1, words("b")), (2, words("c")), (2, words("d")), (3, words("e")), (3, words("e"))]
+    found = run(mix_domains, rows)
+    assert set(found) == set(rows)
+    assert all(found.count(r) >= rows.count(r) for r in rows)
