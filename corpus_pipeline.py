@@ -34,12 +34,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages out that an earlier document has too. Documents without any keep their text as it is."""
+    """Cut passages out that an earlier document has too. The rest of each text stays as it is."""
     rows = with_row_ids(documents, F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc())
     found = without_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    cut = found.where("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept")
-    text = F.coalesce("kept", "text")
-    joined = rows.join(cut, "row_id", "left").withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")))
+    cut = found.where("n_removed > 0").select(F.col("doc_id").alias("row_id"), "rest")
+    text = F.coalesce("rest", "text")
+    joined = rows.join(cut, "row_id", "left").withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")))
     return joined.withColumn("text", text).select(documents.columns)
 
 

@@ -20,6 +20,7 @@ indexes a part of them and searches for all.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,6 +49,21 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def without_words(text: str, stretches: list[tuple[int, int]]) -> tuple[str, int]:
+    """A text without the given stretches of words, all else as it was, and how many words went."""
+    data = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in re.finditer(rb"\S+", data)]
+    left, at, n_removed, done = [], 0, 0, 0
+    for start, end in sorted(stretches):
+        start = max(start, done)
+        if start < end <= len(places):
+            # Stretches that touch go as one, with the space between them.
+            if start > done or not n_removed:
+                left.append(data[at : places[start][0]])
+            at, done, n_removed = places[end - 1][1], end, n_removed + end - start
+    return b"".join([*left, data[at:]]).decode("utf-8", "surrogatepass"), n_removed
+
+
 def hashes_of(words: list[bytes], hashes: WordHashes) -> np.ndarray:
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
@@ -190,28 +206,25 @@ def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by one blank) to ``doc_id``.
+    """``doc_id, n_words, n_removed, rest, kept`` for every row of ``documents``.
 
-    Null texts have no words. Rows that repeat a ``doc_id`` count as one document.
+    ``rest`` is the text with only the repeated stretches cut out, ``kept`` its
+    words joined by one blank. Null texts have no words. Rows that repeat a
+    ``doc_id`` count as one document.
     """
     stretches = repeated_stretches(documents, window).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for doc_id, text, stretches in batch[["doc_id", "text", "stretches"]].itertuples(index=False):
-                words = words_of(text)
-                gone = np.zeros(len(words) + 1, np.int64)
-                for s in stretches if stretches is not None else ():
-                    if s["end"] <= len(words):
-                        gone[s["start"]] += 1
-                        gone[s["end"]] -= 1
-                gone = np.cumsum(gone)[:-1] > 0
-                left = b" ".join([w for w, g in zip(words, gone, strict=True) if not g]).decode("utf-8", "surrogatepass")
-                out.append((doc_id, len(words), int(gone.sum()), left))
-            yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"])
-
-    return documents.select("doc_id", "text").join(stretches, "doc_id", "left").mapInPandas(keep, "doc_id long, n_words long, n_removed long, kept string")
+                found = [(s["start"], s["end"]) for s in stretches] if stretches is not None else []
+                rest, n_removed = without_words(text, found) if text and found else (text or "", 0)
+                out.append((doc_id, len(words_of(text)), n_removed, rest))
+            yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "rest"])
+
+    found = documents.select("doc_id", "text").join(stretches, "doc_id", "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, rest string")
+    return found.withColumn("kept", F.array_join(F.array_remove(F.split("rest", r"[ \t-\r]+"), ""), " "))
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

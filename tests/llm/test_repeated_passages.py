@@ -66,3 +66,11 @@ def test_odd_rows(spark):
     documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, start int")
     assert found(documents) == expected(rows, 20)
     assert found(documents.limit(0)) == {}
+
+
+def test_rest_of_a_text_keeps_its_lines(spark):
+    passage = " ".join(map(str, range(30)))
+    rows = [(1, passage), (2, f"a\tb\n\n{passage}\nc  d\n{passage} {passage}\n"), (3, "e\n\tf  g ")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.rest for r in without_repeats(documents).collect()} == {1: passage, 2: "a\tb\n\n\nc  d\n\n", 3: "e\n\tf  g "}
+    assert found(documents) == expected(rows, 20)

@@ -30,9 +30,10 @@ def test_one_row_of_each_group_of_near_duplicates(run):
 
 def test_passages_are_cut_from_their_own_row_only(run):
     shared = words("s")
-    rows = [(2, f"x {shared}"), (2, words("e")), (1, shared), (None, f"{shared} y"), (None, words("f")), (4, words("g")), (4, words("g"))]
-    kept = [(2, "x"), (2, words("e")), (1, shared), (None, "y"), (None, words("f")), (4, words("g")), (4, "")]
-    assert [(i, t.strip()) for i, t in run(remove_repeated_passages, rows)] == sorted(kept, key=str)
+    rows = [(2, f"x\n\tz\n{shared}"), (2, words("e")), (1, shared), (None, f"{shared} y"), (None, words("f")), (4, words("g")), (4, words("g"))]
+    kept = [(2, "x\n\tz"), (2, words("e")), (1, shared), (None, "y"), (None, words("f")), (4, words("g")), (4, "")]
+    found = [(i, t.strip()) for i, t in run(remove_repeated_passages, rows)]
+    assert sorted(found, key=str) == sorted(kept, key=str)
 
 
 def test_mixing_drops_no_row(run):
