@@ -66,23 +66,44 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_one_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object, with nothing but blanks around it.
-
-    Spark's JSON functions stop reading after the first value. In brackets, the
-    text must be a list of one object to be valid as a whole.
+def checked_records(value: Column) -> Column:
+    """An array of one struct: the quality ``status`` of a raw payload, then its five log fields.
+
+    The payload is parsed once. Spark's JSON functions stop reading after the first
+    value, so the text is put into a list that ends with a mark of the text's own
+    hash. Only if exactly one object and then the mark come back is the text one
+    JSON object; otherwise all fields are null. A field of the wrong JSON type
+    nulls only that field.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
+    mark = F.xxhash64(decode_payload(value))
+    listed = F.concat(F.lit("["), decode_payload(value), F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
+    schema = T.ArrayType(T.StructType([*LOG_SCHEMA.fields, T.StructField("_mark", T.LongType())]))
+    parsed = F.from_json(listed, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def checked(p: Column) -> Column:
+        first = F.get(p.parsed, F.lit(0))
+        whole = F.coalesce((F.size(p.parsed) == 2) & first.isNotNull() & (F.get(p.parsed, F.lit(1))["_mark"] == p.mark), F.lit(False))
+        status = (
+            F.when(p.value.isNull() | (F.octet_length(p.value) == 0), "empty")
+            .when(~F.is_valid_utf8(p.value), "invalid_utf8")
+            .when(~whole, "not_object")
+            .when(first["message"].isNull(), "missing_message")
+            .when(first["request_time_ms"].isNull(), "bad_latency")
+            .otherwise("ok")
+        )
+        return F.struct(status.alias("status"), *[F.when(whole, first[f]).alias(f) for f in LOG_FIELDS])
+
+    return F.transform(F.array(F.struct(value.alias("value"), mark.alias("mark"), parsed.alias("parsed"))), checked)
 
 
 def parse_record(text: Column) -> Column:
-    """Struct of the five log fields parsed from JSON text (PERMISSIVE).
+    """Struct of the five log fields of a JSON text."""
+    return F.get(checked_records(text.cast("binary")), F.lit(0)).dropFields("status")
 
-    Text that is not exactly one JSON object gives null; a field of the wrong
-    JSON type nulls only that field.
-    """
-    return F.when(is_one_object(text), F.from_json(text, LOG_SCHEMA, {"mode": "PERMISSIVE"}))
+
+def with_records(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``keep``, then the ``status`` and the log fields of each message's ``value``; no row is dropped."""
+    return wire.select(*(keep or []), F.inline(checked_records(F.col("value"))))
 
 
 def parse_logs(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -91,9 +112,7 @@ def parse_logs(wire: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``keep`` lists input columns carried in front of the parsed fields
     (for example the topic position). No row is dropped.
     """
-    keep = list(keep or [])
-    rec = parse_record(decode_payload(F.col("value"))).alias("log")
-    return wire.select(*keep, rec).select(*keep, *[F.col("log." + f).alias(f) for f in LOG_FIELDS])
+    return with_records(wire, keep).select(*(keep or []), *LOG_FIELDS)
 
 
 def encode_record(cols: list[str] | None = None) -> Column:
@@ -117,16 +136,7 @@ def message_length(message: Column) -> Column:
 
 def payload_status(value: Column) -> Column:
     """Quality class of one raw payload, the first of PAYLOAD_STATUSES that applies."""
-    text = decode_payload(value)
-    rec = parse_record(text)
-    return (
-        F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
-        .when(~F.is_valid_utf8(value), F.lit("invalid_utf8"))
-        .when(~is_one_object(text), F.lit("not_object"))
-        .when(rec.getField("message").isNull(), F.lit("missing_message"))
-        .when(rec.getField("request_time_ms").isNull(), F.lit("bad_latency"))
-        .otherwise(F.lit("ok"))
-    )
+    return F.get(checked_records(value), F.lit(0))["status"]
 
 
 def event_time(ts: Column) -> Column:

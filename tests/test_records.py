@@ -21,6 +21,12 @@ PAYLOADS = [
     (b"null", "not_object"),
     (b'{"message":"x"', "not_object"),
     (b"plain text line", "not_object"),
+    (b'{"message":"x","request_time_ms":1}]', "not_object"),
+    (b'{"message":"x","request_time_ms":1}] junk', "not_object"),
+    (b'{"message":"x","request_time_ms":1}] [', "not_object"),
+    (b'{"message":"x","request_time_ms":1},{"_mark":1}] [', "not_object"),
+    (b'{"message":"x","request_time_ms":NaN}', "not_object"),
+    (b'{"message":"x","request_time_ms":1},', "not_object"),
     (b'{"message":"\xff\xfe","request_time_ms":1}', "invalid_utf8"),
     (b"", "empty"),
     (None, "empty"),
@@ -35,11 +41,17 @@ def test_status_and_parse(spark):
     assert got[1]["message"] == "42"
     assert got[2]["message"] == '{"k":1}'
     assert got[3]["message"] == "x" and got[3]["request_time_ms"] is None
-    for i in (8, 9, 10, 11, 13, 14):
-        assert all(got[i][f] is None for f in LOG_FIELDS)
+    for i, (_, status) in enumerate(PAYLOADS):
+        assert status not in ("not_object", "empty") or all(got[i][f] is None for f in LOG_FIELDS)
     assert len(got) == len(PAYLOADS)
 
 
+def test_each_payload_is_parsed_once(spark):
+    df = spark.createDataFrame(PAYLOADS, "value binary, status string")
+    plan = parse_logs(df, keep=["value"]).where("level = 'INFO'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_decode_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(b"a\xffb",), ("ü日".encode(),), (b"",), (None,)], "value binary")
     out = [r[0] for r in df.select(decode_payload(F.col("value"))).collect()]
