@@ -15,25 +15,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsieve.operators.features import (
-    NUMERIC_FEATURES,
-    ScalerModel,
-    TextModel,
-    feature_array,
-    fit_scaler_and_count,
-    fit_text,
-    fitted_rows,
-)
-from logsieve.functions.records import message_length
-from logsieve.functions.text import tokenize
-from logsieve.operators.forest import Forest, ForestScorer, InputEncoder, draw_samples, grow_trees, with_row_refs
+from logsieve.functions.text import TERM_PATTERN
+from logsieve.operators.features import LOG_NUMBERS, ScalerModel, TextModel, fit_scaler_and_count, fit_text, fitted_rows
+from logsieve.operators.forest import NODE_SCHEMA, Forest, ForestScorer, InputEncoder, counted_rows, draw_samples, grow_trees
 from logsieve.operators.quantile import approx_quantile, exact_quantile
-from logsieve.sources.storage import shared_dir
 
 PARAM_SCHEMA = T.StructType(
     [
@@ -45,9 +34,20 @@ PARAM_SCHEMA = T.StructType(
 )
 
 
+def predicted(raw: str, cut: float, report: bool = False) -> str:
+    """SQL for the flag and score of a raw score, which is given as SQL too."""
+    flag = f"if({raw} < {cut!r}D, -1, 1)" if report else f"if({raw} < {cut!r}D, 1, 0)"
+    return f"named_struct('is_anomaly', {flag}, 'anomaly_score', cast(coalesce({raw} - {cut!r}D, 0) as {'double' if report else 'float'}))"
+
+
 @dataclass
 class DetectorModel:
-    """Fitted detector state; small and free of executable code."""
+    """Fitted detector state; small and free of executable code.
+
+    ``message`` is the SQL expression of the text that is read, or None without
+    text features; ``numbers`` has the name and the SQL expression of each numeric
+    feature.
+    """
 
     text: TextModel | None
     scaler: ScalerModel
@@ -57,6 +57,8 @@ class DetectorModel:
     contamination: float
     seed: int
     n_fitted: int
+    message: str | None = "message"
+    numbers: dict[str, str] = field(default_factory=lambda: dict(LOG_NUMBERS))
     _scorers: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
@@ -74,48 +76,44 @@ class DetectorModel:
             self._scorers[key] = ForestScorer(spark, self.forest, self.encoder(spark))
         return self._scorers[key]
 
-    def inputs(self, message: str = "message", latency: str = "request_time_ms") -> tuple[Column, Column, Column]:
-        """(terms, latency, length) columns the Arrow UDFs build the model input from."""
-        return _inputs(self.text, message, latency)
+    def inputs(self, **replaced: float) -> tuple[Column, Column]:
+        """Columns of terms and of numeric features that the Arrow UDFs read; ``replaced`` sets features to a value."""
+        terms, numbers = _inputs(self.message if self.text else None, self.numbers | {name: f"{value!r}D" for name, value in replaced.items()})
+        return F.expr(terms), F.expr(numbers)
 
-    def features(self, message: str = "message", latency: str = "request_time_ms") -> Column:
-        """array<double> model input; null when the message or the latency is null."""
-        valid = F.col(message).isNotNull() & F.col(latency).isNotNull()
-        return F.when(valid, feature_array(self.text, self.scaler, message, latency))
+    def features(self, spark: SparkSession) -> Column:
+        """array<double> model input: text weights, then z-scores; null when the message or a number is null."""
+        return self.encoder(spark).features(*self.inputs())
 
-    def with_raw_score(self, df: DataFrame, message: str = "message", latency: str = "request_time_ms", out: str = "raw_score") -> DataFrame:
+    def with_raw_score(self, df: DataFrame, out: str = "raw_score") -> DataFrame:
         """Add the raw isolation score (null for rows lacking an input)."""
-        scorer = self.scorer(df.sparkSession)
-        valid = F.col(message).isNotNull() & F.col(latency).isNotNull()
-        return df.withColumn(out, scorer.raw_score(*self.inputs(message, latency), valid))
-
-    def score(
-        self,
-        df: DataFrame,
-        message: str = "message",
-        latency: str = "request_time_ms",
-        offset: float | None = None,
-        report: bool = False,
-    ) -> DataFrame:
+        return df.withColumn(out, self.scorer(df.sparkSession).raw_score(*self.inputs()))
+
+    def score(self, df: DataFrame, offset: float | None = None, report: bool = False) -> DataFrame:
         """Add ``is_anomaly`` and ``anomaly_score``; keeps every input row and column.
 
         anomaly_score = raw score - cut, so negative means anomalous. The flag
         is 1 for anomalies and 0 otherwise, or -1 / +1 when ``report`` is set.
-        Rows lacking the message or the latency get the default (0 or +1, 0.0)
+        Rows lacking the message or a number get the default (0 or +1, 0.0)
         instead of failing the job.
+
+        Both columns come out of one generator, so a filter on them does not
+        score any row again, while filters on other columns still reach the scan.
+        """
+        prediction = predicted("_raw_score", self.offset if offset is None else offset, report)
+        return self.with_raw_score(df, "_raw_score").select(*[df[c] for c in df.columns], F.inline(F.array(F.expr(prediction))))
+
+    def register(self, spark: SparkSession, name: str = "detect", arguments: str = "message STRING, request_time_ms DOUBLE") -> None:
+        """Offer the detector to SQL statements as a function that gives ``is_anomaly`` and ``anomaly_score`` as a struct.
+
+        ``arguments`` declares the columns that the detector's features are made of.
+        The function takes any expressions of these types. To filter on its result
+        without scoring rows twice, select it as ``found`` in a subquery and read it by
+        ``LATERAL VIEW inline(array(found)) scores``.
         """
-        cut = self.offset if offset is None else offset
-        cols = df.columns
-        scored = self.with_raw_score(df, message, latency, "_raw")
-        signed = F.col("_raw") - F.lit(cut)
-        ok = F.col("_raw").isNotNull()
-        if report:
-            flag = F.when(ok & (signed < 0), F.lit(-1)).otherwise(F.lit(1))
-            value = F.when(ok, signed).otherwise(F.lit(0.0))
-        else:
-            flag = F.when(ok & (signed < 0), F.lit(1)).otherwise(F.lit(0))
-            value = F.when(ok, signed).otherwise(F.lit(0.0)).cast("float")
-        return scored.select(*[F.col(c) for c in cols], flag.alias("is_anomaly"), value.alias("anomaly_score"))
+        spark.udf.register(f"{name}_raw_score", self.scorer(spark).raw_udf)
+        raw = f"{name}_raw_score({', '.join(_inputs(self.message if self.text else None, self.numbers))})"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS STRUCT<is_anomaly: INT, anomaly_score: FLOAT> RETURN {predicted(raw, self.offset)}")
 
     # --- persistence ------------------------------------------------------
 
@@ -130,6 +128,7 @@ class DetectorModel:
         for i, name in enumerate(self.scaler.names):
             rows.append(("mean", name, i, float(self.scaler.means[i])))
             rows.append(("scale", name, i, float(self.scaler.scales[i])))
+        rows += [("input", expression, i, None) for i, expression in enumerate([self.message or "", *self.numbers.values()])]
         rows.append(("offset", "offset", None, float(self.offset)))
         rows.append(("trees", "trees", None, float(self.forest.num_trees)))
         rows.append(("setting", "psi", None, float(self.forest.psi)))
@@ -141,16 +140,12 @@ class DetectorModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the detector to ``path`` as two Parquet tables, replacing an older one."""
-        from logsieve.operators.forest import NODE_SCHEMA
-
         spark.createDataFrame(self.param_rows(), PARAM_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
         spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DetectorModel":
         params = spark.read.schema(PARAM_SCHEMA).parquet(f"{path}/params").collect()
-        from logsieve.operators.forest import NODE_SCHEMA
-
         nodes = [tuple(r) for r in spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes").collect()]
         by = {}
         for r in params:
@@ -171,6 +166,7 @@ class DetectorModel:
         means = sorted(by["mean"], key=lambda r: r["position"])
         scales = {r["name"]: r["value"] for r in by["scale"]}
         scaler = ScalerModel([r["name"] for r in means], [float(r["value"]) for r in means], [float(scales[r["name"]]) for r in means])
+        message, *numbers = [r["name"] for r in sorted(by["input"], key=lambda r: r["position"])]
         psi = int(setting["psi"])
         node_rows = [dict(zip(["tree_id", "node_id", "depth", "feature", "threshold", "size"], n)) for n in nodes]
         return cls(
@@ -182,12 +178,15 @@ class DetectorModel:
             contamination=float(setting["contamination"]),
             seed=int(setting["seed"]),
             n_fitted=int(setting["n_fitted"]),
+            message=message or None,
+            numbers=dict(zip(scaler.names, numbers, strict=True)),
         )
 
 
-def _inputs(text: TextModel | None, message: str, latency: str) -> tuple[Column, Column, Column]:
-    terms = tokenize(F.col(message)) if text else F.array().cast("array<string>")
-    return terms, F.col(latency), message_length(F.col(message))
+def _inputs(message: str | None, numbers: dict[str, str]) -> tuple[str, str]:
+    """SQL for the terms of a message, null if it is null, and for the array of numeric features."""
+    terms = f"regexp_extract_all(lower({message}), r'{TERM_PATTERN}', 0)" if message else "cast(array() as array<string>)"
+    return terms, f"array({', '.join(f'cast({e} as double)' for e in numbers.values())})"
 
 
 def _encoder(cache: dict, spark: SparkSession, text: TextModel | None, scaler: ScalerModel) -> InputEncoder:
@@ -199,81 +198,58 @@ def _encoder(cache: dict, spark: SparkSession, text: TextModel | None, scaler: S
     return cache[key]
 
 
-@dataclass
-class FitState:
-    """Intermediate tables of a fit, kept for reports over the fitted rows."""
-
-    model: DetectorModel
-    refs: DataFrame  # row_ref plus the fitted input columns
-    sample: DataFrame  # tree_id, row_ref
-    node_table: DataFrame  # the grown trees
-
-
-def fit_detector_state(
+def fit_detector(
     df: DataFrame,
     *,
-    text: bool = True,
+    message: str | None = "message",
+    numbers: dict[str, str] | None = None,
     max_features: int = 100,
     num_trees: int = 100,
     max_samples: int = 256,
     contamination: float = 0.2,
     seed: int = 42,
-    id_col: str | None = None,
-    message: str = "message",
-    latency: str = "request_time_ms",
     relative_error: float | None = None,
-) -> FitState:
-    """Fit every stage of the detector on the rows of ``df`` with both inputs known.
+) -> DetectorModel:
+    """Fit every stage of the detector on the rows of ``df`` whose inputs are all known.
+
+    ``message`` is the column or SQL expression of the text, None for a detector
+    without text features. ``numbers`` names the numeric features and gives their SQL
+    expressions; without it they are latency and message length. With
+    ``relative_error`` the cut is an approximate quantile within that rank error
+    instead of the exact interpolated one.
 
-    ``id_col`` names a unique row id to sample by; without it rows are told
-    apart by their content and their rank among equal rows. With
-    ``relative_error`` the cut is an approximate quantile within that rank
-    error instead of the exact interpolated one.
+    The table is read a few times and never stored or sorted; cache it before if
+    it is expensive to compute.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    content = [c for c in df.columns if c != id_col] if id_col is None else None
-    fitted = fitted_rows(df, message, latency)
-    if id_col is not None:
-        refs = fitted.select(F.col(id_col).cast("long").alias("row_ref"), message, latency).persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        refs = with_row_refs(fitted, content).select("row_ref", message, latency).checkpoint(eager=True)
-    scaler, n = fit_scaler_and_count(refs, message, latency)
+    spark, numbers = df.sparkSession, dict(LOG_NUMBERS if numbers is None else numbers)
+    fitted = fitted_rows(df, message, numbers)
+    scaler, n = fit_scaler_and_count(fitted, numbers)
     if n < 2:
-        raise ValueError(f"a detector needs at least two rows with a message and a latency, got {n}")
-    text_model = None
-    if text:
-        text_model = fit_text(refs, max_features, message, n_docs=n)
-        if not text_model.terms:
+        raise ValueError(f"a detector needs at least two rows with all inputs, got {n}")
+    text = None
+    if message:
+        text = fit_text(fitted.select(F.expr(message).alias("message")), max_features, n_docs=n)
+        if not text.terms:
             raise ValueError("empty vocabulary: no training message has a term")
     cache: dict = {}
-    encoder = _encoder(cache, spark, text_model, scaler)
-    feats = encoder.features(*_inputs(text_model, message, latency))
-    sample = draw_samples(refs, n, num_trees, max_samples, seed)
+    content = training_content(message, numbers)
+    sample = draw_samples(counted_rows(fitted, content), n, num_trees, max_samples, seed)
+    # The sample holds at most num_trees * psi rows whatever the table size, so
+    # broadcasting it is bounded. Of equal rows, one is enough.
+    inputs = [F.expr(e) for e in _inputs(message, numbers)]
+    rows = fitted.select(F.xxhash64(*content).alias("content"), inputs[0].alias("terms"), inputs[1].alias("numbers"))
+    sampled = rows.join(F.broadcast(sample.select("content").distinct()), "content", "left_semi").groupBy("content").agg(F.any_value("terms").alias("terms"), F.any_value("numbers").alias("numbers"))
+    features = _encoder(cache, spark, text, scaler).features(F.col("terms"), F.col("numbers")).alias("features")
     psi = min(max_samples, n)
-    # The sample holds at most num_trees * psi rows whatever the table size,
-    # so broadcasting it is bounded; features are computed after the join,
-    # for the sampled rows only.
-    sampled = refs.join(F.broadcast(sample), "row_ref").select("tree_id", feats.alias("features"))
-    node_table = grow_trees(sampled, psi, seed)
-    grown = node_table.collect()
-    nodes = sorted(tuple(r) for r in grown)
+    grown = grow_trees(sample.join(sampled.select("content", features), "content").select("tree_id", "features"), psi, seed).collect()
+    sample.unpersist()
     forest = Forest.from_nodes([r.asDict() for r in grown], psi)
-    model = DetectorModel(text_model, scaler, forest, nodes, 0.0, contamination, seed, n, cache)
-    raw = model.with_raw_score(refs, message, latency, "raw")
-    if relative_error is None:
-        model.offset = exact_quantile(raw, "raw", contamination, n=n)
-    else:
-        model.offset = approx_quantile(raw, "raw", contamination, relative_error)
-    return FitState(model, refs, sample, node_table)
-
-
-def fit_detector(df: DataFrame, **kwargs) -> DetectorModel:
-    """Fit the detector (see ``fit_detector_state``) and return the model."""
-    state = fit_detector_state(df, **kwargs)
-    state.sample.unpersist()
-    state.refs.unpersist()
-    return state.model
+    model = DetectorModel(text, scaler, forest, sorted(tuple(r) for r in grown), 0.0, contamination, seed, n, message, numbers, cache)
+    raw = model.with_raw_score(fitted, "raw")
+    model.offset = exact_quantile(raw, "raw", contamination) if relative_error is None else approx_quantile(raw, "raw", contamination, relative_error)
+    return model
 
 
-__all__ = ["DetectorModel", "FitState", "fit_detector", "fit_detector_state", "NUMERIC_FEATURES"]
+def training_content(message: str | None = "message", numbers: dict[str, str] = LOG_NUMBERS) -> list[Column]:
+    """What tells training rows apart: rows with the same inputs are equal to a detector."""
+    return [F.expr(e) for e in ([message] if message else []) + list(numbers.values())]

@@ -11,20 +11,23 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from logsieve.functions.records import message_length
 from logsieve.functions.text import tokenize
 
-# Names of the two numeric features, in the order they follow the text weights.
-NUMERIC_FEATURES = ["request_time_ms", "message_length"]
+#: The numeric features of log records: name and SQL expression, in the order they follow the text weights.
+LOG_NUMBERS = {"request_time_ms": "request_time_ms", "message_length": "length(message)"}
 
 
-def fitted_rows(df: DataFrame, message: str = "message", latency: str = "request_time_ms") -> DataFrame:
-    """Rows a detector fits on: both the message and the latency are known."""
-    return df.filter(F.col(message).isNotNull() & F.col(latency).isNotNull())
+def fitted_rows(df: DataFrame, message: str | None = "message", numbers: dict[str, str] = LOG_NUMBERS) -> DataFrame:
+    """Rows that a detector fits on: the message, if it is used, and all numeric features are known."""
+    known = [F.expr(e).isNotNull() for e in ([message] if message else []) + list(numbers.values())]
+    return df.where(reduce(and_, known))
 
 
 def term_counts(df: DataFrame, text: str = "message") -> DataFrame:
@@ -106,34 +109,6 @@ class TextModel:
     idf: list[float]
     n_docs: int
 
-    def weights(self, text: Column) -> Column:
-        """Unit-length TF-IDF weights of a text over the vocabulary, as array<double>.
-
-        Unknown terms add nothing; a text without vocabulary terms (or a null
-        text) gives all zeros.
-        """
-        size = len(self.terms)
-        if size == 0:
-            return F.array().cast("array<double>")
-        index = F.create_map(*[x for i, t in enumerate(self.terms) for x in (F.lit(t), F.lit(i))])
-        idf = F.array(*[F.lit(float(v)) for v in self.idf])
-        known = F.filter(F.transform(tokenize(text), lambda t: F.element_at(index, t)), lambda i: i.isNotNull())
-        # Lambda bodies only read their own variables: an outer expression
-        # inside a lambda is evaluated again for every element, and a nested
-        # lambda reading an outer lambda's variable keeps Spark from
-        # extracting a Python UDF that consumes the result. The known-term
-        # indices are therefore computed once and handed to each position as
-        # an argument; occurrences of term i = size(known) - size(known without i).
-        positions = F.sequence(F.lit(0), F.lit(size - 1))
-        counts = F.zip_with(
-            positions,
-            F.array_repeat(known, size),
-            lambda i, k: (F.size(k) - F.size(F.array_remove(k, i))).cast("double"),
-        )
-        raw = F.zip_with(counts, idf, lambda c, w: c * w)
-        norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
-        return F.zip_with(raw, F.array_repeat(norm, size), lambda x, n: F.when(n > 0, x / n).otherwise(x))
-
     def held_weights(self, df: DataFrame, key: str, text: str = "message") -> DataFrame:
         """(key, term, weight): the weights that are not 0, a row for each vocabulary term that a text holds.
 
@@ -177,35 +152,28 @@ class ScalerModel:
         return (value.cast("double") - F.lit(self.means[i])) / F.lit(self.scales[i])
 
 
-def numeric_inputs(message: str = "message", latency: str = "request_time_ms") -> dict[str, Column]:
-    """Column expressions of the numeric features, by name."""
-    return {"request_time_ms": F.col(latency), "message_length": message_length(F.col(message))}
-
-
-def fit_scaler_and_count(df: DataFrame, message: str = "message", latency: str = "request_time_ms") -> tuple[ScalerModel, int]:
-    """Scaling statistics of latency and message length, plus the row count, in one pass.
+def fit_scaler_and_count(df: DataFrame, numbers: dict[str, str] = LOG_NUMBERS) -> tuple[ScalerModel, int]:
+    """Scaling statistics of the numeric features, plus the row count, in one pass.
 
-    Both inputs are whole numbers, so their sums are exact and do not depend on
-    how the rows are partitioned.
+    Whole numbers have exact sums, which do not depend on how the rows are
+    partitioned; for fractions the last digits of the statistics may.
     """
-    inputs = numeric_inputs(message, latency)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for name in NUMERIC_FEATURES:
-        x = inputs[name].cast("decimal(19,0)")
-        aggs += [F.count(x).alias(f"{name}_n"), F.sum(x).alias(f"{name}_sum"), F.sum((x * x).cast("decimal(38,0)")).alias(f"{name}_squares")]
-    row = df.agg(*aggs).first()
+    rows = df.select(*[F.expr(e).alias(name) for name, e in numbers.items()])
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for name in numbers:
+        if isinstance(rows.schema[name].dataType, T.IntegralType):
+            x = F.col(name).cast("decimal(19,0)")
+            aggs.append(F.struct(F.count(x).alias("n"), F.sum(x).alias("sum"), F.sum((x * x).cast("decimal(38,0)")).alias("squares")).alias(name))
+        else:
+            x = F.col(name).cast("double")
+            aggs.append(F.struct(F.avg(x).alias("mean"), F.stddev_pop(x).alias("deviation")).alias(name))
+    row = rows.agg(*aggs).first()
     means, scales = [], []
-    for name in NUMERIC_FEATURES:
-        n, total, squares = (int(row[f"{name}_{part}"] or 0) for part in ("n", "sum", "squares"))
-        means.append(total / n if n else 0.0)
-        scales.append(math.sqrt((n * squares - total * total) / (n * n)) if n * squares > total * total else 1.0)
-    return ScalerModel(list(NUMERIC_FEATURES), means, scales), int(row["n"])
-
-
-def feature_array(text_model: TextModel | None, scaler: ScalerModel, message: str = "message", latency: str = "request_time_ms") -> Column:
-    """The model input as array<double>: text weights, then the two z-scores."""
-    inputs = numeric_inputs(message, latency)
-    numeric = F.array(*[scaler.zscore(n, inputs[n]) for n in scaler.names])
-    if text_model is None:
-        return numeric
-    return F.concat(text_model.weights(F.col(message)), numeric)
+    for name in numbers:
+        found = row[name].asDict()
+        if "squares" in found:
+            n, total, squares = (int(found[part] or 0) for part in ("n", "sum", "squares"))
+            found = {"mean": total / n if n else 0.0, "deviation": math.sqrt(n * squares - total * total) / n if n else 0.0}
+        means.append(found["mean"] or 0.0)
+        scales.append(found["deviation"] or 1.0)
+    return ScalerModel(list(numbers), means, scales), int(row["_n"])

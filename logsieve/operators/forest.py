@@ -1,9 +1,9 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) as Spark jobs.
 
-* Sampling draws each tree's rows with a keyed hash of (seed, tree, row_ref),
-  so the draw depends only on the rows, never on partitioning or order. A
-  Bernoulli pre-filter keeps the work to one pass over the table; the exact
-  bottom-psi selection then runs on about ``num_trees * psi`` candidates.
+* Sampling counts equal rows first, then draws each tree's rows with a hash
+  keyed by seed, tree and content, so the draw depends only on the rows, never on
+  partitioning or order. Only rows below a cut are emitted, about
+  ``num_trees * psi``, from which the lowest psi of each tree are kept.
 * Growing joins the bounded sample to the features (broadcast of the sample)
   and grows one tree per group with ``applyInPandas``.
 * Scoring ships the node arrays once per executor as a broadcast variable
@@ -17,6 +17,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +36,6 @@ NODE_SCHEMA = T.StructType(
     ]
 )
 
-_MASK53 = (1 << 53) - 1
-
 
 def average_path(m: int) -> float:
     """c(m): average path length of an unsuccessful search in a tree of m rows."""
@@ -52,71 +51,71 @@ def depth_limit(psi: int) -> int:
     return int(math.ceil(math.log2(max(psi, 2))))
 
 
-def unit_hash(*cols: Column) -> Column:
-    """A uniform number in [0, 1) from a 64-bit hash of the columns."""
-    return (F.xxhash64(*cols).bitwiseAND(F.lit(_MASK53))).cast("double") / F.lit(float(1 << 53))
+def counted_rows(df: DataFrame, content: list[Column]) -> DataFrame:
+    """``content, copies``: a 64-bit hash of each distinct row and how many rows are equal to it.
+
+    Equal rows are counted before the shuffle, so one that fills a third of the
+    table costs no more than any other.
+    """
+    return df.groupBy(F.xxhash64(*content).alias("content")).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def with_row_refs(df: DataFrame, content: list[str], ref: str = "row_ref") -> DataFrame:
-    """Add a 64-bit row reference made of the row's content and its rank among equal rows.
+def _drawer(num_trees: int, seed: int, cut: float):
+    """mapInPandas function: for each tree, the copies of each content whose random number lies below ``cut``.
 
-    Equal rows must stay distinct for sampling without replacement, yet the
-    reference may not depend on partitioning. Ranks are counted inside
-    (content, input partition) groups and offset by the sizes of the earlier
-    partitions' groups, so a content value that fills a third of the table is
-    still ranked by many tasks. Equal rows are interchangeable, so which of
-    them gets which rank does not matter.
+    The numbers of ``m`` equal rows are drawn in ascending order: after a number x,
+    the next of the k rows left is ``1 - (1 - x) (1 - u) ** (1 / k)`` for a uniform u.
+    So a row with many copies takes as many steps as it gives samples.
     """
-    base = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in content])).withColumn("_s", F.spark_partition_id())
-    ranked = base.withColumn("_r", F.row_number().over(Window.partitionBy("_h", "_s").orderBy("_h")) - 1)
-    offsets = (
-        base.groupBy("_h", "_s")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_off",
-            F.coalesce(
-                F.sum("_n").over(Window.partitionBy("_h").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .drop("_n")
-    )
-    return (
-        ranked.join(offsets, ["_h", "_s"])
-        .withColumn(ref, F.xxhash64(F.col("_h"), F.col("_off") + F.col("_r")))
-        .drop("_h", "_s", "_r", "_off")
-    )
-
-
-def draw_samples(refs: DataFrame, n: int, num_trees: int = 100, max_samples: int = 256, seed: int = 42, ref: str = "row_ref") -> DataFrame:
-    """(tree_id, row_ref): psi = min(max_samples, n) distinct rows per tree.
-
-    Each tree keeps the psi rows with the lowest hash u(seed, tree, row_ref),
-    a uniform draw without replacement, independent between trees. Rows
-    whose hash is above a cut that leaves a wide margin over psi are dropped
-    before anything is exploded; if any tree still has fewer than psi
-    candidates the draw is repeated with twice the cut, so it is always exact.
+
+    def draw(batches):
+        import numpy as np
+        import pandas as pd
+
+        def uniform(keys, *salts):
+            """Uniform numbers in [0, 1) from 64-bit keys (the finishing steps of SplitMix64)."""
+            with np.errstate(over="ignore"):
+                for salt in salts:
+                    keys = keys + np.uint64(0x9E3779B97F4A7C15) * np.uint64((salt + 1) % (1 << 64))
+                    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+                    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+                    keys ^= keys >> np.uint64(31)
+            return (keys >> np.uint64(11)) / float(1 << 53)
+
+        for batch in batches:
+            content, copies = batch["content"].to_numpy(), batch["copies"].to_numpy()
+            keys = content.astype(np.uint64)
+            for tree in range(num_trees):
+                rows, x, step = np.arange(len(batch)), np.zeros(len(batch)), 0
+                while rows.size:
+                    x = 1 - (1 - x) * (1 - uniform(keys[rows], seed, tree, step)) ** (1 / (copies[rows] - step))
+                    rows, x = rows[x < cut], x[x < cut]
+                    if rows.size:
+                        # Any copy will do; starting at a random one makes all equally likely.
+                        first = (uniform(keys[rows], seed, tree, -1) * copies[rows]).astype(np.int64)
+                        yield pd.DataFrame({"tree_id": np.int32(tree), "content": content[rows], "copy": (first + step) % copies[rows], "x": x})
+                    step += 1
+                    more = copies[rows] > step
+                    rows, x = rows[more], x[more]
+
+    return draw
+
+
+def draw_samples(counted: DataFrame, n: int, num_trees: int = 100, max_samples: int = 256, seed: int = 42) -> DataFrame:
+    """``tree_id, content, copy``: psi = min(max_samples, n) different rows per tree, of the n that ``counted`` stands for.
+
+    Each tree keeps the psi rows with the lowest random numbers, a uniform draw
+    without replacement, independent between trees. Numbers above a cut that
+    leaves a wide margin over psi are never made; if any tree still has fewer than
+    psi candidates, the draw is repeated with twice the cut, so it is always exact.
     """
     psi = min(max_samples, n)
-    margin = psi + 12.0 * math.sqrt(psi) + 32.0
-    cut = 1.0 if n <= 0 else min(1.0, margin / n)
-
-    def candidates(p: float) -> DataFrame:
-        trees = F.sequence(F.lit(0), F.lit(num_trees - 1))
-        r = F.col("row_ref")
-        chosen = trees if p >= 1.0 else F.filter(trees, lambda t: unit_hash(F.lit(seed), F.lit("sample"), t, r) < F.lit(p))
-        return (
-            refs.select(r.alias("row_ref"))
-            .select("row_ref", F.explode(chosen).alias("tree_id"))
-            .withColumn("u", unit_hash(F.lit(seed), F.lit("sample"), F.col("tree_id"), F.col("row_ref")))
-            .withColumn("_k", F.row_number().over(Window.partitionBy("tree_id").orderBy("u", "row_ref")))
-            .filter(F.col("_k") <= psi)
-            .select(F.col("tree_id").cast("int").alias("tree_id"), "row_ref")
-        )
-
+    cut = min(1.0, (psi + 12.0 * math.sqrt(psi) + 32.0) / max(n, 1))
+    lowest = Window.partitionBy("tree_id").orderBy("x", "content", "copy")
     while True:
-        sample = candidates(cut).persist(StorageLevel.MEMORY_AND_DISK)
-        if cut >= 1.0 or sample.groupBy("tree_id").count().where(F.col("count") >= psi).count() == num_trees:
+        drawn = counted.mapInPandas(_drawer(num_trees, seed, cut), "tree_id int, content long, copy long, x double")
+        sample = drawn.withColumn("_k", F.row_number().over(lowest)).where(F.col("_k") <= psi).select("tree_id", "content", "copy").persist(StorageLevel.MEMORY_AND_DISK)
+        if cut >= 1.0 or sample.count() == psi * num_trees:
             return sample
         sample.unpersist()
         cut = min(1.0, 2 * cut)
@@ -211,10 +210,10 @@ class Forest:
 
 
 def _kernels():
-    """The NumPy kernels of the Arrow UDFs, built inside a function so that
+    """The NumPy functions behind the Arrow UDFs, built inside a function so that
     they travel to Python workers by value, with no import of this package."""
 
-    import numpy as np
+    import pyarrow.compute as pc
 
     def _walk(x, feat, thr, leaf, limit):
         rows = np.arange(x.shape[0])
@@ -232,22 +231,15 @@ def _kernels():
             out[:, t] = leaf[t][node]
         return out
 
+    def _encode(spec, tokens, numbers):
+        """Model input rows from Arrow arrays of terms and numeric features, and which rows are complete.
 
-    def _encode(spec, tokens, latency, length):
-        """Model input rows (float32) from Arrow arrays of terms, latency and length.
-
-        The same arithmetic as the column expressions of ``features``: counts of
-        vocabulary terms times idf, divided by the row's L2 norm, then the two
-        z-scores. The vocabulary lookup is one hash lookup per term over the
-        whole batch (``index_in``) and the counting one ``bincount``.
+        Counts of vocabulary terms times idf, divided by the row's L2 norm, then the
+        z-scores. The vocabulary lookup is one hash lookup per term over the whole
+        batch (``index_in``) and the counting one ``bincount``.
         """
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         vocab, idf, means, scales = spec
-        m = len(latency)
-        size = len(vocab)
+        m, size = len(numbers), len(vocab)
         parts = []
         if size:
             flat = pc.list_flatten(tokens)
@@ -258,92 +250,68 @@ def _kernels():
             counts = np.bincount(row[known] * size + idx[known], minlength=m * size).reshape(m, size).astype(np.float64)
             weights = counts * idf
             norm = np.sqrt((weights * weights).sum(axis=1))
-            weights = np.where(norm[:, None] > 0, weights / np.where(norm > 0, norm, 1.0)[:, None], weights)
-            parts.append(weights)
-        for i, col in enumerate((latency, length)):
-            x = pc.fill_null(pc.cast(col, pa.float64()), 0.0).to_numpy(zero_copy_only=False)
-            parts.append(((x - means[i]) / scales[i])[:, None])
-        return np.hstack(parts).astype(np.float32)
-
-    return _walk, _encode
-
-
-_walk, _encode = _kernels()
+            parts.append(np.where(norm[:, None] > 0, weights / np.where(norm > 0, norm, 1.0)[:, None], weights))
+        values = pc.list_flatten(numbers).to_numpy(zero_copy_only=False).astype(np.float64).reshape(m, len(means))
+        complete = ~np.isnan(values).any(axis=1) & pc.is_valid(tokens).to_numpy(zero_copy_only=False)
+        parts.append((np.nan_to_num(values) - np.array(means)) / np.array(scales))
+        return np.hstack(parts), complete
 
+    def _as_lists(values: np.ndarray, complete: np.ndarray):
+        m, width = values.shape
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, (m + 1) * width, width, dtype=np.int32)), pa.array(values.reshape(-1)), mask=pa.array(~complete))
 
-def _input_udf(bc_spec):
-    """Arrow UDF body: model input arrays from terms, latency and length."""
+    return _walk, _encode, _as_lists
 
-    _, encode = _kernels()
 
-    def features(tokens, latency, length):
-        import numpy as np
-        import pyarrow as pa
-
-        x = encode(bc_spec.value, tokens, latency, length)
-        m, width = x.shape
-        offsets = np.arange(0, (m + 1) * width, width, dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(x.reshape(-1)))
-
-    return features
-
-
-def _scorer(bc, bc_spec, per_tree: bool):
-    """Arrow UDF body: terms, latency and length in, raw scores (or path lengths) out."""
-
-    walk, encode = _kernels()
-
-    def score(tokens, latency, length, valid):
-        import numpy as np
-        import pyarrow as pa
-
-        feat, thr, leaf, limit, c_psi = bc.value
-        x = encode(bc_spec.value, tokens, latency, length)
-        h = walk(x, feat, thr, leaf, limit)
-        m = x.shape[0]
-        mask = ~valid.fill_null(False).to_numpy(zero_copy_only=False)
-        if per_tree:
-            trees = h.shape[1]
-            offsets = np.arange(0, (m + 1) * trees, trees, dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(h.reshape(-1)), mask=pa.array(mask))
-        return pa.array(-np.power(2.0, -h.mean(axis=1) / c_psi), mask=mask)
-
-    return score
+_walk, _encode, _as_lists = _kernels()
 
 
 class InputEncoder:
     """Builds the model input inside Arrow UDFs from a broadcast vocabulary and scaling."""
 
     def __init__(self, spark, terms: list[str], idf: list[float], means: list[float], scales: list[float]):
-        self.width = len(terms) + len(means)
         spec = (list(terms), np.asarray(idf, dtype=np.float64), [float(v) for v in means], [float(v) for v in scales])
-        self.bc = spark.sparkContext.broadcast(spec)
-        self._features = F.arrow_udf(_input_udf(self.bc), T.ArrayType(T.FloatType()))
+        self.bc = shared = spark.sparkContext.broadcast(spec)
+
+        def features(tokens, numbers):
+            return _as_lists(*_encode(shared.value, tokens, numbers))
+
+        self._features = F.arrow_udf(features, T.ArrayType(T.DoubleType()))
 
-    def features(self, tokens: Column, latency: Column, length: Column) -> Column:
-        """array<float> model input of each row (nulls in the inputs are read as 0)."""
-        return self._features(tokens, latency.cast("double"), length.cast("double"))
+    def features(self, tokens: Column, numbers: Column) -> Column:
+        """array<double> model input of each row; null where the terms or a number are."""
+        return self._features(tokens, numbers)
 
 
 class ForestScorer:
-    """Column functions scoring log inputs with a broadcast forest and encoder."""
+    """Column functions scoring terms and numeric features with a broadcast forest and encoder."""
 
     def __init__(self, spark, forest: Forest, encoder: InputEncoder):
-        self.forest = forest
-        self.encoder = encoder
-        c_psi = average_path(forest.psi)
-        self._bc = spark.sparkContext.broadcast((forest.feature, forest.threshold, forest.leaf_value, forest.limit, c_psi))
-        self._raw = F.arrow_udf(_scorer(self._bc, encoder.bc, False), T.DoubleType())
-        self._paths = F.arrow_udf(_scorer(self._bc, encoder.bc, True), T.ArrayType(T.DoubleType()))
+        spec = encoder.bc
+        shared = spark.sparkContext.broadcast((forest.feature, forest.threshold, forest.leaf_value, forest.limit, average_path(forest.psi)))
+
+        def walked(tokens, numbers):
+            x, complete = _encode(spec.value, tokens, numbers)
+            return _walk(x.astype(np.float32), *shared.value[:4]), complete
+
+        def raw(tokens, numbers):
+            lengths, complete = walked(tokens, numbers)
+            return pa.array(-np.power(2.0, -lengths.mean(axis=1) / shared.value[4]), mask=~complete)
+
+        def paths(tokens, numbers):
+            return _as_lists(*walked(tokens, numbers))
+
+        self.raw_udf = F.arrow_udf(raw, T.DoubleType())
+        self._paths = F.arrow_udf(paths, T.ArrayType(T.DoubleType()))
 
-    def raw_score(self, tokens: Column, latency: Column, length: Column, valid: Column) -> Column:
-        """-2^(-mean path / c(psi)) of each row, null where ``valid`` is not true.
+    def raw_score(self, tokens: Column, numbers: Column) -> Column:
+        """-2^(-mean path / c(psi)) of each row, null where the terms or a number are.
 
         Use it as a top-level projection, not inside a conditional, so that
         Spark runs it as one Arrow evaluation node.
         """
-        return self._raw(tokens, latency.cast("double"), length.cast("double"), valid)
+        return self.raw_udf(tokens, numbers)
 
-    def path_lengths(self, tokens: Column, latency: Column, length: Column, valid: Column) -> Column:
-        """array<double> of one path length per tree, null where ``valid`` is not true."""
-        return self._paths(tokens, latency.cast("double"), length.cast("double"), valid)
+    def path_lengths(self, tokens: Column, numbers: Column) -> Column:
+        """array<double> of one path length per tree, null where the terms or a number are."""
+        return self._paths(tokens, numbers)

@@ -1,10 +1,11 @@
 """Exact quantiles of a numeric column without one task holding every value.
 
 Spark's ``percentile`` is exact but keeps every distinct value of the column
-in a single aggregation buffer. Here the distinct values are first counted
-with a partial aggregation, then the range that holds the wanted order
-statistic is narrowed with fixed-size histograms (at most ``bins`` rows reach
-the driver per pass) until it holds few enough distinct values to collect.
+in a single aggregation buffer. Here a mergeable sketch first tells a narrow band
+that holds the wanted order statistic, and only values in that band are shuffled.
+If they are still many, the band is narrowed with fixed-size histograms (at most
+``bins`` rows reach the driver per pass) until it holds few enough distinct values
+to collect.
 """
 
 from __future__ import annotations
@@ -44,32 +45,37 @@ def _order_stat(values: DataFrame, k: int, max_collect: int, bins: int) -> tuple
             raise ValueError("rank beyond the number of values")
 
 
-def exact_quantile(df: DataFrame, column: str, q: float, n: int | None = None, max_collect: int = 200_000, bins: int = 4096) -> float:
-    """Linearly interpolated ``q`` quantile of the non-null, finite values of ``column``.
+def exact_quantile(df: DataFrame, column: str, q: float, max_collect: int = 200_000, bins: int = 4096, sketch_size: int = 2000) -> float:
+    """Linearly interpolated ``q`` quantile of the non-null values of ``column``.
 
     Uses the order statistics at 0-based position ``q * (n - 1)``, the same
-    definition as NumPy's default and DuckDB's ``quantile_cont``.
+    definition as NumPy's default and DuckDB's ``quantile_cont``. The sketch of
+    this size is wrong by about 0.15 % of the ranks; a band that turns out not to
+    hold the position is widened.
     """
-    values = (
-        df.select(F.col(column).cast("double").alias("x"))
-        .filter(F.col("x").isNotNull())
-        .groupBy("x")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    values = df.select(F.col(column).cast("double").alias("x")).where("x is not null").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if n is None:
-            n = int(values.agg(F.sum("n")).collect()[0][0] or 0)
+        sketch = F.expr(f"kll_sketch_agg_double(x, {sketch_size})")
+        n, sketch = values.agg(F.count(F.lit(1)), sketch).first()
         if n == 0:
             raise ValueError("quantile of an empty column")
-        pos = q * (n - 1)
+        pos, margin = q * (n - 1), 0.005
         k = int(math.floor(pos))
-        frac = pos - k
-        lo, up_to = _order_stat(values, k, max_collect, bins)
-        if frac == 0 or k + 1 < up_to or up_to == n:
-            return lo
-        hi = float(values.filter(F.col("x") > lo).agg(F.min("x")).first()[0])
-        return lo + frac * (hi - lo)
+        while True:
+            ends = [min(1.0, max(0.0, q + side * margin)) for side in (-1, 1)]
+            lo, hi = values.sparkSession.range(1).select(*[F.call_function("kll_sketch_get_quantile_double", F.lit(bytes(sketch)), F.lit(e)) for e in ends]).first()
+            lo, hi = (-math.inf if ends[0] == 0 else lo), (math.inf if ends[1] == 1 else hi)
+            inside = F.col("x").between(lo, hi)
+            below, held = values.agg(F.count_if(F.col("x") < lo), F.count_if(inside)).first()
+            if below <= k and min(k + 1, n - 1) < below + held:
+                break
+            margin *= 4
+        band = values.where(inside).groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+        first, up_to = _order_stat(band, k - below, max_collect, bins)
+        if pos == k or k + 1 < below + up_to:
+            return first
+        second = float(band.where(F.col("x") > first).agg(F.min("x")).first()[0])
+        return first + (pos - k) * (second - first)
     finally:
         values.unpersist()
 

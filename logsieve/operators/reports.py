@@ -14,6 +14,10 @@ from logsieve.functions.records import event_hour
 from logsieve.operators.detector import DetectorModel
 
 
+#: Levels that report an error, as written by producers.
+ERROR_LEVELS = ["ERROR", "CRITICAL"]
+
+
 def anomaly_counts(scored: DataFrame, key: str) -> DataFrame:
     """Per value of ``key``: rows, anomalies (flag 1) and their share."""
     return (
@@ -93,28 +97,46 @@ def fit_reasons(df: DataFrame, message: str = "message", latency: str = "request
     return df.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+#: What an hour of a service is judged by. Hours without a time have no volume to compare.
+HOUR_NUMBERS = {"records": "if(hour is null, null, records)", "errors": "errors", "mean_latency": "mean_latency"}
+
+
+def service_hours(logs: DataFrame) -> DataFrame:
+    """Records, errors and mean latency of each service and hour of event time; null is a service and an hour like any other."""
+    return logs.groupBy("source", event_hour(F.col("timestamp")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("level").isin(ERROR_LEVELS)).alias("errors"),
+        F.avg("request_time_ms").alias("mean_latency"),
+    )
+
+
+#: Records of ``{logs}`` that the function ``detect`` flags though their level reports no error.
+ANOMALIES_WITHOUT_ERROR_LEVEL = """
+SELECT log_id, source, level, message, request_time_ms, anomaly_score
+FROM (SELECT *, detect(message, request_time_ms) AS found FROM {logs}) LATERAL VIEW inline(array(found)) scores
+WHERE is_anomaly = 1 AND (level IS NULL OR level NOT IN ('ERROR', 'CRITICAL'))
+"""
+
+
 #: What ``explained`` adds, in the order that ties go to.
 EFFECTS = ["latency_effect", "length_effect", "words_effect"]
 
 
-def explained(scored: DataFrame, model: DetectorModel, message: str = "message", latency: str = "request_time_ms") -> DataFrame:
+def explained(scored: DataFrame, model: DetectorModel) -> DataFrame:
     """Add what latency, length and words each contribute to the anomaly of scored rows.
 
     An effect is how much the score rises when that part alone is made ordinary:
     latency or length at the training mean, or no known words. ``main_cause``
     names the part with the largest.
     """
-    scorer, valid = model.scorer(scored.sparkSession), F.col(message).isNotNull() & F.col(latency).isNotNull()
-    means = dict(zip(model.scaler.names, model.scaler.means, strict=True))
-    words, ms, length = model.inputs(message, latency)
-    no_words = F.array().cast("array<string>")
+    scorer, means = model.scorer(scored.sparkSession), dict(zip(model.scaler.names, model.scaler.means, strict=True))
     scores = {
-        "own": (words, ms, length),
-        "latency_effect": (words, F.lit(means["request_time_ms"]), length),
-        "length_effect": (words, ms, F.lit(means["message_length"])),
-        "words_effect": (no_words, ms, length),
+        "own": model.inputs(),
+        "latency_effect": model.inputs(request_time_ms=means["request_time_ms"]),
+        "length_effect": model.inputs(message_length=means["message_length"]),
+        "words_effect": (F.array().cast("array<string>"), model.inputs()[1]),
     }
-    ordinary = scored.select("*", *[scorer.raw_score(*inputs, valid).alias(f"_{name}") for name, inputs in scores.items()])
+    ordinary = scored.select("*", *[scorer.raw_score(*inputs).alias(f"_{name}") for name, inputs in scores.items()])
     effects = ordinary.withColumns({e: F.col(f"_{e}") - F.col("_own") for e in EFFECTS}).drop(*[f"_{name}" for name in scores])
     largest = F.greatest(*EFFECTS)
     cause = F.coalesce(*[F.when(F.col(e) == largest, F.lit(e.removesuffix("_effect"))) for e in EFFECTS])

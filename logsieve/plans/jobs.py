@@ -32,12 +32,12 @@ from logsieve.functions.records import (
 )
 from logsieve.functions.text import tokenize
 from logsieve.operators import reports, wire
-from logsieve.operators.detector import DetectorModel, fit_detector
-from logsieve.operators.features import fit_scaler_and_count, fitted_rows, idf_table, vocabulary
-from logsieve.operators.forest import average_path, draw_samples, with_row_refs
+from logsieve.operators.detector import DetectorModel, fit_detector, training_content
+from logsieve.operators.features import fit_scaler_and_count, fit_text, fitted_rows, idf_table, vocabulary
+from logsieve.operators.forest import NODE_SCHEMA, average_path, counted_rows, draw_samples
 from logsieve.operators.quantile import exact_quantile
 from logsieve.sources import io
-from logsieve.sources.storage import run_dir, shared_dir
+from logsieve.sources.storage import run_dir
 from logsieve.streaming import detection
 
 #: Local event time up to which the log table counts as recent history when a detector is refitted.
@@ -186,8 +186,6 @@ def _tokens(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _tfidf_rows(df: DataFrame, key: str, text: str, fitted: DataFrame, fitted_text: str, n: int, k: int = 100) -> DataFrame:
-    from logsieve.operators.features import fit_text
-
     return fit_text(fitted, k, fitted_text, n_docs=n).held_weights(df, key, text)
 
 
@@ -262,7 +260,7 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The model input of each log row with both inputs: text weights, then two z-scores."""
     model = training_detector(spark, folder)
-    return fitted_rows(log_records(spark, folder)).select("log_id", model.features().alias("features"))
+    return fitted_rows(log_records(spark, folder)).select("log_id", model.features(spark).alias("features"))
 
 
 # --- the forest --------------------------------------------------------------------
@@ -270,16 +268,13 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_samples(spark: SparkSession, folder: str) -> DataFrame:
     """(tree_id, row_ref): 256 fitted training rows per tree, for 100 trees."""
-    shared_dir(spark)
     fitted = fitted_training(spark, folder)
-    refs = with_row_refs(fitted, fitted.columns).select("row_ref").checkpoint()
-    return draw_samples(refs, refs.count())
+    sample = draw_samples(counted_rows(fitted, training_content()), fitted.count())
+    return sample.select("tree_id", F.xxhash64("content", "copy").alias("row_ref"))
 
 
 def forest_fit_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Every node of the 100 isolation trees grown on the training features."""
-    from logsieve.operators.forest import NODE_SCHEMA
-
     model = training_detector(spark, folder)
     return spark.createDataFrame(model.nodes, NODE_SCHEMA)
 
@@ -289,9 +284,8 @@ def tree_path_lengths(spark: SparkSession, folder: str) -> DataFrame:
     model = training_detector(spark, folder)
     scorer = model.scorer(spark)
     rows = fitted_rows(log_records(spark, folder, spread=True))
-    valid = F.col("message").isNotNull() & F.col("request_time_ms").isNotNull()
     return (
-        rows.select("log_id", scorer.path_lengths(*model.inputs(), valid).alias("h"))
+        rows.select("log_id", scorer.path_lengths(*model.inputs()).alias("h"))
         .select("log_id", F.posexplode("h").alias("tree_id", "path_length"))
         .select("log_id", F.col("tree_id").cast("int").alias("tree_id"), "path_length")
     )
@@ -380,10 +374,31 @@ def score_fail_open(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_numeric_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows scored by a detector on latency and length alone."""
-    model = training_detector(spark, folder, text=False)
+    model = training_detector(spark, folder, message=None)
     return model.score(log_records(spark, folder, spread=True)).select("log_id", "is_anomaly", "anomaly_score")
 
 
+def anomalous_service_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a service as a whole was unusual by its volume, errors and latency.
+
+    A detector on these three numbers is fitted on the hours themselves. Records
+    without a readable time form an hour of their own, which is never flagged, nor
+    are hours without any latency.
+    """
+    hours = reports.service_hours(log_records(spark, folder)).persist()
+    try:
+        model = fit_detector(hours.where("hour is not null"), message=None, numbers=reports.HOUR_NUMBERS)
+    finally:
+        hours.unpersist()
+    return model.score(hours)
+
+
+def anomalies_missed_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged records whose level reports no error, found by an SQL statement that calls the saved detector."""
+    saved_training_detector(spark, folder).register(spark, "detect")
+    return spark.sql(reports.ANOMALIES_WITHOUT_ERROR_LEVEL, logs=log_records(spark, folder, spread=True))
+
+
 def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Every flagged log record with what its latency, its length and its words add to its anomaly."""
     model = training_detector(spark, folder)
@@ -398,7 +413,7 @@ def compare_retrained_detector(spark: SparkSession, folder: str) -> DataFrame:
     """
     logs, switch = log_records(spark, folder, spread=True), F.lit(RETRAINED_UNTIL).cast("timestamp_ntz")
     recent = logs.where(event_time(F.col("timestamp")) < switch)
-    retrained = fit_detector(recent, id_col="log_id")
+    retrained = fit_detector(recent)
     retrained.save(spark, run_dir(spark, "detector-retrained"))
     later = logs.where(event_time(F.col("timestamp")) >= switch)
     return reports.compared_flags(later, training_detector(spark, folder), retrained, "source")
@@ -426,8 +441,7 @@ def train_detector_report(spark: SparkSession, folder: str) -> DataFrame:
 def train_detector_on_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the whole stored log table, save it, and report each of its rows."""
     table = log_records(spark, folder, spread=True)
-    # log_id is unique, so it identifies rows for sampling without ranking equal rows.
-    model = detector_for(spark, table, _table(folder, "log_records"), id_col="log_id")
+    model = detector_for(spark, table, _table(folder, "log_records"))
     model.save(spark, run_dir(spark, "detector"))
     return _report(table, model, ["log_id"])
 

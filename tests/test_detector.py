@@ -2,9 +2,10 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from logsieve.operators.detector import DetectorModel
+from logsieve.operators.detector import DetectorModel, fit_detector
 from logsieve.plans import jobs
 from logsieve.sources.storage import run_dir
 
@@ -113,3 +114,48 @@ def test_drift_report_covers_both_tables(spark, small):
     sums = drift.agg(F.sum("reference_rows"), F.sum("current_rows")).first()
     assert sums[0] == jobs.training_logs(spark, small).count()
     assert sums[1] == jobs.log_records(spark, small).count()
+
+
+def test_features_are_text_weights_then_zscores(spark, small):
+    terms = {r.term: r.term_index for r in jobs.vocabulary_topk(spark, small).collect()}
+    wanted = {r.log_id: [0.0] * len(terms) + [r.z_request_time, r.z_message_length] for r in jobs.standardize(spark, small).collect()}
+    for r in jobs.tfidf_vectors(spark, small).collect():
+        wanted[r.log_id][terms[r.term]] = r.weight
+    found = jobs.feature_vectors(spark, small).collect()
+    assert found and all(np.allclose(r.features, wanted[r.log_id], atol=1e-12) for r in found)
+
+
+def test_flag_filter_scores_each_row_once(spark, small):
+    plan = jobs.batch_score_log_table(spark, small).where("is_anomaly = 1 and source = 'checkout-api'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "EqualTo(source,checkout-api)" in plan
+
+
+def test_sql_function_equals_batch_scoring(spark, small):
+    found = jobs.anomalies_missed_by_level(spark, small)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    scored = jobs.batch_score_log_table(spark, small).where("is_anomaly = 1 and coalesce(level, '') not in ('ERROR', 'CRITICAL')").select(found.columns)
+    assert scored.count() > 0 and found.exceptAll(scored).isEmpty() and scored.exceptAll(found).isEmpty()
+    row = spark.sql("select detect(null, 5) a, detect('x', null) b, detect(upper('abc'), 2 + 3) = detect('ABC', 5) c").first()
+    assert (tuple(row.a), tuple(row.b), row.c) == ((0, 0.0), (0, 0.0), True)
+
+
+def test_service_hours(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    hours = jobs.anomalous_service_hours(spark, folder).collect()
+    assert sum(r.records for r in hours) == jobs.log_records(spark, folder).count()
+    fitted = [r for r in hours if r.hour and r.mean_latency is not None]
+    assert 0 < sum(r.is_anomaly for r in fitted) <= math.ceil(0.2 * (len(fitted) - 1))
+    assert all((r.is_anomaly, r.anomaly_score) == (0, 0.0) for r in hours if r not in fitted)
+    scores = {}
+    for r in fitted:
+        assert scores.setdefault((r.records, r.errors, r.mean_latency), r.anomaly_score) == r.anomaly_score
+
+
+def test_caller_chosen_numbers_survive_saving(spark, scratch):
+    rows = spark.createDataFrame([(k, k * 0.5 if k % 9 else None, f"word{k % 3} text") for k in range(60)], "a long, b double, note string")
+    model = fit_detector(rows, message="note", numbers={"sum": "a + b", "b": "b"}, num_trees=10)
+    assert model.n_fitted == 53
+    model.save(spark, scratch)
+    loaded = DetectorModel.load(spark, scratch)
+    assert (loaded.message, loaded.numbers) == ("note", {"sum": "a + b", "b": "b"})
+    assert loaded.score(rows).collect() == model.score(rows).collect()

@@ -6,36 +6,55 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logsieve.operators.detector import fit_detector, fit_detector_state
-from logsieve.operators.forest import average_path, depth_limit
+from logsieve.operators.detector import fit_detector, training_content
+from logsieve.operators.forest import average_path, counted_rows, depth_limit, draw_samples
 from logsieve.plans import jobs
 
 
 @pytest.fixture(scope="module")
-def state(spark, small):
-    return fit_detector_state(jobs.training_logs(spark, small), num_trees=20)
+def model(spark, small):
+    return fit_detector(jobs.training_logs(spark, small), num_trees=20)
 
 
-def test_samples_are_distinct_and_full(state):
-    sizes = state.sample.groupBy("tree_id").agg(F.count("*").alias("n"), F.countDistinct("row_ref").alias("d")).collect()
-    psi = state.model.forest.psi
-    assert len(sizes) == 20
-    assert all(r["n"] == psi and r["d"] == psi for r in sizes)
-    refs = {r[0] for r in state.refs.select("row_ref").collect()}
-    assert {r[0] for r in state.sample.select("row_ref").collect()} <= refs
+def drawn(table, **options):
+    fitted = jobs.fitted_rows(table)
+    return draw_samples(counted_rows(fitted, training_content()), fitted.count(), **options)
+
+
+def test_samples_are_distinct_rows_and_full(spark, small):
+    fitted = jobs.fitted_rows(jobs.training_logs(spark, small))
+    sizes = drawn(fitted, num_trees=20, max_samples=64).groupBy("tree_id").agg(F.count("*").alias("n"), F.countDistinct("content", "copy").alias("d")).collect()
+    assert len(sizes) == 20 and all(r["n"] == r["d"] == 64 for r in sizes)
+    copies = {r.content: r.copies for r in counted_rows(fitted, training_content()).collect()}
+    assert all(0 <= r.copy < copies[r.content] for r in drawn(fitted, num_trees=20).collect())
 
 
 def test_sample_ignores_partitioning(spark, small):
     table = jobs.training_logs(spark, small)
-    a = fit_detector_state(table, num_trees=5).sample.collect()
-    b = fit_detector_state(table.repartition(7).orderBy(F.rand(3)), num_trees=5).sample.collect()
+    a = drawn(table, num_trees=5, max_samples=50).collect()
+    b = drawn(table.repartition(7).orderBy(F.rand(3)), num_trees=5, max_samples=50).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
-def test_tree_shape(state):
-    psi = state.model.forest.psi
+def test_detector_ignores_partitioning(spark, small):
+    table = jobs.training_logs(spark, small)
+    a, b = (fit_detector(t, num_trees=5) for t in (table, table.repartition(7).orderBy(F.rand(3))))
+    assert (a.nodes, a.offset, a.scaler, a.text) == (b.nodes, b.offset, b.scaler, b.text)
+
+
+def test_every_copy_is_equally_likely(spark):
+    # One content with 900 copies and 100 single ones: each row should be in a tenth of the samples.
+    counted = spark.createDataFrame([(7, 900), *[(1000 + k, 1) for k in range(100)]], "content long, copies long")
+    sample = draw_samples(counted, 1000, num_trees=300, max_samples=100).collect()
+    of_many = [r.copy for r in sample if r.content == 7]
+    assert len(sample) == 30_000 and abs(len(of_many) - 27_000) < 400
+    assert np.bincount(of_many, minlength=900).min() > 5 and max(np.bincount(of_many)) < 70
+
+
+def test_tree_shape(model):
+    psi = model.forest.psi
     limit = depth_limit(psi)
-    nodes = {(r[0], r[1]): r for r in state.model.nodes}
+    nodes = {(r[0], r[1]): r for r in model.nodes}
     for (tree, node), r in nodes.items():
         assert r[2] <= limit
         if r[3] is None:
@@ -47,14 +66,9 @@ def test_tree_shape(state):
         assert sum(r[5] for r in leaves) == psi
 
 
-def test_udf_path_lengths_match_local_walk(spark, small, state):
-    model = state.model
+def test_udf_path_lengths_match_local_walk(spark, small, model):
     rows = jobs.fitted_rows(jobs.log_records(spark, small)).limit(300)
-    inputs = model.inputs()
-    got = rows.select(
-        model.features().alias("x"), model.scorer(spark).path_lengths(*inputs, F.lit(True)).alias("h")
-    ).collect()
-    # The JVM feature expressions and the Arrow encoder agree up to float32 rounding.
+    got = rows.select(model.features(spark).alias("x"), model.scorer(spark).path_lengths(*model.inputs()).alias("h")).collect()
     x = np.array([r["x"] for r in got], dtype=np.float64).astype(np.float32)
     want = model.forest.path_lengths(x)
     assert np.allclose(np.array([r["h"] for r in got]), want)
@@ -62,9 +76,8 @@ def test_udf_path_lengths_match_local_walk(spark, small, state):
     assert (want <= bound + 1e-9).all()
 
 
-def test_scores_and_cut(spark, small, state):
-    model = state.model
-    raw = model.with_raw_score(state.refs, out="raw").select("raw").collect()
+def test_scores_and_cut(spark, small, model):
+    raw = model.with_raw_score(jobs.fitted_training(spark, small), out="raw").select("raw").collect()
     values = np.array([r[0] for r in raw])
     assert ((values >= -1) & (values < 0)).all()
     assert model.offset == pytest.approx(np.quantile(values, 0.2), abs=1e-12)
@@ -77,7 +90,7 @@ def test_planted_outlier_scores_lowest(spark):
     # made-up numeric rows: a tight cluster plus one far point
     rows = [("m" * int(rng.integers(10, 12)), int(rng.integers(100, 120))) for _ in range(400)] + [("m" * 200, 90000)]
     df = spark.createDataFrame(rows, "message string, request_time_ms long")
-    model = fit_detector(df, text=False, num_trees=50)
+    model = fit_detector(df, message=None, num_trees=50)
     scored = model.score(df).orderBy("anomaly_score").first()
     assert scored["request_time_ms"] == 90000 and scored["is_anomaly"] == 1
 
