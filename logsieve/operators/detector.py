@@ -23,6 +23,7 @@ from logsieve.functions.text import TERM_PATTERN
 from logsieve.operators.features import LOG_NUMBERS, ScalerModel, TextModel, fit_scaler_and_count, fit_text, fitted_rows
 from logsieve.operators.forest import NODE_SCHEMA, Forest, ForestScorer, InputEncoder, counted_rows, draw_samples, grow_trees
 from logsieve.operators.quantile import approx_quantile, exact_quantile
+from logsieve.sources.io import exists
 
 PARAM_SCHEMA = T.StructType(
     [
@@ -140,8 +141,13 @@ class DetectorModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the detector to ``path`` as two Parquet tables, replacing an older one."""
-        spark.createDataFrame(self.param_rows(), PARAM_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
         spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        spark.createDataFrame(self.param_rows(), PARAM_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a detector is completely written to ``path``; the parameters are written last."""
+        return exists(spark, f"{path}/params/_SUCCESS")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DetectorModel":

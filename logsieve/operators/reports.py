@@ -7,10 +7,11 @@ report keeps k rows per group with a window limit, never a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.records import event_hour
+from logsieve.functions.records import event_hour, event_time
+from logsieve.functions.text import tokenize
 from logsieve.operators.detector import DetectorModel
 
 
@@ -110,6 +111,25 @@ def service_hours(logs: DataFrame) -> DataFrame:
     )
 
 
+def message_pattern(message: Column) -> Column:
+    """The terms of a message without those that hold a digit of any script, joined by blanks; null stays null."""
+    words = F.filter(tokenize(message), lambda term: ~term.rlike(r"\p{N}"))
+    return F.when(message.isNotNull(), F.array_join(words, " "))
+
+
+def pattern_changes(logs: DataFrame, training: DataFrame) -> DataFrame:
+    """Per message pattern: its rows in both tables, and its services and first event time in the logs.
+
+    A pattern without training rows is new since training, one without records is gone.
+    """
+    pattern = message_pattern(F.col("message")).alias("pattern")
+    now = logs.select(pattern, F.lit(True).alias("now"), "source", event_time(F.col("timestamp")).alias("time"))
+    then = training.select(pattern, F.lit(False).alias("now"))
+    return now.unionByName(then, allowMissingColumns=True).groupBy("pattern").agg(
+        F.count_if("now").alias("records"), F.count_if(~F.col("now")).alias("training_records"), F.count_distinct("source").alias("sources"), F.min("time").alias("first_time")
+    )
+
+
 #: Records of ``{logs}`` that the function ``detect`` flags though their level reports no error.
 ANOMALIES_WITHOUT_ERROR_LEVEL = """
 SELECT log_id, source, level, message, request_time_ms, anomaly_score

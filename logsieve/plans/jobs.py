@@ -13,6 +13,8 @@ fits it once per training table and reuses it (``detector_for``).
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,7 @@ from logsieve.operators.detector import DetectorModel, fit_detector, training_co
 from logsieve.operators.features import fit_scaler_and_count, fit_text, fitted_rows, idf_table, vocabulary
 from logsieve.operators.forest import NODE_SCHEMA, average_path, counted_rows, draw_samples
 from logsieve.operators.quantile import exact_quantile
+from logsieve.operators.stages import LogDetectorModel, SimilarGroups
 from logsieve.sources import io
 from logsieve.sources.storage import run_dir
 from logsieve.streaming import detection
@@ -54,6 +57,15 @@ SCORED_WIRE_SCHEMA = T.StructType(
 SCORED_RECORD_SCHEMA = T.StructType(
     list(LOG_SCHEMA.fields) + [T.StructField("is_anomaly", T.IntegerType()), T.StructField("anomaly_score", T.FloatType())]
 )
+INCIDENT_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("start_time", T.TimestampType()),
+        T.StructField("end_time", T.TimestampType()),
+        T.StructField("anomalies", T.LongType()),
+        T.StructField("lowest_score", T.FloatType()),
+    ]
+)
 WINDOW_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -399,6 +411,21 @@ def anomalies_missed_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(reports.ANOMALIES_WITHOUT_ERROR_LEVEL, logs=log_records(spark, folder, spread=True))
 
 
+def anomaly_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged records in 20 groups of similar ones, by a saved pipeline of the detector and the grouping."""
+    logs = log_records(spark, folder, spread=True)
+    detector = LogDetectorModel(training_detector(spark, folder), featuresCol="features")
+    flagged = SQLTransformer(statement="SELECT * FROM __THIS__ WHERE is_anomaly = 1")
+    path = run_dir(spark, "anomaly-groups")
+    Pipeline(stages=[detector, flagged, SimilarGroups(k=20)]).fit(logs).save(path)
+    return PipelineModel.load(path).transform(logs).select("log_id", "message", "request_time_ms", "group_id", "distance")
+
+
+def message_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring message patterns of the log table, with those that are new or gone since training."""
+    return reports.pattern_changes(log_records(spark, folder), training_logs(spark, folder))
+
+
 def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Every flagged log record with what its latency, its length and its words add to its anomaly."""
     model = training_detector(spark, folder)
@@ -406,14 +433,18 @@ def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.explained(flagged, model).select("log_id", "message", "request_time_ms", "anomaly_score", *reports.EFFECTS, "main_cause")
 
 
+def retrained_detector(spark: SparkSession, folder: str) -> DetectorModel:
+    """The detector fitted on the log table's records before ``RETRAINED_UNTIL``."""
+    return fit_detector(log_records(spark, folder, spread=True).where(event_time(F.col("timestamp")) < F.lit(RETRAINED_UNTIL).cast("timestamp_ntz")))
+
+
 def compare_retrained_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Flags of the detector in use and of one refitted on recent logs, on the records after those, per service.
 
     The new detector is saved to a folder of its own, to switch to if it does better.
     """
     logs, switch = log_records(spark, folder, spread=True), F.lit(RETRAINED_UNTIL).cast("timestamp_ntz")
-    recent = logs.where(event_time(F.col("timestamp")) < switch)
-    retrained = fit_detector(recent)
+    retrained = retrained_detector(spark, folder)
     retrained.save(spark, run_dir(spark, "detector-retrained"))
     later = logs.where(event_time(F.col("timestamp")) >= switch)
     return reports.compared_flags(later, training_detector(spark, folder), retrained, "source")
@@ -625,6 +656,15 @@ def stream_anomaly_counts_windowed(spark: SparkSession, folder: str) -> DataFram
     return io.read_index(spark, sink, WINDOW_COUNTS_SCHEMA)
 
 
+def stream_anomaly_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged messages of each service joined into incidents as they stream in; the table of incidents read back."""
+    model = saved_training_detector(spark, folder)
+    table, cp = _stream_paths(spark, "incidents")
+    messages = parse_logs(wire_stream(spark, folder).withColumnRenamed("timestamp", "broker_time"), keep=["broker_time"])
+    detection.run(detection.start_incidents(model.score(messages), table, cp, time_col="broker_time"))
+    return io.read_table(spark, table, INCIDENT_SCHEMA)
+
+
 def stream_quarantine_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages scored into the sink, the rest raw to a quarantine; the sink read back."""
     model = saved_training_detector(spark, folder)

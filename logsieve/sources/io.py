@@ -16,17 +16,17 @@ parts of the folder that its keys fall into.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logsieve.sources.storage import run_dir
+
 ES_FORMATS = {"es", "org.elasticsearch.spark.sql"}
 DOC_ID = "_doc_id"
-#: Parts that a folder index is cut into. An existing index keeps the number that it was written with.
+#: Partitions of a folder that keyed writes go to.
 BUCKET, BUCKETS = "_bucket", 32
 
 
@@ -82,25 +82,22 @@ def _with_doc_id(df: DataFrame, id_cols: list[str]) -> DataFrame:
     return df.withColumn(DOC_ID, F.concat_ws(":", *[F.col(c).cast("string") for c in id_cols]))
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The path and the file system that it is in, which may be any that Spark reads."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def table_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """Number, bytes and latest change of a table's files; another version gives other values."""
-    root, fs = _hadoop(spark, path)
-    files, count, size, changed = fs.listFiles(root, True), 0, 0, 0
-    while files.hasNext():
-        status = files.next()
-        count, size, changed = count + 1, size + status.getLen(), max(changed, status.getModificationTime())
-    return count, size, changed
+    """Number and bytes of a table's files and the change time of its folder; another version gives other values."""
+    root, fs = hadoop_path(spark, path)
+    content = fs.getContentSummary(root)
+    return content.getFileCount(), content.getLength(), fs.getFileStatus(root).getModificationTime()
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", **options) -> DataFrame:
     """A stored table as a stream of its files, whether it is a folder or a single file."""
-    table, fs = _hadoop(spark, path)
+    table, fs = hadoop_path(spark, path)
     if fs.getFileStatus(table).isDirectory():
         return read_stream(spark, path, schema, format, **options)
     return read_stream(spark, table.getParent().toString(), schema, format, pathGlobFilter=table.getName(), **options)
@@ -113,37 +110,23 @@ def arriving_after_start(files: DataFrame, checkpoint: str) -> DataFrame:
     stream finds the marker and leaves nothing out that came while it was down.
     A topic needs no marker: there ``startingOffsets=latest`` does the same.
     """
-    marker, fs = _hadoop(files.sparkSession, f"{checkpoint.rstrip('/')}/started")
+    marker, fs = hadoop_path(files.sparkSession, f"{checkpoint.rstrip('/')}/started")
     if not fs.exists(marker):
         fs.create(marker, False).close()
     started = fs.getFileStatus(marker).getModificationTime()
     return files.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(started)))
 
 
-def _buckets(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
-    """How many writes a folder index has seen, and for each bucket the folder of the last finished one."""
-    root, fs = _hadoop(spark, path)
-    if not fs.exists(root):
-        return 0, {}
-    writes = sorted((s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("write=")), key=lambda p: p.getName())
-    found = {}
-    for write in writes:
-        inside = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(write)}
-        if "_SUCCESS" in inside:
-            found |= {name: folder for name, folder in inside.items() if name.startswith(f"{BUCKET}=")}
-    return len(writes), found
-
-
 def upsert(df: DataFrame, path: str, id_cols: list[str], format: str = "parquet", **options) -> None:
     """Keyed write: a row replaces the document with the same id, never adds a copy.
 
     For an index, the id is ``id_cols`` joined with ``:`` and passed as
-    ``es.mapping.id`` with the ``upsert`` write operation. A folder is cut into
-    buckets by a hash of the id, and a write replaces only the buckets that its
-    rows fall into. Readers take each bucket from the last write that finished,
-    so a write that fails halfway changes nothing. Older files stay until the
-    folder's owner removes them. Within one call the ids must be unique; null is
-    an id like any other.
+    ``es.mapping.id`` with the ``upsert`` write operation. A folder is partitioned
+    by a hash of the id: the new rows are joined with the partitions that they fall
+    into, the result is stored in the shared folder, and Spark overwrites just these
+    partitions. Should a write fail halfway, run it again; what it was about to write
+    is still in the shared folder. Within one call the ids must be unique; null is an
+    id like any other.
     """
     if format in ES_FORMATS:
         keyed = _with_doc_id(df, id_cols)
@@ -151,31 +134,33 @@ def upsert(df: DataFrame, path: str, id_cols: list[str], format: str = "parquet"
         write_table(keyed, path, format, "append", **opts)
         return
     spark = df.sparkSession
-    bucket = F.pmod(F.xxhash64(*id_cols), F.lit(BUCKETS)).cast("int")
-    rows = df.withColumn(BUCKET, bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.withColumn(BUCKET, F.pmod(F.xxhash64(*id_cols), F.lit(BUCKETS)).cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        writes, held = _buckets(spark, path)
-        touched = [f"{BUCKET}={r[0]}" for r in rows.select(BUCKET).distinct().collect()] if held else []
-        old_folders = [held[b] for b in touched if b in held]
         merged = rows
-        if old_folders:
-            old, ids = spark.read.format(format).schema(df.schema).load(old_folders), rows.select(*[F.col(c).alias(f"_new_{c}") for c in id_cols])
+        if exists(spark, path):
+            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            old = spark.read.format(format).schema(rows.schema).load(path).where(F.col(BUCKET).isin(touched))
+            new = rows.select(*[F.col(c).alias(f"_new_{c}") for c in id_cols])
             same = [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in id_cols]
-            merged = old.join(ids, same, "left_anti").withColumn(BUCKET, bucket).unionByName(rows)
-        target = f"{path.rstrip('/')}/write={writes:08d}-{uuid.uuid4().hex[:8]}"
-        merged.hint("rebalance", F.col(BUCKET)).write.format(format).options(**options).partitionBy(BUCKET).save(target)
+            stored = run_dir(spark, "merged")
+            old.join(new, same, "left_anti").unionByName(rows).write.parquet(stored)
+            merged = spark.read.schema(rows.schema).parquet(stored)
+        writer = merged.hint("rebalance", F.col(BUCKET)).write.format(format).options(**options).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).save(path)
     finally:
         rows.unpersist()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    folder, fs = hadoop_path(spark, path)
+    return fs.exists(folder)
+
+
 def read_index(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", **options) -> DataFrame:
-    """Current contents of a keyed target written with ``upsert``."""
+    """Current contents of a keyed target written with ``upsert``; none if nothing was written yet."""
     if format in ES_FORMATS:
         return spark.read.format(format).options(**options).load(path).select(*schema.fieldNames())
-    folders = list(_buckets(spark, path)[1].values())
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return read_table(spark, folders, schema, format, **options)
+    return read_table(spark, path, schema, format, **options) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:

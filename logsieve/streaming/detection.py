@@ -9,13 +9,13 @@ checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.records import LOG_FIELDS, POSITION_COLS, parse_logs, payload_status
 from logsieve.operators.detector import DetectorModel
 from logsieve.operators.wire import WIRE_KEEP
-from logsieve.sources.io import append_stream, start, upsert, write_table
+from logsieve.sources.io import append_stream, hadoop_path, start, upsert, write_table
 
 SCORED_FIELDS = LOG_FIELDS + ["is_anomaly", "anomaly_score"]
 
@@ -68,6 +68,58 @@ def start_indexing(source: DataFrame, model: DetectorModel, index: str, checkpoi
     return start(source.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def latest_detector(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Version and path of the newest detector that is completely saved as ``folder/<version>``."""
+    root, fs = hadoop_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    whole = [int(n) for n in names if n.isdigit() and DetectorModel.is_saved(spark, f"{folder}/{n}")]
+    return (max(whole), f"{folder}/{max(whole)}") if whole else None
+
+
+def start_switching_detection(source: DataFrame, detectors: str, sink_path: str, checkpoint: str, sink_format: str = "parquet", trigger: dict | None = None):
+    """Score a stream with the newest detector saved as ``detectors/<version>``, looked for at each micro-batch.
+
+    Saving a new version there is all it takes to switch; the stream goes on. Rows
+    name the version that scored them in ``detector_version``. A micro-batch that is
+    repeated after a failure rewrites its own folder of the sink.
+    """
+    in_use: dict[int, DetectorModel] = {}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = latest_detector(batch.sparkSession, detectors)
+        if found is None:
+            raise ValueError(f"no detector is saved in {detectors}")
+        version, path = found
+        if version not in in_use:
+            in_use.clear()
+            in_use[version] = DetectorModel.load(batch.sparkSession, path)
+        scored = score_messages(batch, in_use[version], POSITION_COLS).withColumn("detector_version", F.lit(version))
+        write_table(scored, f"{sink_path}/batch={batch_id}", sink_format, "overwrite")
+
+    return start(source.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def start_incidents(scored: DataFrame, table: str, checkpoint: str, gap: str = "5 minutes", key: str = "source", time_col: str = "timestamp", table_format: str = "parquet", trigger: dict | None = None):
+    """Join flagged messages of one service into incidents: bursts in which less than ``gap`` lies between two messages.
+
+    The state holds one row for each incident, and no message is dropped as late: one
+    that closes the gap between two incidents makes them one. So each micro-batch
+    replaces the whole table of incidents, which is small beside the messages.
+    """
+    time = F.col(time_col)
+    # Spark also joins sessions that are exactly the gap apart.
+    session = F.session_window(time, f"{gap} -1 microseconds")
+    incidents = scored.where("is_anomaly = 1").groupBy(session, key).agg(
+        F.min(time).alias("start_time"), F.max(time).alias("end_time"), F.count(F.lit(1)).alias("anomalies"), F.min("anomaly_score").alias("lowest_score")
+    )
+    incidents = incidents.select(key, "start_time", "end_time", "anomalies", "lowest_score")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, table, table_format, "overwrite")
+
+    return start(incidents.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+
+
 def start_quarantined_detection(
     source: DataFrame,
     model: DetectorModel,

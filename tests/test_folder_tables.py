@@ -71,16 +71,16 @@ def test_earlier_copy_in_a_later_batch_replaces_the_one_passed_on(spark, scratch
     assert sorted(map(tuple, kept)) == [(0, 2), (0, 3), (1, 1), (1, 3)]
 
 
-def test_unfinished_write_loses_no_document(spark, scratch):
+def test_keyed_write_replaces_only_the_partitions_that_it_touches(spark, scratch):
     index = f"{scratch}/index"
     rows = spark.range(200).select(F.col("id").alias("k"), F.lit("old").alias("v")).union(spark.createDataFrame([(None, "old")], "k long, v string"))
     io.upsert(rows, index, ["k"])
-    rows.withColumn("_bucket", F.lit(1)).limit(1).write.partitionBy("_bucket").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{index}/write=00000001-died")
+    files = lambda: {r[0] for r in spark.read.parquet(index).select(F.input_file_name()).distinct().collect()}
+    before = files()
     io.upsert(spark.createDataFrame([(7, "new"), (None, "new")], "k long, v string"), index, ["k"])
     found = {r.k: r.v for r in io.read_index(spark, index, rows.schema).collect()}
     assert found == {k: "new" if k in (7, None) else "old" for k in [*range(200), None]}
-    last = io._buckets(spark, index)[1].values()
-    assert sum("write=00000002" in folder for folder in last) <= 2
+    assert 1 <= len(before - files()) <= 2
 
 
 def test_rewritten_training_table_is_fitted_again(spark, in_parts):
