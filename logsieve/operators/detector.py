@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -224,36 +225,38 @@ def fit_detector(
     ``relative_error`` the cut is an approximate quantile within that rank error
     instead of the exact interpolated one.
 
-    The table is read a few times and never stored or sorted; cache it before if
-    it is expensive to compute.
+    The inputs are cached while the detector is fitted; nothing is sorted.
     """
     spark, numbers = df.sparkSession, dict(LOG_NUMBERS if numbers is None else numbers)
-    fitted = fitted_rows(df, message, numbers)
-    scaler, n = fit_scaler_and_count(fitted, numbers)
-    if n < 2:
-        raise ValueError(f"a detector needs at least two rows with all inputs, got {n}")
-    text = None
-    if message:
-        text = fit_text(fitted.select(F.expr(message).alias("message")), max_features, n_docs=n)
-        if not text.terms:
-            raise ValueError("empty vocabulary: no training message has a term")
-    cache: dict = {}
     content = training_content(message, numbers)
-    sample = draw_samples(counted_rows(fitted, content), n, num_trees, max_samples, seed)
-    # The sample holds at most num_trees * psi rows whatever the table size, so
-    # broadcasting it is bounded. Of equal rows, one is enough.
-    inputs = [F.expr(e) for e in _inputs(message, numbers)]
-    rows = fitted.select(F.xxhash64(*content).alias("content"), inputs[0].alias("terms"), inputs[1].alias("numbers"))
-    sampled = rows.join(F.broadcast(sample.select("content").distinct()), "content", "left_semi").groupBy("content").agg(F.any_value("terms").alias("terms"), F.any_value("numbers").alias("numbers"))
-    features = _encoder(cache, spark, text, scaler).features(F.col("terms"), F.col("numbers")).alias("features")
-    psi = min(max_samples, n)
-    grown = grow_trees(sample.join(sampled.select("content", features), "content").select("tree_id", "features"), psi, seed).collect()
-    sample.unpersist()
-    forest = Forest.from_nodes([r.asDict() for r in grown], psi)
-    model = DetectorModel(text, scaler, forest, sorted(tuple(r) for r in grown), 0.0, contamination, seed, n, message, numbers, cache)
-    raw = model.with_raw_score(fitted, "raw")
-    model.offset = exact_quantile(raw, "raw", contamination) if relative_error is None else approx_quantile(raw, "raw", contamination, relative_error)
-    return model
+    held = {name: f"_{i}" for i, name in enumerate(numbers)}
+    read = (["text"] if message else []) + list(held.values())
+    fitted = fitted_rows(df, message, numbers).select(*[c.alias(name) for c, name in zip(content, read, strict=True)]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaler, n = fit_scaler_and_count(fitted, held)
+        scaler.names = list(numbers)
+        if n < 2:
+            raise ValueError(f"a detector needs at least two rows with all inputs, got {n}")
+        text = fit_text(fitted, max_features, "text", n_docs=n) if message else None
+        if message and not text.terms:
+            raise ValueError("empty vocabulary: no training message has a term")
+        inputs = [F.expr(e) for e in _inputs("text" if message else None, held)]
+        cache: dict = {}
+        encoder, psi = _encoder(cache, spark, text, scaler), min(max_samples, n)
+        sample = draw_samples(counted_rows(fitted, read), n, num_trees, max_samples, seed)
+        # The sample holds at most num_trees * psi rows whatever the table size, so
+        # broadcasting it is bounded. Of equal rows, one is enough.
+        chosen = fitted.withColumn("content", F.xxhash64(*read)).join(F.broadcast(sample.select("content").distinct()), "content", "left_semi").dropDuplicates(["content"])
+        features = chosen.select("content", encoder.features(*inputs).alias("features"))
+        grown = grow_trees(sample.join(features, "content").select("tree_id", "features"), psi, seed).collect()
+        sample.unpersist()
+        forest = Forest.from_nodes([r.asDict() for r in grown], psi)
+        model = DetectorModel(text, scaler, forest, sorted(tuple(r) for r in grown), 0.0, contamination, seed, n, message, numbers, cache)
+        raw = fitted.select(model.scorer(spark).raw_score(*inputs).alias("raw"))
+        model.offset = exact_quantile(raw, "raw", contamination) if relative_error is None else approx_quantile(raw, "raw", contamination, relative_error)
+        return model
+    finally:
+        fitted.unpersist()
 
 
 def training_content(message: str | None = "message", numbers: dict[str, str] = LOG_NUMBERS) -> list[Column]:

@@ -51,7 +51,7 @@ def depth_limit(psi: int) -> int:
     return int(math.ceil(math.log2(max(psi, 2))))
 
 
-def counted_rows(df: DataFrame, content: list[Column]) -> DataFrame:
+def counted_rows(df: DataFrame, content: list[str | Column]) -> DataFrame:
     """``content, copies``: a 64-bit hash of each distinct row and how many rows are equal to it.
 
     Equal rows are counted before the shuffle, so one that fills a third of the
@@ -84,7 +84,7 @@ def _drawer(num_trees: int, seed: int, cut: float):
 
         for batch in batches:
             content, copies = batch["content"].to_numpy(), batch["copies"].to_numpy()
-            keys = content.astype(np.uint64)
+            keys, found = content.astype(np.uint64), []
             for tree in range(num_trees):
                 rows, x, step = np.arange(len(batch)), np.zeros(len(batch)), 0
                 while rows.size:
@@ -93,10 +93,12 @@ def _drawer(num_trees: int, seed: int, cut: float):
                     if rows.size:
                         # Any copy will do; starting at a random one makes all equally likely.
                         first = (uniform(keys[rows], seed, tree, -1) * copies[rows]).astype(np.int64)
-                        yield pd.DataFrame({"tree_id": np.int32(tree), "content": content[rows], "copy": (first + step) % copies[rows], "x": x})
+                        found.append((np.full(rows.size, tree, np.int32), content[rows], (first + step) % copies[rows], x))
                     step += 1
                     more = copies[rows] > step
                     rows, x = rows[more], x[more]
+            if found:
+                yield pd.DataFrame(dict(zip(["tree_id", "content", "copy", "x"], map(np.concatenate, zip(*found)), strict=True)))
 
     return draw
 
