@@ -19,7 +19,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -29,14 +31,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Entries that a worker remembers for text between blanks, and for single pieces.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: Longer texts are encoded without being remembered.
 LONG = 64
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+#: Letters up to here are letters to every version of Unicode, so a word of them is one piece.
+LATIN_UP_TO = "\u024f"
+#: After a word, these make a piece of their own.
+MARKS = ".,;:!?"
 
 
 class _Remembered(dict):
-    """Results of ``make`` by key; emptied when full, so its size has a bound."""
+    """Results of ``make`` by key. When full, the older half goes, so its size has a bound."""
 
     def __init__(self, make):
         super().__init__()
@@ -46,7 +52,8 @@ class _Remembered(dict):
         value = self.make(key)
         if len(key) <= LONG:
             if len(self) >= REMEMBERED:
-                self.clear()
+                for old in list(islice(self, REMEMBERED // 2)):
+                    del self[old]
             self[key] = value
         return value
 
@@ -69,19 +76,22 @@ class BytePairCodec:
             self.merge_rank[halves] = rank
             self.made_from.setdefault(ids[left + right], (rank, halves))
         self.tokens = ahocorasick.Automaton()
-        for token, i in ids.items():
-            if len(token) == 1 or i in self.made_from:
-                self.tokens.add_word(token, i)
+        self.whole = {token: i for token, i in ids.items() if len(token) == 1 or i in self.made_from}
+        for token, i in self.whole.items():
+            self.tokens.add_word(token, i)
         self.tokens.make_automaton()
+        self.length = [len(self.text_of.get(i, "")) for i in range(max(self.text_of) + 1)]
         self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self._compatible: dict[tuple[int, int], bool] = {}
         self._shorter: dict[int, int | None] = {}
         self._pieces = _Remembered(self._encode_piece)
-        self._words = _Remembered(lambda word: self._encode_plain(" " + word))
+        self._words = _Remembered(self._encode_word)
         self._set_up_decoding(ids)
 
     def _set_up_decoding(self, ids: dict[str, int]) -> None:
         shown = byte_characters()
+        self.blank = next(character for character, byte in shown.items() if byte == 0x20)
+        self.shown = {byte: character for character, byte in shown.items()}
         spelled = {i: bytes(shown[c] for c in t) for t, i in ids.items()}
         spelled |= {i: t.encode() for t, i in self.special.items()}
         tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
@@ -127,32 +137,53 @@ class BytePairCodec:
         """The longest token that is a proper prefix of a token."""
         if token not in self._shorter:
             text = self.text_of[token]
-            self._shorter[token] = next((self.tokens.get(text[:n]) for n in range(len(text) - 1, 0, -1) if text[:n] in self.tokens), None)
+            self._shorter[token] = next((self.whole[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.whole), None)
         return self._shorter[token]
 
-    def _longest(self, text: str, start: int) -> int:
-        return next(self.tokens.iter_long(text, start))[1]
-
     def merge(self, text: str) -> list[int]:
         """Ids of one piece of text, in which each byte stands as its printable character."""
+        if text in self.whole:
+            return [self.whole[text]]
+        length, known, size = self.length, self._compatible, len(text)
+        # Of tokens with the same start, the longest is found last.
+        longest = {end + 1 - length[token]: token for end, token in self.tokens.iter(text)}
         found: list[int] = []
-        at, dead_ends = 0, set()
-        token: int | None = self._longest(text, 0) if text else None
-        while at < len(text):
-            while token is not None and (at + len(self.text_of[token]) in dead_ends or found and not self.compatible(found[-1], token)):
+        at, dead_ends, last = 0, set(), None
+        token: int | None = longest[0] if text else None
+        while at < size:
+            while token is not None:
+                if at + length[token] not in dead_ends:
+                    fits = last is None or known.get((last, token))
+                    if fits or fits is None and self.compatible(last, token):
+                        break
                 token = self._next_shorter(token)
             if token is None:
                 dead_ends.add(at)
                 token = found.pop()
-                at -= len(self.text_of[token])
+                at -= length[token]
+                last = found[-1] if found else None
+                token = self._next_shorter(token)
             else:
                 found.append(token)
-                at += len(self.text_of[token])
-                token = self._longest(text, at) if at < len(text) else None
+                at, last = at + length[token], token
+                token = longest[at] if at < size else None
         return found
 
     def _encode_piece(self, piece: str) -> bytes:
-        return np.array(self.merge(piece), "<u4").tobytes()
+        ids = self.merge(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        """A word with the blank before it."""
+        if word.isalpha():
+            if word.isascii():
+                return self._encode_piece(self.blank + word)
+            if max(word) <= LATIN_UP_TO:
+                return self._encode_piece(self.blank + word.encode().decode("latin-1").translate(self.shown))
+        letters = word.rstrip(MARKS)
+        if letters != word and letters.isalpha():
+            return self._words[letters] + self._pieces[word[len(letters) :]]
+        return self._encode_plain(" " + word)
 
     def _encode_plain(self, text: str) -> bytes:
         return b"".join([self._pieces[piece] for piece, _ in self.splitter.pre_tokenize_str(text)])

@@ -1,6 +1,7 @@
 """The encoder against the tokenizers library, and exact round trips."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -39,6 +40,20 @@ def test_odd_texts(codec, library, text):
     same(codec, library, text)
 
 
+def test_words_with_letters_of_many_scripts_and_marks(codec, library):
+    same(codec, library, " größer, niño. ÆØÅ! ŉ ȿ ɀbc ﬁn, 東京, word.word word?! a,b; ª º µm; ŀl")
+
+
+def test_time_grows_with_the_length_of_a_piece(codec):
+    def seconds(letters):
+        start = time.process_time()
+        codec.encode("ab" * (letters // 2))
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(256_000) < 16 * max(seconds(64_000), 0.05)
+
+
 def test_every_token_text(codec, library):
     for token in range(0, 50256, 7):
         same(codec, library, codec.decode(np.array([token], "<u4").tobytes()))
