@@ -25,7 +25,7 @@ from itertools import islice
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -238,17 +238,15 @@ class BytePairColumns:
         with open(vocabulary_file, encoding="utf-8") as f:
             shared = spark.sparkContext.broadcast(f.read())
 
-        @F.pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
+        def encode(texts: pa.Array) -> pa.Array:
             codec = _codec(shared.value)
-            return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+            return pa.array((codec.encode(t.as_py() or "") for t in texts), pa.binary())
 
-        @F.pandas_udf("string")
-        def decode(ids: pd.Series) -> pd.Series:
+        def decode(ids: pa.Array) -> pa.Array:
             codec = _codec(shared.value)
-            return pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
+            return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.string())
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "string")
 
     def encode(self, text: Column) -> Column:
         """Ids of a text as packed unsigned 32-bit integers; a null text has none."""

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,27 +129,27 @@ def joining_links(part: pd.DataFrame, percent: int) -> pd.DataFrame:
 def describe(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, digest, keys``: what candidates are found by."""
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("keys", pa.list_(pa.int64()))])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                s = shingle_set(text, hashes)
-                out.append((doc_id, len(s), xxhash.xxh128_digest(s.tobytes()), band_keys(s) if len(s) else []))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "keys"])
+            # Texts are taken out of the batch one by one, so that a task never holds them twice.
+            sets = (shingle_set(text.as_py(), hashes) for text in batch.column("text"))
+            found = [(len(s), xxhash.xxh128_digest(s.tobytes()), band_keys(s) if len(s) else []) for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*found), schema.types[1:])], schema=schema)
 
-    return documents.select("doc_id", "text").mapInPandas(rows, "doc_id long, n_shingles long, digest binary, keys array<long>")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
 def sets_of(documents: DataFrame) -> DataFrame:
     """``doc_id, tokens``: whole shingle sets, packed."""
 
-    @F.pandas_udf("binary")
-    def tokens(texts: pd.Series) -> pd.Series:
+    def tokens(texts: pa.Array) -> pa.Array:
         hashes = WordHashes()
-        return pd.Series([shingle_set(t, hashes).tobytes() for t in texts], dtype=object)
+        return pa.array((shingle_set(t.as_py(), hashes).tobytes() for t in texts), pa.binary())
 
-    return documents.select("doc_id", tokens("text").alias("tokens"))
+    return documents.select("doc_id", F.arrow_udf(tokens, "binary")("text").alias("tokens"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -171,9 +171,10 @@ def repeated_windows(shard: pd.DataFrame, window: int) -> pd.DataFrame:
 def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
     """``doc_id, start, end``: stretches of words to remove; they may overlap."""
     texts = documents.select("doc_id", "text")
-    passages = stored(passages_of(texts, window), "all-passages")
-    again = passages.groupBy("name").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner")).where("n > 1 or inner").select("name")
-    shared = stored(passages.join(again, "name"), "passages")
+    # Most names occur once. Texts are split twice, so that only passages whose name occurs again are ever stored.
+    named = passages_of(texts, window).groupBy("name").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner"))
+    again = stored(named.where("n > 1 or inner").select("name"), "names")
+    shared = stored(passages_of(texts, window).join(again, "name"), "passages")
     distinct = stored(shared.groupBy("name", "passage").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.bool_or("inner").alias("inner")), "distinct")
     copies = (
         shared.join(distinct.select("name", "passage", "first"), ["name", "passage"])

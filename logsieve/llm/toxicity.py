@@ -19,6 +19,7 @@ import re
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ WINDOW = 8
 QUOTED = 0.4
 #: What a misspelt insult counts for before labelled texts say otherwise. Learned terms, whose neighbours are often ordinary words, start at the share that misspelt terms have as a whole.
 MISSPELT_INSULT = 0.7
-REMEMBERED = 200_000
+#: Written words that a worker remembers, and states of its automaton; both are dropped when there are more.
+REMEMBERED, STATES = 100_000, 20_000
 #: Insults that are known without labels.
 KNOWN_TERMS = "idiot moron loser stupid worthless pathetic disgusting scumbag bastard dumbass retard trottel arschloch schlampe connard salope imbécile gilipollas cabrón estúpido".split()
 REPORTING = set("said says quote quoted wrote called calls sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
@@ -84,6 +86,9 @@ class MisspellingFinder:
         return self._state(reached)
 
     def find(self, word: str) -> str | None:
+        if len(self.states) >= STATES:
+            self.states.clear()
+            self.start = self._state({(0, 0)})
         state = self.start
         for letter in word:
             letter = letter if letter in self.letters else " "
@@ -133,10 +138,15 @@ class Lexicon:
         return found
 
     def _quoted(self, written: list[str], k: int) -> bool:
-        before, after = written[max(0, k - WINDOW) : k + 1], written[k : k + WINDOW + 1]
-        if any(w.strip(".,:;!?").lower() in REPORTING for w in before[:-1]):
+        if any(w.strip(".,:;!?").lower() in REPORTING for w in written[max(0, k - WINDOW) : k]):
             return True
-        return any(w[0] in OPENING for w in before) and any(w.rstrip(".,:;!?")[-1:] in CLOSING and w.rstrip(".,:;!?") for w in after)
+        closes = lambda w: w.rstrip(".,:;!?")[-1:] in CLOSING and w.rstrip(".,:;!?") != ""
+        # The nearest mark before the word must open a quotation, and the next one after it must close it.
+        before = next((j for j in range(k, max(-1, k - WINDOW - 1), -1) if written[j][0] in OPENING or j < k and closes(written[j])), None)
+        if before is None or before < k and closes(written[before]):
+            return False
+        after = next((w for j, w in enumerate(written[k : k + WINDOW + 1]) if closes(w) or j and w[0] in OPENING), None)
+        return after is not None and closes(after)
 
 
 class ToxicityModel:
@@ -227,11 +237,10 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "tox
     """Add a score from 0 to 1 for every whole text; null and empty texts score 0, equal texts the same."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.score, na_action=None).astype("float64")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array((shared.value.score(text.as_py()) for text in texts), pa.float64())
 
-    return documents.withColumn(column, score("text"))
+    return documents.withColumn(column, F.arrow_udf(score, "double")("text"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

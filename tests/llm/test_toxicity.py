@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logsieve.llm.toxicity import MisspellingFinder, learn_model, toxicity_scores, with_toxicity
+from logsieve.llm import toxicity
+from logsieve.llm.toxicity import Lexicon, MisspellingFinder, learn_model, toxicity_scores, with_toxicity
 
 TERMS = ["idiot", "moron", "worthless", "ababa"]
 FINDER = MisspellingFinder(TERMS)
@@ -30,6 +32,31 @@ def test_finds_what_is_one_edit_away(word, edits):
     assert found is None or distance(word, found) <= 1
 
 
+def test_a_full_automaton_starts_anew(monkeypatch):
+    monkeypatch.setattr(toxicity, "STATES", 5)
+    finder = MisspellingFinder(TERMS)
+    assert [finder.find(w) for w in ("idoit", "idiott", "morn", "wrthless", "calm") * 3] == [None, "idiot", "moron", "worthless", None] * 3
+    assert len(finder.states) < 40
+
+
+@pytest.mark.parametrize(
+    ("text", "quoted"),
+    [
+        ('"Hello" she waved, you idiot, and "bye"', False),
+        ('the note "you idiot" was found', True),
+        ('a sign, "idiot", hung there', True),
+        ("« pauvre idiot » fut lu", True),
+        ('"never closed, you idiot', False),
+        ('you idiot" is all', False),
+        ('"one" idiot "two"', False),
+        ("he said idiot", True),
+        ("you idiot", False),
+    ],
+)
+def test_only_words_inside_an_open_quotation_are_quoted(text, quoted):
+    assert [hit[-1] for hit in Lexicon(TERMS).hits(text)] == [quoted]
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
