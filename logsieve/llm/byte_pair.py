@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Entries that a worker remembers for text between blanks, and for single pieces.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 #: Longer texts are encoded without being remembered.
 LONG = 64
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
@@ -86,7 +86,9 @@ class BytePairCodec:
         self._shorter: dict[int, int | None] = {}
         self._pieces = _Remembered(self._encode_piece)
         self._words = _Remembered(self._encode_word)
+        self._starts = _Remembered(self._encode_start)
         self._set_up_decoding(ids)
+        self._line_end = self._encode_plain("\n")
 
     def _set_up_decoding(self, ids: dict[str, int]) -> None:
         shown = byte_characters()
@@ -183,8 +185,15 @@ class BytePairCodec:
         letters = word.rstrip(MARKS)
         if letters != word and letters.isalpha():
             return self._words[letters] + self._pieces[word[len(letters) :]]
+        head, line_end, tail = word.partition("\n")
+        if line_end and head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return self._words[head] + self._line_end + self._starts[tail]
         return self._encode_plain(" " + word)
 
+    def _encode_start(self, word: str) -> bytes:
+        """A word with no blank before it."""
+        return self._encode_piece(word) if word.isalpha() and word.isascii() else self._encode_plain(word)
+
     def _encode_plain(self, text: str) -> bytes:
         return b"".join([self._pieces[piece] for piece, _ in self.splitter.pre_tokenize_str(text)])
 

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.stages import stored
+from logsieve.llm.stages import forget, stored
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 40, 4
@@ -161,12 +161,17 @@ def components(links: DataFrame) -> DataFrame:
     both = stored(links.union(links.select("b", "a")).distinct(), "links")
     found = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "doc_id"), "components")
     while True:
+        last = found
         near = both.join(found, F.col("b") == F.col("doc_id")).groupBy("a").agg(F.min("component").alias("near"))
         nearer = found.join(near, F.col("doc_id") == F.col("a")).select("doc_id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         jump = found.select(F.col("doc_id").alias("component"), F.col("component").alias("further"))
         moved = stored(nearer.join(jump, "component").select("doc_id", "old", F.least("component", "further").alias("component")), "components")
+        ended = moved.where("old != component").isEmpty()
+        forget(last)
         found = moved.select("doc_id", "component")
-        if moved.where("old != component").isEmpty():
+        found.stored_at = moved.stored_at
+        if ended:
+            forget(both)
             return found
 
 
@@ -209,6 +214,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     clusters = components(alike).withColumnRenamed("component", "cluster")
     sets = stored(sets_of(documents.join(clusters, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).join(clusters, "doc_id"), "clusters")
     found = components(links_in_clusters(sets, percent)).withColumnRenamed("doc_id", "first_id")
+    forget(sets)
     of_class = classes.join(found, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
     return described.join(of_class, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.sources.io import hadoop_path
 from logsieve.sources.storage import run_dir
 
 
@@ -17,7 +18,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(rows.sparkSession, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def forget(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` returned, once nothing reads them any more."""
+    for table in tables:
+        path, fs = hadoop_path(table.sparkSession, table.stored_at)
+        fs.delete(path, True)
 
 
 def with_row_ids(rows: DataFrame, *order: Column) -> DataFrame:
