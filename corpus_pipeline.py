@@ -26,8 +26,14 @@ GOOD_TOKENS = 1.1
 
 
 def numbered(documents: DataFrame, *order: Column) -> DataFrame:
-    """``document``, the whole row, and ``row_id``, its own number. Inside ``document``, no column can clash with those that a stage adds."""
-    return with_row_ids(documents.select(F.struct("*").alias("document")), *order)
+    """``document``, the whole row, and ``row_id``, a number of its own. Inside ``document``, no column can clash with those that a stage adds.
+
+    The number is the document's id. Only where ids are null or repeated are rows
+    numbered anew, which takes a copy of the table.
+    """
+    rows = documents.select(F.struct("*").alias("document"))
+    n, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return rows.withColumn("row_id", F.col("document.doc_id").cast("long")) if n == ids else with_row_ids(rows, *order)
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
