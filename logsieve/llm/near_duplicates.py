@@ -176,10 +176,15 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def links_in_clusters(clusters: DataFrame, percent: int) -> DataFrame:
-    """Links that join the documents of each cluster; rows have ``cluster, doc_id, tokens``."""
+    """Links that join the documents of each cluster; rows have ``cluster, doc_id, tokens``.
+
+    A cluster may hold a third of all documents, so rows are never brought together
+    by cluster alone. What is known of whole clusters is broadcast: only those of
+    several parts have such a row, which is at most one for ``PART`` documents.
+    """
     search = lambda rows: rows.groupBy("cluster", "part", "other").applyInPandas(lambda part: joining_links(part, percent), "a long, b long")
-    parts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    rows = clusters.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    parts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")).where("parts > 1")
+    rows = clusters.join(F.broadcast(parts), "cluster", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
     everywhere = F.when(F.col("doc_id") == F.col("cluster"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     alone = rows.withColumns({"part": F.explode(everywhere), "other": F.lit(0), "open": F.lit(True), "component": F.col("doc_id")})
     links = stored(search(alone), "links")
@@ -187,10 +192,10 @@ def links_in_clusters(clusters: DataFrame, percent: int) -> DataFrame:
     # Only clusters of several parts can still have links between documents that no part held together.
     found = components(links).withColumnRenamed("doc_id", "linked")
     large = rows.where("parts > 1").join(found, F.col("doc_id") == F.col("linked"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("linked")
-    largest = large.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-    rest = large.join(largest, "cluster").withColumn("open", F.col("component") != F.col("largest"))
+    largest = large.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    rest = large.join(F.broadcast(largest), "cluster").withColumn("open", F.col("component") != F.col("largest"))
     others = rest.where("open").groupBy("cluster").agg(F.ceil(F.count("*") / PART).cast("int").alias("others"))
-    rest = rest.join(others, "cluster")
+    rest = rest.join(F.broadcast(others), "cluster")
     own = F.pmod(F.xxhash64("doc_id", F.lit("other")), "others").cast("int")
     held = rest.select("*", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other")).where(~F.col("open") | (F.col("other") != own))
     asking = rest.where("open").withColumn("other", own).select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to")).withColumn("part", F.col("to")).drop("to")
