@@ -36,6 +36,10 @@ PARAM_SCHEMA = T.StructType(
 )
 
 
+class NothingToFit(ValueError):
+    """The rows are too few or too empty for a detector."""
+
+
 def predicted(raw: str, cut: float, report: bool = False) -> str:
     """SQL for the flag and score of a raw score, which is given as SQL too."""
     flag = f"if({raw} < {cut!r}D, -1, 1)" if report else f"if({raw} < {cut!r}D, 1, 0)"
@@ -236,10 +240,10 @@ def fit_detector(
         scaler, n = fit_scaler_and_count(fitted, held)
         scaler.names = list(numbers)
         if n < 2:
-            raise ValueError(f"a detector needs at least two rows with all inputs, got {n}")
+            raise NothingToFit(f"a detector needs at least two rows with all inputs, got {n}")
         text = fit_text(fitted, max_features, "text", n_docs=n) if message else None
         if message and not text.terms:
-            raise ValueError("empty vocabulary: no training message has a term")
+            raise NothingToFit("empty vocabulary: no training message has a term")
         inputs = [F.expr(e) for e in _inputs("text" if message else None, held)]
         cache: dict = {}
         encoder, psi = _encoder(cache, spark, text, scaler), min(max_samples, n)

@@ -37,6 +37,7 @@ from logsieve.operators import reports, wire
 from logsieve.operators.detector import DetectorModel, fit_detector, training_content
 from logsieve.operators.features import fit_scaler_and_count, fit_text, fitted_rows, idf_table, vocabulary
 from logsieve.operators.forest import NODE_SCHEMA, average_path, counted_rows, draw_samples
+from logsieve.operators.per_group import GroupDetectors, store_by_group
 from logsieve.operators.quantile import exact_quantile
 from logsieve.operators.stages import LogDetectorModel, SimilarGroups
 from logsieve.sources import io
@@ -405,6 +406,18 @@ def anomalous_service_hours(spark: SparkSession, folder: str) -> DataFrame:
     return model.score(hours)
 
 
+def detector_per_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log record judged by a detector of its own service, for services whose normal latency or wording differs.
+
+    Each service's detector is saved to a folder of its own.
+    """
+    path = run_dir(spark, "detector-per-service")
+    logs = log_records(spark, folder).select("log_id", "source", "message", "request_time_ms")
+    by_service = store_by_group(logs, "source", f"{path}/logs")
+    detectors = GroupDetectors.fit(by_service, f"{path}/detectors")
+    return detectors.score(by_service).select("log_id", "source", "is_anomaly", "anomaly_score")
+
+
 def anomalies_missed_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged records whose level reports no error, found by an SQL statement that calls the saved detector."""
     saved_training_detector(spark, folder).register(spark, "detect")
