@@ -12,6 +12,7 @@ All of it is one expression over the text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -100,6 +101,20 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), (1 - different / BINS - chance) / (1 - chance))
 
 
+def borders_below(value: Column, borders: list[int]) -> Column:
+    """How many of the sorted ``borders`` are smaller than ``value``.
+
+    Looks at every k-th border first and then between two of them, k being the root of
+    their number, so that tables of many slices are not held against all borders.
+    """
+    k = math.isqrt(len(borders)) + 1
+    fine = [borders[i : i + k] for i in range(0, len(borders), k)]
+    smaller = lambda among: F.size(F.filter(among, lambda b: b < value))
+    numbers = lambda found, kind: F.lit(found).cast(kind)
+    inside = lambda part: (part - 1) * k + smaller(F.get(numbers(fine, "array<array<bigint>>"), part - 1))
+    return let(smaller(numbers([f[0] for f in fine], "array<bigint>")), lambda part: F.when(part == 0, 0).otherwise(inside(part))) if borders else F.lit(0)
+
+
 def with_next(documents: DataFrame, order: str, columns: list[str]) -> DataFrame:
     """Add ``next_`` columns: those of the row with the next smaller ``order``, and for the smallest that of the largest.
 
@@ -111,16 +126,15 @@ def with_next(documents: DataFrame, order: str, columns: list[str]) -> DataFrame
     n = documents.count()
     slices = max(1, n // SLICE_ROWS)
     cuts = documents.stat.approxQuantile(order, [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
-    number = F.col(order)
-    cut_at = F.lit(sorted({int(c) for c in cuts})).cast("array<bigint>")
-    slice_of = F.size(F.filter(cut_at, lambda c: c < number)) if cuts else F.lit(0)
-    rows = documents.withColumn("slice", slice_of)
+    rows = documents.withColumn("slice", borders_below(F.col(order), sorted({int(c) for c in cuts})))
     largest = sorted((r.slice, r.top) for r in rows.groupBy("slice").agg(F.max(order).alias("top")).collect())
     if not largest:
         return rows.drop("slice").select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
-    above = {s: largest[(k + 1) % len(largest)][0] for k, (s, _) in enumerate(largest)}
-    guests = rows.where(number.isin([top for _, top in largest])).dropDuplicates([order])
-    moved = F.element_at(F.create_map(*[F.lit(x) for pair in above.items() for x in pair]), F.col("slice"))
+    above: list[int | None] = [None] * (largest[-1][0] + 1)
+    for k, (s, _) in enumerate(largest):
+        above[s] = largest[(k + 1) % len(largest)][0]
+    guests = rows.where(F.col(order).isin([top for _, top in largest])).dropDuplicates([order])
+    moved = F.get(F.lit(above).cast("array<int>"), F.col("slice"))
     both = rows.withColumn("guest", F.lit(False)).unionByName(guests.withColumns({"slice": moved, "guest": F.lit(True)}))
     after = Window.partitionBy("slice").orderBy("guest", F.desc(order))
     return both.withColumns({f"next_{c}": F.lead(c).over(after) for c in columns}).where("not guest").drop("slice", "guest")

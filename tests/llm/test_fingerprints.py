@@ -52,3 +52,9 @@ def test_next_row(spark):
     assert {(r.n, r.next_n) for r in with_next(rows, "n", ["n"]).collect()} == {(k * k, ((k - 1) % 100) ** 2) for k in range(100)}
     assert with_next(rows.where("n = 4"), "n", ["n"]).collect() == [(4, 4)]
     assert with_next(rows.limit(0), "n", ["n"]).count() == 0
+
+
+def test_borders_below_a_value(spark):
+    for borders in ([], [5], [-3, 0, 4], list(range(0, 200, 7))):
+        rows = spark.range(-10, 210).select("id", fingerprints.borders_below(F.col("id"), borders).alias("n")).collect()
+        assert [r.n for r in rows] == [sum(b < r.id for b in borders) for r in rows]
