@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,10 @@ from logsieve.functions.text import tokenize
 
 #: The numeric features of log records: name and SQL expression, in the order they follow the text weights.
 LOG_NUMBERS = {"request_time_ms": "request_time_ms", "message_length": "length(message)"}
+#: Terms that the search for the most frequent ones keeps track of: three quarters of a power of two, which fills its table.
+TRACKED_TERMS = 3 << 14
+#: The frequent-items sketch miscounts a term by at most this share of all terms, divided by those it tracks.
+SKETCH_ERROR = 3.5 * 0.75
 
 
 def fitted_rows(df: DataFrame, message: str | None = "message", numbers: dict[str, str] = LOG_NUMBERS) -> DataFrame:
@@ -39,12 +43,10 @@ def vocabulary(df: DataFrame, k: int = 100, text: str = "message") -> DataFrame:
     """(term_index, term, count): the ``k`` most frequent terms, ties by ascending term.
 
     ``term_index`` numbers the kept terms in ascending term order, the order
-    of their feature positions. The top-k is planned as a per-partition
-    ``TakeOrderedAndProject``, so at most ``k`` rows per task are shuffled.
+    of their feature positions.
     """
-    top = term_counts(df, text).orderBy(F.desc("count"), F.asc("term")).limit(k)
-    index = F.row_number().over(Window.orderBy("term")) - 1
-    return top.select(index.cast("int").alias("term_index"), "term", F.col("count").cast("long").alias("count"))
+    rows = [(i, term, count) for i, (term, count, _) in enumerate(top_terms(df, k, text))]
+    return df.sparkSession.createDataFrame(rows, "term_index int, term string, count long")
 
 
 def idf_table(df: DataFrame, vocab: DataFrame, text: str = "message", n: int | None = None) -> DataFrame:
@@ -68,30 +70,38 @@ def idf_table(df: DataFrame, vocab: DataFrame, text: str = "message", n: int | N
     )
 
 
-def top_terms(df: DataFrame, k: int = 100, text: str = "message") -> list[tuple[str, int]]:
-    """The ``k`` terms with the highest total count, ties by ascending term.
+def top_terms(df: DataFrame, k: int = 100, text: str = "message") -> list[tuple[str, int, int]]:
+    """(term, total count, rows that hold it) of the ``k`` terms with the highest count, ties by ascending term.
 
     Returned in ascending term order, which is the order of their feature
-    positions. A distributed top-k (``TakeOrderedAndProject``) keeps only
-    ``k`` rows per partition, so nothing but the result reaches the driver.
+    positions. A mergeable sketch finds the terms that may be among the first
+    ``k``, and only these are counted: ids in the texts make ever new terms, which
+    would all have to be shuffled. Where the sketch's error bound cannot rule out
+    that it missed one, as in a text whose terms are all rare, every term is counted.
     """
-    rows = term_counts(df, text).orderBy(F.desc("count"), F.asc("term")).limit(k).collect()
-    return sorted(((r["term"], int(r["count"])) for r in rows), key=lambda t: t[0])
-
-
-def document_frequencies(df: DataFrame, terms: list[str], text: str = "message") -> dict[str, int]:
-    """Number of rows whose text holds each of ``terms`` at least once."""
+    terms = df.select(F.explode(tokenize(F.col(text))).alias("term"))
+    tracked = F.expr(f"approx_top_k(term, {TRACKED_TERMS}, {TRACKED_TERMS})")
+    n, found = terms.agg(F.count(F.lit(1)), tracked).first()
+    error = SKETCH_ERROR / TRACKED_TERMS * n
+    least = found[k - 1]["count"] - error if found and len(found) >= k else 0
+    best = _most_frequent(df, [t["item"] for t in found or [] if t["count"] >= least], k, text)
+    # A term that the sketch left out occurs at most twice its error.
+    if 2 * error >= (best[-1][1] if len(best) == k else 1):
+        counted = term_counts(df, text).orderBy(F.desc("count"), F.asc("term")).limit(k).collect()
+        best = _most_frequent(df, [r["term"] for r in counted], k, text)
+    return sorted(best)
+
+
+def _most_frequent(df: DataFrame, terms: list[str], k: int, text: str) -> list[tuple[str, int, int]]:
+    """The ``k`` most frequent of ``terms``, most frequent first, with their count and the number of rows that hold them."""
     if not terms:
-        return {}
-    rows = (
-        df.select(F.explode(F.array_distinct(tokenize(F.col(text)))).alias("term"))
-        .filter(F.col("term").isin(terms))
-        .groupBy("term")
-        .count()
-        .collect()
-    )
-    found = {r["term"]: int(r["count"]) for r in rows}
-    return {t: found.get(t, 0) for t in terms}
+        return []
+    known = df.select(F.sort_array(F.filter(tokenize(F.col(text)), lambda t: t.isin(terms))).alias("known"))
+    # In a sorted row, a term's first place is where another one stands before it.
+    first = lambda t, i: F.struct(t.alias("term"), ((i == 0) | (F.get("known", i - 1) != t)).cast("int").alias("first"))
+    each = known.select(F.explode(F.transform("known", first)).alias("one"))
+    counted = each.groupBy("one.term").agg(F.count(F.lit(1)).alias("count"), F.sum("one.first").alias("rows"))
+    return [tuple(r) for r in counted.orderBy(F.desc("count"), F.asc("term")).limit(k).collect()]
 
 
 def smoothed_idf(n: int, df: int) -> float:
@@ -128,13 +138,11 @@ def fit_text(df: DataFrame, max_features: int = 100, text: str = "message", n_do
     """Fit the vocabulary and smoothed idf over the rows of ``df``."""
     n = df.count() if n_docs is None else n_docs
     top = top_terms(df, max_features, text)
-    terms = [t for t, _ in top]
-    dfreq = document_frequencies(df, terms, text)
     return TextModel(
-        terms=terms,
-        counts=[c for _, c in top],
-        doc_freq=[dfreq[t] for t in terms],
-        idf=[smoothed_idf(n, dfreq[t]) for t in terms],
+        terms=[t for t, _, _ in top],
+        counts=[count for _, count, _ in top],
+        doc_freq=[rows for _, _, rows in top],
+        idf=[smoothed_idf(n, rows) for _, _, rows in top],
         n_docs=n,
     )
 
