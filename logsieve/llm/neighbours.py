@@ -7,11 +7,13 @@ gives without sorting them all, until the cells hold the wanted share of all
 vectors; every vector in them is compared exactly.
 
 The codebooks, and the share that reaches the wanted recall, are learned from a
-bounded sample. Every vector is indexed and every cell can be opened.
+bounded sample; the codebooks grow with the table. Every vector is indexed and
+every cell can be opened.
 
-The index is dealt over groups by the first half's centroid, and large groups
-are split, so that no task holds more than a bounded number of vectors. A query
-travels to a group once, with the list of its cells there.
+Neighbouring cells are packed into groups of a bounded number of vectors, and a
+larger cell fills several. A vector is sent to its group once. A query travels to
+the groups that hold its cells, with the list of these, and is answered as it
+arrives: a task holds one group's vectors and one batch of queries.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ from pyspark.sql import functions as F
 
 #: Vectors that codebooks and share are learned from, chosen by a hash of their id.
 SAMPLE_ROWS = 10_000
-CENTROIDS = 32
-#: Vectors and queries that one group holds at most, about.
-VECTORS_PER_GROUP, QUERIES_PER_GROUP = 20_000, 5_000
+#: Vectors that one cell holds on average, as long as a codebook has no more than the most centroids.
+VECTORS_PER_CELL, MOST_CENTROIDS = 10, 128
+#: Vectors that one group holds at most, about, and queries that are compared with them at once.
+VECTORS_PER_GROUP, QUERIES_AT_ONCE = 2_000, 500
+SENT_AT_ONCE = 5_000
 
 
 def codebook(rows: np.ndarray, size: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
@@ -64,7 +68,7 @@ def pairs_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[i
 class MultiIndex:
     """Codebooks of both halves and the share of all vectors that a search looks at."""
 
-    def __init__(self, sample: np.ndarray, nearest: int, recall: float, centroids: int = CENTROIDS):
+    def __init__(self, sample: np.ndarray, nearest: int, recall: float, centroids: int):
         rng = np.random.default_rng(7)
         sample = unit(sample)
         self.cut = max(1, sample.shape[1] // 2)
@@ -110,23 +114,47 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
-def best_of(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, nearest: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the ids and cosines of its nearest vectors, without those that have its own id.
+def best_of(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, looked_at: np.ndarray, nearest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query the ids and cosines of its nearest vectors, of those that its row of ``looked_at`` names.
 
     A matrix product finds the candidates. Their cosines are then summed in one
     fixed order, so that equal vectors get equal scores and ties go by id.
     """
-    unit_vectors, unit_queries, found = unit(vectors), unit(queries), []
-    for k, row in enumerate(unit_queries @ unit_vectors.T):
-        row[ids == own[k]] = -np.inf
-        least = np.partition(row, -nearest)[-nearest] if len(row) > nearest else -np.inf
-        near = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
-        cosines = (vectors[near] * queries[k]).sum(axis=1) / (np.sqrt((vectors[near] ** 2).sum(axis=1)) * np.sqrt((queries[k] ** 2).sum()))
+    likeness = np.where(looked_at, unit(queries) @ unit(vectors).T, -np.inf)
+    least = np.partition(likeness, -nearest, axis=1)[:, -nearest] if len(vectors) > nearest else np.full(len(queries), -np.inf)
+    found = []
+    for query, row, bound in zip(queries, likeness, least, strict=True):
+        near = np.flatnonzero((row >= bound - 1e-9) & (row > -np.inf))
+        cosines = (vectors[near] * query).sum(axis=1) / (np.sqrt((vectors[near] ** 2).sum(axis=1)) * np.sqrt((query**2).sum()))
         first = np.lexsort((ids[near], -cosines))[:nearest]
         found.append((ids[near][first], cosines[first]))
     return found
 
 
+def answers(queries: pd.DataFrame, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, nearest: int) -> Iterator[pd.DataFrame]:
+    """``query_id, vec_id, score``: what each query finds in its cells of one group."""
+    held, place = np.unique(cells, return_inverse=True)
+    for k in range(0, len(queries), QUERIES_AT_ONCE):
+        some = queries.iloc[k : k + QUERIES_AT_ONCE]
+        own = some["vec_id"].to_numpy()
+        opened = np.stack([np.isin(held, c) for c in some["cells"]])
+        found = best_of(np.stack(some["vector"]), vectors, ids, opened[:, place] & (ids != own[:, None]), nearest)
+        near, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+        yield pd.DataFrame({"query_id": np.repeat(own, [len(n) for n, _ in found]), "vec_id": near, "score": scores})
+
+
+def packed(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first group of each cell and the number of groups that it is spread over, given the vectors in each cell."""
+    first, parts = np.zeros(len(counts), np.int64), np.ones(len(counts), np.int64)
+    group = held = 0
+    for cell, n in enumerate(counts):
+        if held and held + n > VECTORS_PER_GROUP:
+            group, held = group + 1, 0
+        first[cell], parts[cell] = group, max(1, math.ceil(n / VECTORS_PER_GROUP))
+        group, held = group + parts[cell] - 1, held + n if parts[cell] == 1 else VECTORS_PER_GROUP
+    return first, parts
+
+
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id, vector`` (doubles) of the rows that have a direction: no null or non-finite component, not all zero."""
     vector = F.col("embedding").cast("array<double>")
@@ -149,62 +177,56 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, nearest: int = 5,
     if sample.empty:
         return empty
     size = int(sample.map(len).mode()[0])
-    index = spark.sparkContext.broadcast(MultiIndex(np.stack([v for v in sample if len(v) == size]), nearest, recall))
-    second_size = len(index.value.books[1])
+    centroids = min(MOST_CENTROIDS, max(1, round(math.sqrt(embeddings.count() / VECTORS_PER_CELL))))
+    index = spark.sparkContext.broadcast(MultiIndex(np.stack([v for v in sample if len(v) == size]), nearest, recall, centroids))
 
     @F.pandas_udf("int")
     def cell(rows: pd.Series) -> pd.Series:
         return pd.Series(index.value.cells(np.stack(rows)) if len(rows) else [], dtype="int32")
 
     indexed = vectors.where(F.size("vector") == size).withColumn("cell", cell("vector"))
-    counts = np.zeros(len(index.value.books[0]) * second_size, np.int64)
+    counts = np.zeros(len(index.value.books[0]) * len(index.value.books[1]), np.int64)
     for r in indexed.groupBy("cell").count().collect():
         counts[r.cell] = r["count"]
-    splits = [max(1, math.ceil(n / VECTORS_PER_GROUP)) for n in counts.reshape(-1, second_size).sum(axis=1)]
-    asked = usable_vectors(queries).where(F.size("vector") == size).dropDuplicates(["vec_id"])
-    query_blocks = max(1, math.ceil(asked.count() / QUERIES_PER_GROUP))
+    first, parts = packed(counts)
+    places = spark.createDataFrame(pd.DataFrame({"cell": np.arange(len(counts), dtype="int32"), "first": first, "parts": parts}))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, rows = ["group", "vec_id", "vector", "cells"], []
         for batch in batches:
-            rows = []
             for query_id, vector in zip(batch["vec_id"], batch["vector"], strict=True):
-                by_first: dict[int, list[int]] = {}
+                by_group: dict[int, list[int]] = {}
                 for c in index.value.opened(np.asarray(vector), counts):
-                    by_first.setdefault(c // second_size, []).append(c)
-                rows += [(query_id, vector, first, split, cells) for first, cells in by_first.items() for split in range(splits[first])]
-            yield pd.DataFrame(rows, columns=["query_id", "vector", "first", "split", "cells"])
-
-    def search(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(entries):
-            entries = entries.sort_values(["cell", "vec_id"])
-            at, rows, ids = entries["cell"].to_numpy(), np.stack(entries["vector"]), entries["vec_id"].to_numpy()
-            asked_by: dict[int, list[int]] = {}
-            for k, cells in enumerate(queries["cells"]):
-                for c in cells:
-                    asked_by.setdefault(c, []).append(k)
-            points, own = np.stack(queries["vector"]), queries["query_id"].to_numpy()
-            for c, asking in asked_by.items():
-                lo, hi = np.searchsorted(at, [c, c + 1])
-                for k in range(0, len(asking) if hi > lo else 0, 500):
-                    some = asking[k : k + 500]
-                    for q, (near, scores) in zip(some, best_of(points[some], rows[lo:hi], ids[lo:hi], own[some], nearest), strict=True):
-                        out.append(pd.DataFrame({"query_id": own[q], "vec_id": near, "score": scores}))
-        if not out:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        found = pd.concat(out).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return found.groupby("query_id").head(nearest)
-
-    splits_of = F.element_at(F.lit(splits), F.col("first") + 1)
-    entries = (
-        indexed.withColumn("first", F.floor(F.col("cell") / second_size).cast("int"))
-        .withColumn("split", F.pmod(F.xxhash64("vec_id"), splits_of).cast("int"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    )
-    sent = asked.mapInPandas(send, "query_id long, vector array<double>, first int, split int, cells array<int>")
-    sent = sent.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
-    key = ["first", "split", "block"]
-    found = sent.groupBy(*key).cogroup(entries.groupBy(*key)).applyInPandas(search, "query_id long, vec_id long, score double")
+                    for group in range(first[c], first[c] + parts[c]):
+                        by_group.setdefault(group, []).append(c)
+                rows += [(group, query_id, vector, cells) for group, cells in by_group.items()]
+                if len(rows) >= SENT_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, held, ready = None, [], None
+        for batch in batches:
+            for g, rows in batch.groupby("group"):
+                if g != group:
+                    group, held, ready = g, [], None
+                asks = rows["cells"].notna()
+                if not asks.all():
+                    held.append(rows[~asks])
+                if asks.any() and held:
+                    if ready is None:
+                        entries = pd.concat(held)
+                        ready = np.stack(entries["vector"]), entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+                    yield from answers(rows[asks], *ready, nearest)
+
+    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+    entries = indexed.join(F.broadcast(places), "cell").select((F.col("first") + part).alias("group"), "vec_id", "vector", "cell")
+    asked = usable_vectors(queries).where(F.size("vector") == size).dropDuplicates(["vec_id"])
+    sent = asked.mapInPandas(send, "group long, vec_id long, vector array<double>, cells array<int>")
+    # In each group the vectors come before the queries, which have cells.
+    dealt = entries.unionByName(sent, allowMissingColumns=True).repartition("group").sortWithinPartitions("group", F.col("cells").isNotNull())
+    found = dealt.mapInPandas(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 

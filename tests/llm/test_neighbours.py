@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 
+from logsieve.llm import neighbours
 from logsieve.llm.neighbours import nearest_embeddings, nearest_vectors, pairs_by_distance
 
 
@@ -46,3 +47,34 @@ def test_odd_rows(spark):
     assert {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (0, 50)} == {0: [1, 2, 8], 50: [1, 2, 8]}
     assert nearest_vectors(embeddings.limit(0), embeddings).count() == 0
     assert len(nearest_vectors(embeddings.where("vec_id in (0, 2)"), embeddings.where("vec_id = 0")).collect()) == 1
+
+
+def test_cells_are_packed_into_groups_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(neighbours, "VECTORS_PER_GROUP", 10)
+    first, parts = neighbours.packed(np.array([4, 6, 1, 25, 0, 3, 10]))
+    assert list(zip(first, parts, strict=True)) == [(0, 1), (0, 1), (1, 1), (2, 3), (4, 1), (5, 1), (6, 1)]
+
+
+def test_search_opens_few_of_many_grouped_vectors():
+    """Made-up vectors around a thousand centres: a tenth of them is enough to find nine of ten neighbours."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1000, 32))[rng.integers(0, 1000, 100_000)] + 0.4 * rng.normal(size=(100_000, 32))
+    index = neighbours.MultiIndex(vectors[: neighbours.SAMPLE_ROWS], 5, 0.96, 100)
+    cells = index.cells(vectors)
+    counts, units, hits, looked_at = np.bincount(cells, minlength=100 * 100), neighbours.unit(vectors), 0, 0
+    for q in range(0, 100_000, 1000):
+        likeness = units @ units[q]
+        likeness[q] = -1
+        opened = index.opened(vectors[q], counts)
+        looked_at += counts[opened].sum()
+        hits += np.isin(cells[np.argsort(-likeness)[:5]], opened).sum()
+    assert hits >= 0.9 * 500 and looked_at < 0.1 * 100 * len(vectors)
+
+
+def test_large_cells_are_searched_in_parts(spark, monkeypatch):
+    """Made-up copies of one vector, more than a group holds."""
+    monkeypatch.setattr(neighbours, "VECTORS_PER_GROUP", 50)
+    rows = [(k, [1.0, 2.0] if k % 3 else [float(k), 1.0]) for k in range(600)]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(embeddings, embeddings.where("vec_id in (1, 100)")).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [2, 4, 5, 7, 8, 1, 2, 4, 5, 7]
