@@ -7,7 +7,8 @@ The reader checks each record: the member's checksum, the header, the lengths
 and the payload's digest. Where a check fails it looks for the next gzip member
 or version line that begins a record, goes on from there, and reports the bytes
 between as a gap. So one broken record costs that record, not the rest of the
-archive.
+archive. That also holds within a member of many records: of one that is damaged or
+cut short, all that can still be unpacked is searched.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.sources.io import hadoop_path
 from logsieve.sources.storage import run_dir
 
 #: Payloads of fewer bytes are always stored themselves.
@@ -39,7 +41,11 @@ RECORDS = "archive string, offset long, length long, record_type string, record_
 
 
 class Damaged(ValueError):
-    """A record failed a check."""
+    """A record or member failed a check; ``data`` is what could be unpacked before."""
+
+    def __init__(self, reason: str, data: bytes = b""):
+        super().__init__(reason)
+        self.data = data
 
 
 def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, date: str, refers_to: int | None) -> bytes:
@@ -79,6 +85,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     A task that runs again writes new archives, and only those of the run that
     counts are returned.
     """
+    # A path without a scheme is in Spark's default file system, which tasks that write files themselves do not know.
+    path, files = hadoop_path(pages.sparkSession, folder)
+    folder = files.makeQualified(path).toString()
     html = F.coalesce("html", F.lit(""))
     payloads = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     stored = payloads.where(F.octet_length("html") >= SHARED_FROM).groupBy("digest").agg(F.max("page_id").alias("stored_id"))
@@ -107,9 +116,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     return records.mapInPandas(write, "archive string").checkpoint()
 
 
-def parse_records(data: bytes) -> Iterator[tuple[int, dict]]:
-    """The records in a run of bytes, each with the offset at which it ends."""
-    at = 0
+def parse_records(data: bytes, at: int = 0, proven: bool = False) -> Iterator[tuple[int, dict]]:
+    """The records in a run of bytes from ``at`` on, each with the offset at which it ends; ``proven`` ones must hold a payload and its digest."""
     while at < len(data):
         head_end = data.find(BLANK, at)
         if not data.startswith(VERSION, at) or head_end < 0:
@@ -123,6 +131,8 @@ def parse_records(data: bytes) -> Iterator[tuple[int, dict]]:
         start, end = head_end + 4, head_end + 4 + int(fields["content-length"])
         if data[end : end + 4] != BLANK:
             raise Damaged("wrong length")
+        if proven and (fields.get("warc-type") == "revisit" or not fields.get("warc-payload-digest", "").startswith("sha1:")):
+            raise Damaged("nothing to prove it by")
         yield end + 4, read_block(fields, data[start:end])
         at = end + 4
 
@@ -157,16 +167,26 @@ def inflate(file: io.BufferedReader, at: int, most: int | None = None) -> tuple[
     while not unpacker.eof:
         packed = file.read(READ_AT_ONCE)
         if not packed:
-            raise Damaged("cut short")
+            raise Damaged("cut short", b"".join(out))
+        before = unpacker.copy()
         try:
             out.append(unpacker.decompress(packed, most or 0))
         except zlib.error as e:
-            raise Damaged(f"gzip: {e}") from None
+            raise Damaged(f"gzip: {e}", b"" if most else b"".join([*out, *until_damage(before, packed)])) from None
         if most:
             break
     return b"".join(out), file.tell() - len(unpacker.unused_data)
 
 
+def until_damage(unpacker, packed: bytes) -> Iterator[bytes]:
+    """What comes out of damaged bytes before the damage shows."""
+    for k in range(len(packed)):
+        try:
+            yield unpacker.decompress(packed[k : k + 1])
+        except zlib.error:
+            return
+
+
 def plain_record(file: io.BufferedReader, at: int) -> tuple[bytes, int]:
     """An uncompressed record's bytes, as long as its header says, and the offset after it."""
     file.seek(at)
@@ -204,22 +224,45 @@ def next_start(file: io.BufferedReader, at: int) -> int | None:
         at += len(data) - overlap
 
 
+def member_records(data: bytes, fault: str | None) -> Iterator[dict]:
+    """The records of an unpacked member, and a row with ``gap`` for each run of bytes between that fails a check.
+
+    ``fault`` says why the member is not whole, if it is not. Its bytes may then be
+    wrong anywhere, so a record counts only if its payload agrees with its digest.
+    """
+    at, gap = 0, None
+    while 0 <= at < len(data):
+        try:
+            for at, record in parse_records(data, at, proven=fault is not None):
+                if gap:
+                    yield {"gap": gap}
+                gap = None
+                yield {"gap": None, **record}
+        except Damaged as reason:
+            gap = gap or fault or str(reason)
+            at = data.find(VERSION, at + 1)
+    if gap or fault:
+        yield {"gap": gap or fault}
+
+
 def salvage(file: io.BufferedReader, size: int) -> Iterator[dict]:
-    """Every record that passes its checks, and a row with ``gap`` (the reason) for each run of bytes between."""
+    """Every record that passes its checks, and a row with ``gap`` (the reason) for each run of bytes between.
+
+    Rows from one gzip member all have the member's ``offset`` and ``length``.
+    """
     at = 0
     while at < size:
         try:
             file.seek(at)
             packed = file.read(3) == GZIP
             data, end = inflate(file, at) if packed else plain_record(file, at)
-            records = list(parse_records(data))
+            rows = member_records(data, None) if packed else [{"gap": None, **record} for _, record in parse_records(data)]
         except Damaged as reason:
             start = next_start(file, at + 1)
             end = size if start is None else start
-            yield {"offset": at, "length": end - at, "gap": str(reason)}
-        else:
-            for _, record in records:
-                yield {"offset": at, "length": end - at, "gap": None, **record}
+            rows = member_records(reason.data, str(reason))
+        for row in rows:
+            yield {"offset": at, "length": end - at, **row}
         at = end
 
 

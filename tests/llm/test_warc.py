@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import io
 import os
+import random
 
 import pytest
 
@@ -39,6 +40,20 @@ def test_several_records_in_one_member_and_blank_lines_in_payload():
     assert read(record(1, BLANK * 3 + b"WARC/1.1") + record(2, b"")) == ["1", "2"]
 
 
+def test_damage_within_a_member_costs_only_the_records_that_it_hits():
+    """Archives packed as a whole and damaged on purpose."""
+    parts = [record(n, random.Random(n).randbytes(50_000)) for n in range(6)]
+    wrong = bytearray(parts[2])
+    wrong[30_000] ^= 255
+    assert read(gzip_member(b"".join([*parts[:2], bytes(wrong), *parts[3:]]))) == ["0", "1", "gap", "3", "4", "5"]
+    whole = gzip_member(b"".join(parts))
+    assert read(whole[: len(whole) * 3 // 4]) == ["0", "1", "2", "3", "gap"]
+    assert read(whole[: len(whole) * 3 // 4] + gzip_member(record(7))) == ["0", "1", "2", "3", "gap", "7"]
+    flipped = bytearray(whole)
+    flipped[len(whole) * 5 // 12] ^= 255
+    assert read(bytes(flipped))[:2] == ["0", "1"] and "2" not in read(bytes(flipped))
+
+
 def expected(pages):
     """Plain statement of what the archives hold."""
     payload = {p.page_id: (p.html or "").encode() for p in pages}
