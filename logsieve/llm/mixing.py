@@ -44,19 +44,25 @@ def tokens_of(words: Column) -> Column:
     return F.size(F.array_remove(words, "")).cast("long")
 
 
-def measures(text: Column, words: Column) -> Column:
+def signs_of(text: Column) -> Column:
+    """The capitals, digits and punctuation marks of ASCII in a text: a small part of most, which is quicker to count through."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[^!-`{-~]+", "")
+
+
+def measures(text: Column, words: Column, signs: Column) -> Column:
     """What the classifier looks at: length, shares taken by kinds of characters, by blanks and by different words, and insults."""
     text = F.coalesce(text, F.lit(""))
     n = F.length(text) + 1.0
     # Whole words are only looked for in texts that have the letters of one.
     lower = F.lower(text)
     insulting = reduce(or_, [F.contains(lower, F.lit(term)) for term in KNOWN_TERMS])
-    share = lambda pattern: (n - F.length(F.regexp_replace(text, pattern, ""))) / n
+    without = lambda pattern: F.length(F.regexp_replace(signs, pattern, ""))
+    share = lambda count: (count + 1.0) / n
     return F.array(
         F.log(n),
-        share("[A-Z]+"),
-        share(r"[0-9]+"),
-        share(r"[!-/:-@\[-`{-~]+"),
+        share(F.length(signs) - without("[A-Z]+")),
+        share(F.length(signs) - without("[0-9]+")),
+        share(without("[A-Z0-9]+")),
         F.size(words) / n,
         (F.octet_length(text) - F.length(text)) / n,
         F.size(F.array_distinct(words)) / F.size(words),
@@ -142,8 +148,8 @@ def mixed(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = T
     """
     shared_dir(documents.sparkSession)
     domains = list(targets)
-    split = documents.select("doc_id", "text", words_of(F.col("text")).alias("words"))
-    measured = split.select("doc_id", tokens_of(F.col("words")).alias("tokens"), measures(F.col("text"), F.col("words")).alias("measures")).checkpoint()
+    split = documents.select("doc_id", "text", words_of(F.col("text")).alias("words"), signs_of(F.col("text")).alias("signs"))
+    measured = split.select("doc_id", tokens_of(F.col("words")).alias("tokens"), measures(F.col("text"), F.col("words"), F.col("signs")).alias("measures")).checkpoint()
     classified = measured.select("doc_id", "tokens", learn_posterior(measured, domain_of(labels), domains).alias("posterior")).checkpoint()
     return classified.withColumn("rate", fit_rates(classified, [targets[d] for d in domains], least, most, budget))
 
