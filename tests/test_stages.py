@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from logsieve.functions.records import WIRE_SCHEMA
@@ -47,6 +48,14 @@ def test_few_different_rows_are_a_group_each(spark, different):
     assert all(r.distance == 0 for r in found) and len({(r.group_id, *r.features) for r in found}) == different
 
 
+def test_grouping_holds_no_features_in_memory(spark, monkeypatch):
+    levels, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: levels.append(rows.storageLevel) or fit(self, rows))
+    SimilarGroups(k=3).fit(spark.createDataFrame([([float(k), 1.0],) for k in range(30)], "features array<double>"))
+    # K-means makes a copy in memory of rows that are not kept anywhere.
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
 def test_patterns_against_plain_python(spark):
     at = "2026-05-04T10:00:0{}.5"
     # made-up messages
