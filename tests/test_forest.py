@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from logsieve.operators.detector import fit_detector, training_content
-from logsieve.operators.forest import average_path, counted_rows, depth_limit, draw_samples
+from logsieve.operators.forest import PORTION, Forest, _drawer, _in_portions, _lengths, _tree_grower, average_path, counted_rows, depth_limit, draw_samples
 from logsieve.plans import jobs
 
 
@@ -105,3 +107,36 @@ def test_empty_vocabulary_is_an_error(spark):
     df = spark.createDataFrame([("a", 1), ("!", 2), ("b c", 3)], "message string, request_time_ms long")
     with pytest.raises(ValueError):
         fit_detector(df)
+
+
+@pytest.mark.parametrize("psi, width", [(2, 1), (256, 3), (1024, 2), (256, 40)])
+def test_looked_up_path_lengths_equal_walked_ones(psi, width):
+    rng = np.random.default_rng(psi + width)
+    # made-up features: mostly 0 where there are many, as text weights are
+    made = lambda n: (np.round(rng.normal(size=(n, width)), 2) * (rng.random((n, width)) < max(0.1, 2 / width))).astype(np.float32)
+    trees = [_tree_grower(1, depth_limit(psi))(pd.DataFrame({"tree_id": t, "features": list(made(psi))})) for t in range(9)]
+    nodes = pd.concat(trees).astype(object)
+    forest = Forest.from_nodes(nodes.where(nodes.notna(), None).to_dict("records"), psi)
+    x = made(3000)
+    x[:5, 0] = [np.inf, -np.inf, -0.0, 1e30, -1e-40]
+    assert np.array_equal(_lengths(x, *forest.masks()), forest.path_lengths(x))
+
+
+def test_large_batches_are_scored_in_portions():
+    sizes = []
+
+    def make(tokens, numbers):
+        sizes.append(len(numbers))
+        return numbers
+
+    values = pa.array(range(7 * PORTION + 3))
+    assert _in_portions(make, values, values).equals(values) and max(sizes) == PORTION
+    assert len(_in_portions(make, values[:0], values[:0])) == 0
+
+
+def test_draw_below_a_cut_is_part_of_the_whole_draw():
+    counted = pd.DataFrame({"content": np.arange(500) * 7919, "copies": np.arange(500) % 4 + 1})
+    part, whole = (pd.concat(_drawer(20, 3, cut)([counted])) for cut in (0.03, 1.0))
+    assert len(whole) == 20 * counted["copies"].sum()
+    wanted = whole[whole["x"] < 0.03]
+    assert sorted(part.itertuples(index=False, name=None)) == sorted(wanted.itertuples(index=False, name=None))
