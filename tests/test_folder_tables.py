@@ -133,3 +133,10 @@ def test_explained_anomalies(spark, small):
 def test_retrained_detector_is_compared_on_later_records(spark, small):
     rows = jobs.compare_retrained_detector(spark, small).collect()
     assert rows and all(r.both_anomalies <= min(r.old_anomalies, r.new_anomalies) <= r.records for r in rows)
+
+
+def test_rows_that_become_many_are_spread_over_more_tasks(spark):
+    parts = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, parts)
+    assert io.spread(rows).rdd.getNumPartitions() == parts
+    assert io.spread(rows, fan_out=3).rdd.getNumPartitions() == 3 * parts
