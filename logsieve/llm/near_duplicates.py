@@ -175,6 +175,16 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
+def star_links(found: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect each document with all of its ``firsts``, through the ``least`` of them.
+
+    Documents of a large group share most of their firsts, so links between these are
+    few, and each document adds just one of its own.
+    """
+    ends = F.array_union(F.array("doc_id"), F.array_remove("firsts", F.col("least")))
+    return found.select(F.explode(ends).alias("a"), F.col("least").alias("b")).distinct()
+
+
 def links_in_clusters(clusters: DataFrame, percent: int) -> DataFrame:
     """Links that join the documents of each cluster; rows have ``cluster, doc_id, tokens``.
 
@@ -215,8 +225,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     firsts = described.join(classes, "digest").where("doc_id = first_id").dropDuplicates(["doc_id"])
     keys = firsts.select("doc_id", F.explode("keys").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
-    alike = keys.join(buckets, "key").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    clusters = components(alike).withColumnRenamed("component", "cluster")
+    firsts_of = keys.join(buckets, "key").where("doc_id != first").groupBy("doc_id").agg(F.collect_set("first").alias("firsts"), F.min("first").alias("least"))
+    clusters = components(star_links(firsts_of)).withColumnRenamed("component", "cluster")
     sets = stored(sets_of(documents.join(clusters, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).join(clusters, "doc_id"), "clusters")
     found = components(links_in_clusters(sets, percent)).withColumnRenamed("doc_id", "first_id")
     forget(sets)

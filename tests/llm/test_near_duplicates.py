@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from logsieve.llm import near_duplicates
-from logsieve.llm.near_duplicates import near_duplicate_groups
+from logsieve.llm.near_duplicates import components, near_duplicate_groups, star_links
 
 
 def expected(rows):
@@ -70,3 +70,11 @@ def test_odd_rows(spark):
     assert found(documents) == expected(rows)
     assert found(documents.limit(0)) == {}
     assert near_duplicate_groups(documents.union(documents)).count() == 2 * len(rows)
+
+
+def test_large_groups_need_few_links(spark):
+    # 200 documents that share buckets with the same 30 firsts
+    found = spark.createDataFrame([(k, list(range(30)), 0) for k in range(30, 230)], "doc_id long, firsts array<long>, least long")
+    links = star_links(found)
+    assert links.count() == 200 + 29
+    assert {r.component for r in components(links).collect()} == {0}
