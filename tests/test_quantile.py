@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logsieve.operators.quantile import approx_quantile, exact_quantile
 
@@ -23,3 +24,15 @@ def test_approx_quantile_rank_error(spark):
     df = spark.createDataFrame([(float(x),) for x in v], "x double")
     got = approx_quantile(df, "x", 0.2, relative_error=1e-4)
     assert abs((v <= got).sum() - 0.2 * len(v)) <= 0.001 * len(v) + 1
+
+
+def test_a_costly_column_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def score(x):
+        computed.add(len(x))
+        return x
+
+    rows = spark.range(1000).select(F.arrow_udf(score, "long")("id").alias("x"))
+    assert exact_quantile(rows, "x", 0.5) == 499.5
+    assert computed.value == 1000
