@@ -25,11 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.llm.fm_index import FMIndex
-from logsieve.llm.near_duplicates import WordHashes
 from logsieve.llm.stages import stored
 
 WINDOW = 20
@@ -64,8 +64,8 @@ def without_words(text: str, stretches: list[tuple[int, int]]) -> tuple[str, int
     return b"".join([*left, data[at:]]).decode("utf-8", "surrogatepass"), n_removed
 
 
-def hashes_of(words: list[bytes], hashes: WordHashes) -> np.ndarray:
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def split_passages(words: np.ndarray, lengths: np.ndarray, window: int) -> pd.DataFrame:
@@ -97,7 +97,12 @@ def split_passages(words: np.ndarray, lengths: np.ndarray, window: int) -> pd.Da
     inverse = np.cumprod(np.full(len(words), _UNMIX, np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
     content = (sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)
-    order = np.argsort(shingles, kind="stable")
+    # Few shingles occur twice. Sorting values is much cheaper than sorting places, so only places that may be of such shingles are sorted.
+    ordered = np.sort(shingles)
+    twice = np.zeros(1 << 16, bool)
+    twice[ordered[1:][ordered[1:] == ordered[:-1]] & np.uint64(0xFFFF)] = True
+    order = np.flatnonzero(twice[shingles & np.uint64(0xFFFF)])
+    order = order[np.argsort(shingles[order], kind="stable")]
     last_place = np.full(n + 1, -1)
     same = shingles[order[1:]] == shingles[order[:-1]]
     last_place[order[1:][same]] = order[:-1][same]
@@ -115,9 +120,8 @@ def in_portions(batch: pd.DataFrame, words: int = 100_000) -> Iterator[pd.DataFr
 
 def passages_of(documents: DataFrame, window: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for portion in (p for batch in batches for p in in_portions(batch)):
-            words = [hashes_of(words_of(t), hashes) for t in portion["text"]]
+            words = [hashes_of(words_of(t)) for t in portion["text"]]
             if max(map(len, words)) >= window:
                 found = split_passages(np.concatenate(words), np.array([len(w) for w in words]), window)
                 yield found.assign(doc_id=portion["doc_id"].to_numpy()[found.pop("document")])
@@ -188,11 +192,10 @@ def repeated_stretches(documents: DataFrame, window: int) -> DataFrame:
     shards = max(1, -(-wanted.count() // SHARD_PASSAGES))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for portion in (p for batch in batches for p in in_portions(batch)):
             rows = []
             for doc_id, text, passages in portion[["doc_id", "text", "wanted"]].itertuples(index=False):
-                words = hashes_of(words_of(text), hashes)
+                words = hashes_of(words_of(text))
                 rows += [(doc_id, p["name"], p["passage"], p["n"], p["start"], words[p["start"] : p["end"]].tobytes()) for p in passages]
             yield pd.DataFrame(rows, columns=["doc_id", "name", "passage", "n", "start", "words"])
 

@@ -74,3 +74,18 @@ def test_rest_of_a_text_keeps_its_lines(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.rest for r in without_repeats(documents).collect()} == {1: passage, 2: "a\tb\n\n\nc  d\n\n", 3: "e\n\tf  g "}
     assert found(documents) == expected(rows, 20)
+
+
+def test_passages_know_whether_a_shingle_occurs_twice_in_them():
+    rng = np.random.default_rng(3)
+    words = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    for start in range(100, 2900, 300):
+        words[start + 15 : start + 27] = words[start : start + 12]
+    lengths = np.array([1000, 10, 1990])
+    found = repeated_passages.split_passages(words, lengths, 20)
+    begins = np.cumsum(lengths) - lengths
+    for row in found.itertuples():
+        own = words[begins[row.document] + row.start : begins[row.document] + row.end]
+        shingles = [tuple(own[k : k + 8]) for k in range(len(own) - 7)]
+        assert row.inner == (len(set(shingles)) < len(shingles))
+    assert 0 < found["inner"].sum() < len(found)
