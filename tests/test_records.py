@@ -83,3 +83,17 @@ def test_event_time_forms(spark):
     )
     hours = [r[0] for r in df.select(F.date_trunc("hour", event_time(F.col("t")))).collect()]
     assert [h.hour if h else None for h in hours] == [10, 10, 10, None, None]
+
+
+def test_event_time_fractions_and_impossible_times(spark):
+    times = {
+        "2026-05-08 00:00:00.5": "2026-05-08 00:00:00.5", "2026-05-08T01:02:03+00:00": "2026-05-08 01:02:03", "2026-05-08T00:00:00.1234567": None,
+        "2026-13-08T00:00:00": None, "2026-05-08T24:00:00": None, "2026-05-08T00:00:00\n": None, "2026-05-08": None, "2026-05-08T00:00:00.+00:00": None,
+    }
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    assert {r.t: r.time for r in df.select("t", event_time(F.col("t")).cast("string").alias("time")).collect()} == times
+
+
+def test_event_time_matches_a_text_once(spark):
+    plan = spark.createDataFrame([("bad",)], "t string").select(event_time(F.col("t")).alias("time"))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") == 1 and "regexp_extract" not in plan
