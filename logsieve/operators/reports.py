@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.records import event_hour, event_time
 from logsieve.functions.text import tokenize
-from logsieve.operators.detector import DetectorModel
+from logsieve.operators.detector import DetectorModel, predicted
 
 
 #: Levels that report an error, as written by producers.
@@ -164,10 +164,13 @@ def explained(scored: DataFrame, model: DetectorModel) -> DataFrame:
 
 
 def compared_flags(df: DataFrame, old: DetectorModel, new: DetectorModel, key: str) -> DataFrame:
-    """Per ``key``: rows, those that each of two detectors flags, and those that both flag."""
-    flagged = new.score(old.score(df.select(key, "message", "request_time_ms")).withColumnRenamed("is_anomaly", "old").drop("anomaly_score"))
+    """Per ``key``: rows, those that each of two detectors flags, and those that both flag.
+
+    Both detectors score a row in the same projection, so its terms are found once.
+    """
+    scored = new.with_raw_score(old.with_raw_score(df.select(key, "message", "request_time_ms"), "_old"), "_new")
     count = lambda condition: F.count_if(condition).cast("long")
-    by_old, by_new = F.col("old") == 1, F.col("is_anomaly") == 1
-    return flagged.groupBy(key).agg(
+    by_old, by_new = [F.expr(predicted(raw, model.offset))["is_anomaly"] == 1 for raw, model in (("_old", old), ("_new", new))]
+    return scored.groupBy(key).agg(
         F.count(F.lit(1)).alias("records"), count(by_old).alias("old_anomalies"), count(by_new).alias("new_anomalies"), count(by_old & by_new).alias("both_anomalies")
     )

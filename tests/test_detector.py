@@ -1,11 +1,13 @@
 """Scoring rules of the fitted detector and the jobs built on it."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from logsieve.operators.detector import DetectorModel, fit_detector
+from logsieve.operators.reports import compared_flags
 from logsieve.plans import jobs
 from logsieve.sources.storage import run_dir
 
@@ -130,6 +132,17 @@ def test_flag_filter_scores_each_row_once(spark, small):
     assert plan.count("ArrowEvalPython") == 1 and "EqualTo(source,checkout-api)" in plan
 
 
+def test_compared_detectors_score_in_one_step(spark, small):
+    old, logs = jobs.training_detector(spark, small), jobs.log_records(spark, small)
+    new = replace(old, offset=old.offset - 0.02, _scorers={})
+    compared = compared_flags(logs, old, new, "source")
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    flags = {name: model.score(logs).where("is_anomaly = 1").count() for name, model in (("old", old), ("new", new))}
+    found = compared.agg(F.sum("records"), F.sum("old_anomalies"), F.sum("new_anomalies"), F.sum("both_anomalies")).first()
+    assert tuple(found) == (logs.count(), flags["old"], flags["new"], flags["new"])
+    assert 0 < flags["new"] < flags["old"]
+
+
 def test_sql_function_equals_batch_scoring(spark, small):
     found = jobs.anomalies_missed_by_level(spark, small)
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
