@@ -7,6 +7,9 @@ alone, which a table of compatible pairs answers; where nothing fits, the walk
 backs up one token. Each position is given up at most once, so the work is
 linear in the text and the ids equal those of running the merges in order.
 
+Short pieces often end as earlier ones did. There, the walk takes one token and
+looks up what follows it; the table of pairs tells whether both may be joined.
+
 Decoding gathers the bytes of all tokens from one buffer through a table of
 offsets.
 
@@ -34,6 +37,8 @@ from tokenizers import Tokenizer
 REMEMBERED = 400_000
 #: Longer texts are encoded without being remembered.
 LONG = 64
+#: In pieces up to this length, what follows the first token is remembered too.
+SHORT = 24
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 #: Letters up to here are letters to every version of Unicode, so a word of them is one piece.
 LATIN_UP_TO = "\u024f"
@@ -84,6 +89,8 @@ class BytePairCodec:
         self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self._compatible: dict[tuple[int, int], bool] = {}
         self._shorter: dict[int, int | None] = {}
+        self._longest: dict[str, int | None] = {}
+        self._packed = [struct.pack("<I", i) for i in range(len(self.length))]
         self._pieces = _Remembered(self._encode_piece)
         self._words = _Remembered(self._encode_word)
         self._starts = _Remembered(self._encode_start)
@@ -138,10 +145,20 @@ class BytePairCodec:
     def _next_shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of a token."""
         if token not in self._shorter:
-            text = self.text_of[token]
-            self._shorter[token] = next((self.whole[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.whole), None)
+            self._shorter[token] = self._longest_in(self.text_of[token][:-1])
         return self._shorter[token]
 
+    def _longest_in(self, text: str) -> int | None:
+        """The longest token that a text starts with."""
+        return next((self.whole[text[:n]] for n in range(len(text), 0, -1) if text[:n] in self.whole), None)
+
+    def _first_longest(self, piece: str) -> int | None:
+        """As ``_longest_in``, remembered for each start of a token."""
+        start = piece[: self.tokens.longest_prefix(piece)]
+        if start not in self._longest:
+            self._longest[start] = self._longest_in(start)
+        return self._longest[start]
+
     def merge(self, text: str) -> list[int]:
         """Ids of one piece of text, in which each byte stands as its printable character."""
         if text in self.whole:
@@ -172,6 +189,18 @@ class BytePairCodec:
         return found
 
     def _encode_piece(self, piece: str) -> bytes:
+        token = self.whole.get(piece)
+        if token is not None:
+            return self._packed[token]
+        if len(piece) <= SHORT:
+            token = self._first_longest(piece)
+            while token is not None:
+                rest = self._pieces[piece[self.length[token] :]]
+                follower = int.from_bytes(rest[:4], "little")
+                fits = self._compatible.get((token, follower))
+                if fits or fits is None and self.compatible(token, follower):
+                    return self._packed[token] + rest
+                token = self._next_shorter(token)
         ids = self.merge(piece)
         return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -44,6 +44,15 @@ def test_words_with_letters_of_many_scripts_and_marks(codec, library):
     same(codec, library, " größer, niño. ÆØÅ! ŉ ȿ ɀbc ﬁn, 東京, word.word word?! a,b; ª º µm; ŀl")
 
 
+def test_known_endings_are_not_merged_again(codec, library, monkeypatch):
+    # Made-up words: every start before every ending.
+    words = [a + b for a in ("un", "over", "zq", "th", "xylo") for b in ("blenderation", "ghtlingen", "qwrtzness")]
+    merged = []
+    monkeypatch.setattr(codec, "merge", lambda piece, merge=codec.merge: merged.append(piece) or merge(piece))
+    same(codec, library, " " + " ".join(words))
+    assert not merged
+
+
 def test_time_grows_with_the_length_of_a_piece(codec):
     def seconds(letters):
         start = time.process_time()
